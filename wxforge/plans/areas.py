@@ -124,3 +124,14 @@ def match_hourly_areas(spark: SparkSession, root: str) -> DataFrame:
     """For every hourly area name: unique, unmatched or ambiguous against city-level areas."""
     t = Tables(spark, root)
     return ops.match_area_unique(hourly_names(t), level2_nodes(t)).withColumnRenamed("name", "area")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+LIST_PREFECTURES_SQL = r"""
+SELECT t.name AS province, json_extract_string(c, '$.code') AS code, json_extract_string(c, '$.name') AS name,
+       substring(json_extract_string(c, '$.name'), 1, greatest(length(json_extract_string(c, '$.name')) - 1, 0))
+         AS short_name
+FROM area_tree t, unnest(CAST(json_extract(t.children, '$[*]') AS JSON[])) u(c)
+WHERE t.children IS NOT NULL
+"""

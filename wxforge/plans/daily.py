@@ -210,3 +210,66 @@ def decode_city_index(spark: SparkSession, root: str) -> DataFrame:
     links = pages.extract_city_links(index)
     return links.groupBy("area_name", "slug").agg(
         F.count_distinct(F.struct("key", "month", "fetched_at", "body_digest")).cast("int").alias("n_pages"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+# Unicode White_Space as an RE2 character class, for stripping in DuckDB.
+_WS = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
+
+MISSING_DAILY_DAYS_SQL = rf"""
+WITH tables AS (
+  SELECT regexp_extract(body, '(?s)<div\s+class="[^"]*\btablebox\b[^"]*"[^>]*>.*?<table\b[^>]*>(.*?)</table>', 1) AS t
+  FROM responses WHERE kind = 'city_index' AND status = 200 AND body IS NOT NULL
+), items AS (
+  SELECT unnest(regexp_extract_all(t, '(?s)<li\b[^>]*>(.*?)</li>', 1)) AS li FROM tables
+), anchors AS (
+  SELECT unnest(regexp_extract_all(li, '(?s)<a\b[^>]*?\bhref="([^"]*)"[^>]*>(.*?)</a>', 2)) AS a FROM items
+), areas AS (
+  SELECT DISTINCT area_name FROM weather
+  UNION
+  SELECT regexp_replace(a, '^{_WS}+|{_WS}+$', '', 'g') FROM anchors
+), days AS (
+  SELECT CAST(d AS DATE) AS wdate FROM range(DATE '2023-01-01', DATE '2024-06-16', INTERVAL 1 DAY) t(d)
+)
+SELECT a.area_name, d.wdate FROM areas a CROSS JOIN days d
+WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.area_name = a.area_name AND w.wdate = d.wdate)
+"""
+
+DAILY_MONTH_COVERAGE_SQL = r"""
+WITH areas AS (SELECT DISTINCT area_name FROM weather),
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2011-01-01', DATE '2024-07-01', INTERVAL 1 MONTH) t(m)),
+spine AS (
+  SELECT a.area_name, m.month,
+         CAST(unnest(generate_series(m.month, last_day(m.month), INTERVAL 1 DAY)) AS DATE) AS wdate
+  FROM areas a CROSS JOIN months m
+),
+stored AS (SELECT DISTINCT area_name, wdate FROM weather)
+SELECT s.area_name, s.month,
+       CAST(count(st.wdate) AS INTEGER) AS stored_days,
+       CAST(day(last_day(s.month)) AS INTEGER) AS days_in_month,
+       count(st.wdate) = day(last_day(s.month)) AS complete,
+       coalesce(list_sort(list(s.wdate) FILTER (WHERE st.wdate IS NULL AND s.wdate <= DATE '2024-06-15')),
+                CAST([] AS DATE[])) AS missing_dates
+FROM spine s LEFT JOIN stored st ON st.area_name = s.area_name AND st.wdate = s.wdate
+GROUP BY s.area_name, s.month
+"""
+
+DUPLICATE_DAILY_ROWS_SQL = r"""
+SELECT area_name, wdate, count(*) AS n_rows, list_sort(list(id)) AS ids,
+       count(DISTINCT (max_temp, min_temp, weather, wind)) > 1 AS differ
+FROM weather GROUP BY area_name, wdate HAVING count(*) > 1
+"""
+
+DAILY_ROWS_IN_RANGE_SQL = r"""
+WITH best AS (
+  SELECT area_name FROM weather GROUP BY area_name ORDER BY count(*) DESC, area_name LIMIT 1
+)
+SELECT id, area_name, wdate, max_temp, min_temp, weather, wind FROM weather
+WHERE area_name = (SELECT area_name FROM best) AND wdate BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+"""
+
+COMPACT_DAILY_DUPLICATES_SQL = r"""
+SELECT id, wdate, area_name, max_temp, min_temp, weather, wind, update_time FROM weather
+QUALIFY row_number() OVER (PARTITION BY area_name, wdate ORDER BY id) = 1
+"""

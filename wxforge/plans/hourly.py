@@ -382,3 +382,91 @@ def run_fill_hourly_codes(spark: SparkSession, root: str, table_path: str) -> st
     matches = area_ops.match_area_unique(hourly_names(t), level2_nodes(t)).withColumnRenamed("name", "area")
     return sinks.replace_table(hourly_code_fill(wh, matches).select(*schemas.WEATHER_HOUR.fieldNames()),
                                table_path)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+HOURLY_SOURCE_OVERLAP_SQL = r"""
+SELECT area, obs_time, count(*) AS n_rows, list_sort(list(DISTINCT source)) AS sources,
+       count(DISTINCT temperature) + max(CASE WHEN temperature IS NULL THEN 1 ELSE 0 END) > 1
+         AS temperature_differs
+FROM weather_hour GROUP BY area, obs_time HAVING count(*) > 1
+"""
+
+LATE_HOURLY_ROWS_SQL = r"""
+SELECT area, CAST(date_trunc('month', obs_time) AS DATE) AS month, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch(create_time) - epoch(obs_time) > 30 * 86400) AS n_late,
+       CAST(floor(max(epoch(create_time) - epoch(obs_time)) / 86400) AS BIGINT) AS max_delay_days
+FROM weather_hour GROUP BY ALL
+"""
+
+DAILY_VS_HOURLY_EXTREMES_SQL = r"""
+WITH w AS (
+  SELECT area_name, wdate, max_temp, min_temp FROM weather
+  QUALIFY row_number() OVER (PARTITION BY area_name, wdate ORDER BY id) = 1
+), h AS (
+  SELECT area, CAST(obs_time AS DATE) AS day, max(temperature) AS hourly_max, min(temperature) AS hourly_min,
+         count(*) AS n_readings
+  FROM weather_hour GROUP BY ALL
+)
+SELECT h.area, h.day, w.max_temp, w.min_temp, h.hourly_max, h.hourly_min, h.n_readings
+FROM w JOIN h ON w.area_name = h.area AND w.wdate = h.day
+"""
+
+MISSING_HOURLY_READINGS_SQL = r"""
+WITH h AS (SELECT DISTINCT area, CAST(obs_time AS DATE) AS day, CAST(hour(obs_time) AS INTEGER) AS hr
+           FROM weather_hour),
+span AS (SELECT area, min(day) AS d0, max(day) AS d1 FROM h GROUP BY area),
+days AS (SELECT area, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+hours AS (SELECT CAST(unnest(range(0, 24)) AS INTEGER) AS hr)
+SELECT d.area, d.day, list_sort(list(x.hr)) AS missing_hours, CAST(count(*) AS INTEGER) AS n_missing
+FROM days d CROSS JOIN hours x
+WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.area = d.area AND h.day = d.day AND h.hr = x.hr)
+GROUP BY d.area, d.day
+"""
+
+CHECK_CITY_LIST_SQL = r"""
+WITH n AS (SELECT DISTINCT area AS name FROM weather_hour)
+SELECT n.name, CAST(count(c.location_id) AS INTEGER) AS n_matches,
+       CASE count(c.location_id) WHEN 1 THEN 'ok' WHEN 0 THEN 'missing' ELSE 'ambiguous' END AS status,
+       coalesce(list_sort(list(c.location_id) FILTER (WHERE c.location_id IS NOT NULL)), CAST([] AS VARCHAR[]))
+         AS location_ids
+FROM n LEFT JOIN city_list c ON c.location_name_zh = n.name GROUP BY n.name
+"""
+
+LOOKUP_CITY_BY_NAME_SQL = r"""
+WITH n AS (SELECT DISTINCT area_name AS name FROM weather),
+j AS (SELECT n.name, c.location_id, c.adm1_name_zh, c.adm2_name_zh
+      FROM n LEFT JOIN city_list c ON c.location_name_zh = n.name)
+SELECT name, location_id, adm1_name_zh, adm2_name_zh, count(location_id) OVER (PARTITION BY name) = 1 AS single
+FROM j
+"""
+
+REALTIME_REQUEST_PLAN_SQL = r"""
+SELECT location_id AS location, location_name_zh AS area, 'en' AS lang FROM city_list
+"""
+
+DECODE_REALTIME_OBSERVATIONS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT kind, key, month, status, fetched_at, body FROM responses
+  WHERE kind = 'realtime' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+), ok AS (
+  SELECT key, body FROM r
+  WHERE json_type(body, '$.code') = 'VARCHAR' AND json_extract_string(body, '$.code') = '200'
+    AND json_type(body, '$.now') = 'OBJECT'
+)
+SELECT c.location_name_zh AS area, CAST(NULL AS VARCHAR) AS code,
+       TRY_CAST(left(json_extract_string(body, '$.now.obsTime'), 16) AS TIMESTAMP) AS obs_time,
+       TRY_CAST(json_extract_string(body, '$.now.temp') AS INTEGER) AS temperature,
+       TRY_CAST(json_extract_string(body, '$.now.feelsLike') AS INTEGER) AS feels_like,
+       TRY_CAST(json_extract_string(body, '$.now.dew') AS INTEGER) AS dewpoint,
+       TRY_CAST(json_extract_string(body, '$.now.humidity') AS INTEGER) AS humidity,
+       json_extract_string(body, '$.now.windDir') AS wind,
+       TRY_CAST(json_extract_string(body, '$.now.wind360') AS INTEGER) AS wind_dir,
+       TRY_CAST(json_extract_string(body, '$.now.windSpeed') AS INTEGER) AS wind_speed,
+       CAST(NULL AS DOUBLE) AS pressure,
+       TRY_CAST(json_extract_string(body, '$.now.precip') AS DOUBLE) AS precip,
+       json_extract_string(body, '$.now.text') AS weather,
+       '1' AS source
+FROM ok JOIN city_list c ON c.location_id = ok.key
+"""

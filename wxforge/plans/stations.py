@@ -171,3 +171,58 @@ def station_labels(spark: SparkSession, root: str) -> DataFrame:
     st = Tables(spark, root).station
     return st.select("id", station_label(F.col("pname"), F.col("city_name"), F.col("adname"),
                                          F.col("station_name"), F.col("remark")).alias("label"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+# Unicode White_Space as an RE2 character class, for stripping in DuckDB.
+_WS = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
+
+_STRIPPED_SEEDS = rf"""
+  SELECT line_no, regexp_replace(station_name, '^{_WS}+|{_WS}+$', '', 'g') AS station_name, city_name
+  FROM station_seeds
+"""
+
+FIRST_SEED_PER_STATION_SQL = rf"""
+WITH s AS ({_STRIPPED_SEEDS})
+SELECT station_name, line_no, city_name, station_name || '站' AS query_name FROM s
+WHERE station_name <> ''
+QUALIFY row_number() OVER (PARTITION BY station_name ORDER BY line_no) = 1
+"""
+
+SEED_CITY_CONFLICTS_SQL = rf"""
+WITH s AS ({_STRIPPED_SEEDS})
+SELECT station_name,
+       list_sort(list(DISTINCT city_name) FILTER (WHERE city_name IS NOT NULL)) AS cities,
+       first(city_name ORDER BY line_no) AS kept_city,
+       CAST(count(*) AS INTEGER) AS n_lines
+FROM s WHERE station_name <> ''
+GROUP BY station_name HAVING count(DISTINCT city_name) >= 2
+"""
+
+PENDING_STATION_SEEDS_SQL = rf"""
+WITH s AS ({_STRIPPED_SEEDS}), f AS (
+  SELECT station_name, line_no, city_name, station_name || '站' AS query_name FROM s
+  WHERE station_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY station_name ORDER BY line_no) = 1
+)
+SELECT station_name, line_no, city_name, query_name, query_name AS keyword, city_name AS region,
+       '150200|150600' AS types
+FROM f
+WHERE query_name NOT IN (SELECT station_name FROM station WHERE station_name IS NOT NULL)
+  AND query_name NOT IN (SELECT station_name FROM rejected_stations WHERE station_name IS NOT NULL)
+"""
+
+WIDEN_STATION_ADCODES_SQL = r"""
+SELECT id, station_name, pname, city_name, adname, address,
+       CASE WHEN length(adcode) = 6 THEN adcode || '000000' ELSE adcode END AS adcode,
+       longitude, latitude, remark, update_time
+FROM station
+"""
+
+STATION_LABELS_SQL = r"""
+SELECT id,
+       concat_ws('-', coalesce(pname, ''), coalesce(city_name, ''), coalesce(adname, ''), coalesce(station_name, ''))
+       || CASE WHEN coalesce(remark, '') <> '' THEN '(' || remark || ')' ELSE '' END AS label
+FROM station
+"""

@@ -62,12 +62,32 @@ def read_hourly_csv(spark: SparkSession, path: str) -> DataFrame:
         T.StructField("temperature" if f.name == "temperature" else f.name, f.dataType)
         for f in schemas.HOURLY_ROW.fields
     ])
-    df = (spark.read.schema(schema).option("header", True).option("nullValue", "None")
+    df = (spark.read.schema(schema).option("header", True).option("nullValue", "None").option("emptyValue", "")
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("enforceSchema", True)
           .option("mode", "PERMISSIVE").csv(path))
     return df.select(*schemas.HOURLY_ROW.fieldNames())
 
 
+def read_legacy_hourly_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly rows from the legacy text layout: unquoted comma-joined fields, ``None`` for null.
+
+    The legacy writer never quoted, so a line is split on every comma; empty
+    text stays empty and only the literal ``None`` is null.  Header lines
+    (legacy or corrected spelling) are skipped.
+    """
+    headers = [",".join(LEGACY_HOURLY_HEADER), ",".join(schemas.HOURLY_COLUMNS)]
+    lines = spark.read.text(path).where(~F.col("value").isin(headers) & (F.col("value") != ""))
+    parts = F.split(F.col("value"), ",", -1)
+    cols = []
+    for i, f in enumerate(schemas.HOURLY_ROW.fields):
+        raw = F.get(parts, F.lit(i))
+        raw = F.when(raw != "None", raw)
+        if f.dataType.simpleString() != "string":
+            raw = raw.try_cast(f.dataType)
+        cols.append(raw.alias(f.name))
+    return lines.select(*cols)
+
+
 def read_seed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A seed or city CSV by header name, plus ``input_order``, captured at the scan.
 
