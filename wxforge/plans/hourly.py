@@ -149,12 +149,31 @@ def pending_history_months(spark: SparkSession, root: str, first_year: int = 201
     return months.join(landed, ["area", "month"], "left_anti").select("area", "month")
 
 
+def latest_location_pages(t: Tables) -> DataFrame:
+    """Per slug, the latest-fetched successful location page."""
+    return resp.latest_per_key(
+        resp.with_digest(t.responses_of("location_page")).where(F.col("status") == 200), ["key"])
+
+
+def decode_location_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The archive station id of each slug, from its latest successful location page (null without one)."""
+    loc = latest_location_pages(Tables(spark, root))
+    return loc.select(F.col("key").alias("slug"), pages.location_id(F.col("body")).alias("location_id"))
+
+
+def run_decode_location_ids(spark: SparkSession, root: str, quarantine_path: str) -> DataFrame:
+    """Decode the station ids and quarantine the pages that have none."""
+    loc = latest_location_pages(Tables(spark, root)).withColumn("location_id", pages.location_id(F.col("body")))
+    sinks.quarantine(loc.where(F.col("location_id").isNull()).withColumn("reason", F.lit("no_station_id")),
+                     quarantine_path)
+    return loc.select(F.col("key").alias("slug"), "location_id")
+
+
 def city_station_ids(spark: SparkSession, root: str) -> DataFrame:
     """(area, slug, location_id) for every slug-map city; location_id null when no usable page exists."""
     t = Tables(spark, root)
     cities = build_slug_map(spark, root).select(F.col("name").alias("area"), "slug")
-    loc = resp.latest_per_key(
-        resp.with_digest(t.responses_of("location_page")).where(F.col("status") == 200), ["key"])
+    loc = latest_location_pages(t)
     ids = loc.select(F.col("key").alias("slug"), pages.location_id(F.col("body")).alias("location_id"))
     return cities.join(ids, "slug", "left")
 
