@@ -65,8 +65,18 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
-    """Distinct failing responses with their reason and body (the quarantine rows)."""
-    return classify_responses(distinct_responses(responses)).where(F.col("reason").isNotNull())
+    """Distinct failing responses with their reason and body (the quarantine rows).
+
+    Rows are classified first and only the failures are deduplicated, so the
+    shuffle carries the failed minority, not every landed body.
+    """
+    df = responses if "body_digest" in responses.columns else with_digest(responses)
+    return classify_responses(df).where(F.col("reason").isNotNull()).dropDuplicates(IDENTITY)
+
+
+def dedupe_decoded(decoded: DataFrame, identity: list[str]) -> DataFrame:
+    """Decoded rows of identical landings counted once: one row per response identity and position."""
+    return decoded.dropDuplicates(identity)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

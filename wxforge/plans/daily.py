@@ -104,12 +104,17 @@ def record_finished_areas(plan: DataFrame, ledger: str) -> DataFrame:
 
 
 def _daily_pages(t: Tables) -> DataFrame:
-    return resp.distinct_responses(t.responses_of("daily_page"))
+    return resp.with_digest(t.responses_of("daily_page"))
 
 
 def decode_daily_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Every list item of every passing daily page, without gap filtering or deduplication."""
-    return pages.decode_daily_pages(_daily_pages(Tables(spark, root))).select(
+    """Every list item of every passing daily page, without gap filtering or deduplication.
+
+    Identical landings count once; they are collapsed after decoding, so the
+    shuffle carries decoded cells rather than page HTML.
+    """
+    decoded = pages.decode_daily_pages(_daily_pages(Tables(spark, root)))
+    return resp.dedupe_decoded(decoded, ["area_name", "month", "fetched_at", "body_digest", "position"]).select(
         "area_name", "month", "fetched_at", "position", "wdate", "max_temp", "min_temp", "weather", "wind")
 
 
@@ -144,8 +149,9 @@ def daily_load_report(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def load_report(pages_df: DataFrame, weather: DataFrame, inserted_rows: DataFrame, as_of) -> DataFrame:
     classified = resp.classify_responses(pages_df)
+    failed_id = F.when(F.col("reason").isNotNull(), F.struct(*resp.IDENTITY))
     per_month = classified.groupBy(F.col("key").alias("area_name"), "month").agg(
-        F.count_if(F.col("reason").isNotNull()).cast("int").alias("failed_pages"))
+        F.count_distinct(failed_id).cast("int").alias("failed_pages"))
     wanted = calendar.day_spine(per_month.select("area_name", "month"), as_of).join(
         weather.select("area_name", "wdate").where(F.col("wdate") <= as_date(as_of)),
         ["area_name", "wdate"], "left_anti")
@@ -170,13 +176,13 @@ def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str,
     read again and the new rows are anti-joined against it.
     """
     now = now or dt.datetime.now()
-    pages_df = resp.distinct_responses(responses.where(F.col("kind") == "daily_page")).persist()
+    pages_df = resp.with_digest(responses.where(F.col("kind") == "daily_page")).persist()
     weather = read_parquet(spark, weather_path, schemas.WEATHER)
     new_rows = daily_rows_to_load(pages_df, weather, as_of).persist()
     new_rows.count()
     report = load_report(pages_df, weather, new_rows, as_of).persist()
     report.count()  # materialized before the append, which changes what the scan sees
-    sinks.quarantine(resp.classify_responses(pages_df), quarantine_path)
+    sinks.quarantine(resp.failed_responses(pages_df), quarantine_path)
     stamped = sinks.assign_ids(new_rows.withColumn("update_time", F.lit(now).cast("timestamp_ntz")), weather)
     sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), weather_path)
     return report
@@ -206,7 +212,7 @@ def daily_page_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_city_index(spark: SparkSession, root: str) -> DataFrame:
     """Area names and slugs from the landed city index pages, with how many pages list each pair."""
-    index = resp.distinct_responses(Tables(spark, root).responses_of("city_index"))
+    index = resp.with_digest(Tables(spark, root).responses_of("city_index"))
     links = pages.extract_city_links(index)
     return links.groupBy("area_name", "slug").agg(
         F.count_distinct(F.struct("key", "month", "fetched_at", "body_digest")).cast("int").alias("n_pages"))

@@ -23,13 +23,21 @@ HOURLY = schemas.HOURLY_COLUMNS
 
 # ---- archive feed -----------------------------------------------------------------------------
 
+DECODED_IDENTITY = ["area", "month", "fetched_at", "body_digest", "position"]
+
+
 def _history(t: Tables) -> DataFrame:
-    return resp.distinct_responses(t.responses_of("history"))
+    return resp.with_digest(t.responses_of("history"))
+
+
+def decoded_history(t: Tables, tz: str = TZ) -> DataFrame:
+    """Archive observations, identical landings counted once (deduplicated after decoding)."""
+    return resp.dedupe_decoded(hourly.decode_history(_history(t), tz), DECODED_IDENTITY)
 
 
 def decode_history_observations(spark: SparkSession, root: str, tz: str = TZ) -> DataFrame:
     """Every landed archive observation as a metric hourly row, without matching or deduplication."""
-    return hourly.decode_history(_history(Tables(spark, root)), tz).select(*HOURLY)
+    return decoded_history(Tables(spark, root), tz).select(*HOURLY)
 
 
 def archive_area_codes(decoded_areas: DataFrame, t: Tables) -> DataFrame:
@@ -209,13 +217,17 @@ def history_areas_not_loaded(spark: SparkSession, root: str) -> DataFrame:
 # ---- real-time feed ---------------------------------------------------------------------------
 
 def _realtime(t: Tables) -> DataFrame:
-    return resp.distinct_responses(t.responses_of("realtime"))
+    return resp.with_digest(t.responses_of("realtime"))
+
+
+def decoded_realtime(t: Tables) -> DataFrame:
+    """Successful real-time answers as hourly rows, identical landings counted once."""
+    return resp.dedupe_decoded(hourly.decode_realtime(_realtime(t), t.city_list), DECODED_IDENTITY)
 
 
 def decode_realtime_observations(spark: SparkSession, root: str) -> DataFrame:
     """Every successful real-time answer as an hourly row."""
-    t = Tables(spark, root)
-    return hourly.decode_realtime(_realtime(t), t.city_list).select(*HOURLY)
+    return decoded_realtime(Tables(spark, root)).select(*HOURLY)
 
 
 def realtime_rows_to_load(t: Tables, stored: DataFrame, allow: list[str] | None = None) -> DataFrame:
@@ -256,8 +268,8 @@ def run_load_realtime(spark: SparkSession, root: str, weather_hour_path: str, qu
 def union_hourly_feeds(spark: SparkSession, root: str, tz: str = TZ) -> DataFrame:
     """Both decoded feeds in one schema, tagged by source, nothing deduplicated (U1)."""
     t = Tables(spark, root)
-    a = hourly.decode_history(_history(t), tz).select(*HOURLY)
-    b = hourly.decode_realtime(_realtime(t), t.city_list).select(*HOURLY)
+    a = decoded_history(t, tz).select(*HOURLY)
+    b = decoded_realtime(t).select(*HOURLY)
     return a.unionByName(b, allowMissingColumns=True)
 
 
@@ -304,7 +316,7 @@ def realtime_request_plan(spark: SparkSession, root: str, allow: list[str] | Non
 def realtime_poll_lag(spark: SparkSession, root: str, late_minutes: int = 60, tz: str = TZ) -> DataFrame:
     """How late real-time observations were fetched, per area and month."""
     t = Tables(spark, root)
-    rows = hourly.decode_realtime(_realtime(t), t.city_list)
+    rows = decoded_realtime(t)
     lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("obs_time"), instant_to_local(F.col("fetched_at"), tz))
                   / F.lit(60_000_000)).cast("long")
     return (rows.select("area", "obs_time", F.trunc(F.to_date("obs_time"), "MM").alias("month"), lag.alias("lag"))

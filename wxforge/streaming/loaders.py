@@ -76,8 +76,8 @@ def daily_page_stream(spark: SparkSession, source: str, target: str, checkpoint:
         stored_paths.append(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages_df = resp.distinct_responses(batch).persist()
-        sinks.quarantine(resp.classify_responses(pages_df), quarantine_path, skip_stored=True)
+        pages_df = resp.with_digest(batch).persist()
+        sinks.quarantine(resp.failed_responses(pages_df), quarantine_path, skip_stored=True)
         weather = stored_union(spark, stored_paths, schemas.WEATHER)
         rows = daily_rows_to_load(pages_df, weather, as_of).persist()
         if not rows.isEmpty():
@@ -116,8 +116,8 @@ def history_stream(spark: SparkSession, source: str, area_tree: DataFrame, targe
     level2 = area_ops.areas_at_level(area_ops.tree_nodes(area_tree), 2).select("code", "name").persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        history = resp.distinct_responses(batch).persist()
-        sinks.quarantine(resp.classify_responses(history), quarantine_path, skip_stored=True)
+        history = resp.with_digest(batch).persist()
+        sinks.quarantine(resp.failed_responses(history), quarantine_path, skip_stored=True)
         decoded = hourly.decode_history(history, tz)
         names = decoded.select(F.col("area").alias("name")).distinct()
         matched = area_ops.match_area_unique(names, level2).withColumnRenamed("name", "area").persist()
@@ -149,8 +149,8 @@ def realtime_stream(spark: SparkSession, source: str, cities: DataFrame, target:
     allowed = allowed.persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answers = resp.distinct_responses(batch).persist()
-        sinks.quarantine(resp.classify_responses(answers), quarantine_path, skip_stored=True)
+        answers = resp.with_digest(batch).persist()
+        sinks.quarantine(resp.failed_responses(answers), quarantine_path, skip_stored=True)
         decoded = hourly.decode_realtime(answers, cities).join(allowed, "area", "left_semi")
         _hourly_append(spark, hourly.pick_per_hour(decoded, latest=False), stored_paths, target, now)
         answers.unpersist()
