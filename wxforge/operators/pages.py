@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from wxforge.functions import date_cell, strip_text, temperature_cell
 
 # The item list of a daily page: the first <ul> of the tian_three block inside main_left.
+# The captured group includes the <ul> tags, so it is never empty when the list exists.
 DAILY_LIST = (r'(?s)<div\s+class="[^"]*\bmain_left\b[^"]*"[^>]*>.*?'
-              r'<div\s+class="[^"]*\btian_three\b[^"]*"[^>]*>\s*<ul\b[^>]*>(.*?)</ul>')
+              r'<div\s+class="[^"]*\btian_three\b[^"]*"[^>]*>\s*(<ul\b[^>]*>.*?</ul>)')
 LIST_ITEM = r"(?s)<li\b[^>]*>(.*?)</li>"
 CELL = r"(?s)<div\b[^>]*>(.*?)</div>"
 # The table of the tablebox block on the city index page.
-INDEX_TABLE = r'(?s)<div\s+class="[^"]*\btablebox\b[^"]*"[^>]*>.*?<table\b[^>]*>(.*?)</table>'
+INDEX_TABLE = r'(?s)<div\s+class="[^"]*\btablebox\b[^"]*"[^>]*>.*?(<table\b[^>]*>.*?</table>)'
 ANCHOR = r'(?s)<a\b[^>]*?\bhref="([^"]*)"[^>]*>(.*?)</a>'
 STATION_ID = r'class="station-id">\((.+?)\)'
 
 
 def daily_list(body: Column) -> Column:
     """The raw item list of a daily page, or null when the page has no such list."""
-    return F.when(body.rlike(DAILY_LIST), F.regexp_extract(body, DAILY_LIST, 1))
+    return F.nullif(F.regexp_extract(body, DAILY_LIST, 1), F.lit(""))
 
 
 def daily_items(body: Column) -> Column:
@@ -58,7 +59,7 @@ def daily_items(body: Column) -> Column:
 def daily_page_reason(status: Column, body: Column, items: Column) -> Column:
     """Why a daily page fails: ``status``, ``no_container`` or ``bad_date``; null when it passes."""
     return (F.when(status != 200, F.lit("status"))
-            .when(body.isNull() | ~body.rlike(DAILY_LIST), F.lit("no_container"))
+            .when(daily_list(body).isNull(), F.lit("no_container"))
             .when(F.exists(items, lambda x: ~x["date_ok"]), F.lit("bad_date")))
 
 
@@ -80,7 +81,8 @@ def decode_daily_pages(pages: DataFrame) -> DataFrame:
 
 
 def index_table(body: Column) -> Column:
-    return F.when(body.rlike(INDEX_TABLE), F.regexp_extract(body, INDEX_TABLE, 1))
+    """The tablebox table of a city index page, or null when the page has none."""
+    return F.nullif(F.regexp_extract(body, INDEX_TABLE, 1), F.lit(""))
 
 
 def index_anchors(body: Column) -> Column:
@@ -99,7 +101,7 @@ def slug_of(href: Column) -> Column:
 
 def extract_city_links(index_pages: DataFrame) -> DataFrame:
     """One (area_name, slug) row per anchor of each passing index page (X5), with the page identity."""
-    ok = index_pages.where((F.col("status") == 200) & F.col("body").rlike(INDEX_TABLE))
+    ok = index_pages.where((F.col("status") == 200) & index_table(F.col("body")).isNotNull())
     return (ok.select("key", "month", "fetched_at", "body_digest",
                       F.explode(index_anchors(F.col("body"))).alias("a"))
             .select("key", "month", "fetched_at", "body_digest",

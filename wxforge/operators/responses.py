@@ -52,8 +52,8 @@ def failure_reason(kind: Column, status: Column, body: Column) -> Column:
         .when((kind == "realtime") & ~F.coalesce(realtime_code == "200", F.lit(False)), F.lit("code"))
         .when((kind == "places") & ~has_key(body, "pois"), F.lit("no_pois"))
         .when((kind == "history") & observations.isNull(), F.lit("no_observations"))
-        .when((kind == "daily_page") & (body.isNull() | ~body.rlike(pages.DAILY_LIST)), F.lit("no_container"))
-        .when((kind == "city_index") & (body.isNull() | ~body.rlike(pages.INDEX_TABLE)), F.lit("no_container"))
+        .when((kind == "daily_page") & pages.daily_list(body).isNull(), F.lit("no_container"))
+        .when((kind == "city_index") & pages.index_table(body).isNull(), F.lit("no_container"))
         .when((kind == "daily_page") & F.exists(items, lambda x: ~x["date_ok"]), F.lit("bad_date"))
         .when((kind == "location_page") & pages.location_id(body).isNull(), F.lit("no_station_id"))
     )
