@@ -40,16 +40,20 @@ def decode_history_observations(spark: SparkSession, root: str, tz: str = TZ) ->
     return decoded_history(Tables(spark, root), tz).select(*HOURLY)
 
 
-def archive_area_codes(decoded_areas: DataFrame, t: Tables) -> DataFrame:
-    """Match each distinct archive area once against the city-level areas (not per observation)."""
-    names = decoded_areas.select(F.col("area").alias("name")).distinct()
+def archive_area_codes(history: DataFrame, t: Tables) -> DataFrame:
+    """Match each distinct archive city once against the city-level areas (not per observation).
+
+    The names are the keys of successful answers, read without parsing any body.
+    """
+    names = history.where(F.col("status") == 200).select(F.col("key").alias("name")).distinct()
     return area_ops.match_area_unique(names, level2_nodes(t)).withColumnRenamed("name", "area")
 
 
 def history_rows_to_load(t: Tables, stored: DataFrame, tz: str = TZ) -> tuple[DataFrame, DataFrame]:
     """(rows to append, areas quarantined as unmatched or ambiguous)."""
-    decoded = hourly.decode_history(_history(t), tz)
-    matched = archive_area_codes(decoded, t)
+    history = _history(t)
+    decoded = hourly.decode_history(history, tz)
+    matched = archive_area_codes(history, t)
     unique = matched.where(F.col("status") == "unique").select("area", F.col("code").alias("_code"))
     coded = decoded.join(unique, "area").withColumn("code", F.col("_code")).drop("_code")
     rows = hourly.new_hours(hourly.pick_per_hour(coded, latest=True), stored)

@@ -119,7 +119,7 @@ def history_stream(spark: SparkSession, source: str, area_tree: DataFrame, targe
         history = resp.with_digest(batch).persist()
         sinks.quarantine(resp.failed_responses(history), quarantine_path, skip_stored=True)
         decoded = hourly.decode_history(history, tz)
-        names = decoded.select(F.col("area").alias("name")).distinct()
+        names = history.where(F.col("status") == 200).select(F.col("key").alias("name")).distinct()
         matched = area_ops.match_area_unique(names, level2).withColumnRenamed("name", "area").persist()
         sinks.quarantine(matched.where(F.col("status") != "unique").select(
             F.lit("history").alias("kind"), F.col("area").alias("key"),
