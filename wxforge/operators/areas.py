@@ -19,7 +19,7 @@ NODE_KEY = "path"
 
 
 def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Every node occurrence of the tree with its position (X1, first half).
+    """Every node occurrence of the tree with its position (first half).
 
     Output: ``path`` (array<int>: the root's rank by code, then child positions),
     ``code``, ``name``, ``level``, ``pcode`` ('' when null or absent),
@@ -32,9 +32,9 @@ def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
         "code", "name", "level", F.coalesce("pcode", F.lit("")).alias("pcode"),
         F.from_json("children", "array<string>").alias("children"),
     )
+    level = level.checkpoint(eager=True)  # cut lineage: each level is read back, not recomputed
     out = []
     for _ in range(max_depth):
-        level = level.checkpoint(eager=True)  # cut lineage: each level is read back, not recomputed
         out.append(level.select(NODE_KEY, "code", "name", "level", "pcode",
                                 F.coalesce(F.size("children"), F.lit(0)).cast("int").alias("n_children"),
                                 F.size(NODE_KEY).cast("int").alias("depth")))
@@ -43,6 +43,7 @@ def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
             F.from_json("raw", schemas.AREA_NODE).alias("n"),
         ).select(NODE_KEY, "n.code", "n.name", "n.level",
                  F.coalesce("n.pcode", F.lit("")).alias("pcode"), F.col("n.children").alias("children"))
+        nxt = nxt.checkpoint(eager=True)
         if nxt.isEmpty():
             break
         level = nxt
@@ -53,7 +54,7 @@ def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
 
 
 def with_post_order(nodes: DataFrame) -> DataFrame:
-    """Add ``ord``: the node's post-order position counting from 1 (X1, second half).
+    """Add ``ord``: the node's post-order position counting from 1 (second half).
 
     Children come before their parent and siblings in array order.  Computed
     relationally: ord = (nodes in earlier sibling subtrees of the node and of
@@ -83,7 +84,7 @@ def flatten_area_tree(roots: DataFrame) -> DataFrame:
 
 
 def areas_at_level(areas: DataFrame, level: int = 2) -> DataFrame:
-    """Nodes of one hierarchy level (F1)."""
+    """Nodes of one hierarchy level."""
     return areas.where(F.col("level") == level)
 
 
@@ -119,7 +120,7 @@ def ancestors(nodes: DataFrame, max_steps: int = 64) -> DataFrame:
 
 
 def list_prefectures(roots: DataFrame, provinces: list[str] | None = None) -> DataFrame:
-    """Direct children of the chosen provinces, with short names (X2)."""
+    """Direct children of the chosen provinces, with short names."""
     df = roots if provinces is None else roots.where(F.col("name").isin(list(provinces)))
     kids = df.select(F.col("name").alias("province"),
                      F.explode(F.from_json("children", "array<string>")).alias("raw"))
@@ -129,7 +130,7 @@ def list_prefectures(roots: DataFrame, provinces: list[str] | None = None) -> Da
 
 
 def romanize_names(names: DataFrame, readings: DataFrame, overrides: DataFrame) -> DataFrame:
-    """A toneless, separator-free slug per name from per-character readings (X7).
+    """A toneless, separator-free slug per name from per-character readings.
 
     Each character takes its rank-1 reading (the smallest if several); a
     character without one stays as it is.  A whole-name override wins.
@@ -169,7 +170,7 @@ def either_way_matches(names: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def match_area_unique(names: DataFrame, level2: DataFrame) -> DataFrame:
-    """Per name: ``unique``, ``unmatched`` or ``ambiguous`` against level-2 areas, either direction (J1).
+    """Per name: ``unique``, ``unmatched`` or ``ambiguous`` against level-2 areas, either direction.
 
     ``names`` has one column ``name``; ``level2`` has ``code`` and ``name``.
     """
@@ -188,20 +189,20 @@ def match_area_unique(names: DataFrame, level2: DataFrame) -> DataFrame:
 
 
 def area_matches_by_containment(names: DataFrame, flat: DataFrame) -> DataFrame:
-    """All (name, area) pairs where the area's name contains the name (J2's candidates)."""
+    """All (name, area) pairs where the area's name contains the name (the candidates of the first match)."""
     areas = flat.select(F.col("code"), F.col("name").alias("area_name"), "level", "ord")
     return contained_matches(names.select("name").distinct(), areas)
 
 
 def match_area_first(names: DataFrame, flat: DataFrame) -> DataFrame:
-    """Per name, the containing area with the smallest ``ord`` (J2); unmatched names drop out."""
+    """Per name, the containing area with the smallest ``ord``; unmatched names drop out."""
     m = area_matches_by_containment(names, flat)
     best = m.groupBy("name").agg(F.min_by(F.struct("code", "area_name", "level", "ord"), "ord").alias("b"))
     return best.select("name", "b.code", F.col("b.area_name").alias("area"), "b.level", "b.ord")
 
 
 def match_conflicts(names: DataFrame, flat: DataFrame) -> DataFrame:
-    """Each extra containing area of a name, beside the winning one (A7)."""
+    """Each extra containing area of a name, beside the winning one."""
     m = area_matches_by_containment(names, flat)
     w = Window.partitionBy("name").orderBy("ord")
     ranked = m.withColumn("_rn", F.row_number().over(w)) \

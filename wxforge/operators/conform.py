@@ -1,4 +1,4 @@
-"""Conforming rows to a stored table: types, '' defaults, audit time and limit checks (F8)."""
+"""Conforming rows to a stored table: types, '' defaults, audit time and limit checks."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ PROVENANCE = ["fetched_at", "month", "body_digest", "position"]
 
 
 def decode_history(history: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """One metric hourly row per archive observation (X3 + F4).
+    """One metric hourly row per archive observation.
 
     Input: distinct history responses.  Only status-200 JSON answers with an
     ``observations`` array contribute; a null, absent or empty array gives no row.
@@ -53,7 +53,7 @@ def decode_history(history: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def decode_realtime(realtime: DataFrame, cities: DataFrame) -> DataFrame:
-    """One hourly row per successful real-time answer (F5).
+    """One hourly row per successful real-time answer.
 
     Success: status 200, ``code`` equal to the string ``'200'`` and a ``now``
     object.  The area is the city-list name of the answer's location id;
@@ -101,7 +101,7 @@ def pick_per_hour(decoded: DataFrame, latest: bool) -> DataFrame:
 
 
 def new_hours(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows whose (area, obs_time) is not stored yet, whichever feed stored it (J6)."""
+    """Rows whose (area, obs_time) is not stored yet, whichever feed stored it."""
     return batch.join(stored.select("area", "obs_time"), ["area", "obs_time"], "left_anti")
 
 

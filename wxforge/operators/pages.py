@@ -64,7 +64,7 @@ def daily_page_reason(status: Column, body: Column, items: Column) -> Column:
 
 
 def decode_daily_pages(pages: DataFrame) -> DataFrame:
-    """One row per list item of every passing daily page (X4).
+    """One row per list item of every passing daily page.
 
     Input: daily_page responses, already deduplicated.  Output keeps the
     response's key, month and fetched_at, the item position and the decoded cells.
@@ -100,7 +100,7 @@ def slug_of(href: Column) -> Column:
 
 
 def extract_city_links(index_pages: DataFrame) -> DataFrame:
-    """One (area_name, slug) row per anchor of each passing index page (X5), with the page identity."""
+    """One (area_name, slug) row per anchor of each passing index page, with the page identity."""
     ok = index_pages.where((F.col("status") == 200) & index_table(F.col("body")).isNotNull())
     return (ok.select("key", "month", "fetched_at", "body_digest",
                       F.explode(index_anchors(F.col("body"))).alias("a"))
@@ -110,5 +110,5 @@ def extract_city_links(index_pages: DataFrame) -> DataFrame:
 
 
 def location_id(body: Column) -> Column:
-    """The archive station id of a location page followed by ``:9:CN``; null without one (X6)."""
+    """The archive station id of a location page followed by ``:9:CN``; null without one."""
     return F.concat(F.nullif(F.regexp_extract(body, STATION_ID, 1), F.lit("")), F.lit(":9:CN"))

@@ -1,4 +1,4 @@
-"""The landed-responses table: identity, deduplication and failure classification (F3)."""
+"""The landed-responses table: identity, deduplication and failure classification."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ def clean_seeds(seeds: DataFrame) -> DataFrame:
 
 
 def first_seed_per_station(seeds: DataFrame) -> DataFrame:
-    """One seed per stripped name: the smallest line_no, with its city and geocoder query name (A2)."""
+    """One seed per stripped name: the smallest line_no, with its city and geocoder query name."""
     best = (clean_seeds(seeds).groupBy("station_name")
             .agg(F.min_by(F.struct("line_no", "city_name"), "line_no").alias("s")))
     return best.select("station_name", "s.line_no", "s.city_name",
@@ -40,7 +40,7 @@ def seed_city_conflicts(seeds: DataFrame) -> DataFrame:
 
 
 def pending_seeds(first_seeds: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Seeds whose query name is neither a stored station nor a rejected name (J7)."""
+    """Seeds whose query name is neither a stored station nor a rejected name."""
     done = (stored.select("station_name").unionByName(rejected.select("station_name")).distinct()
             .withColumnRenamed("station_name", "query_name"))
     return first_seeds.join(done, "query_name", "left_anti")
@@ -54,7 +54,7 @@ def place_answers(places: DataFrame) -> DataFrame:
 
 
 def pick_candidate(answers: DataFrame, match: str = "prefix") -> DataFrame:
-    """The first railway candidate of each answer, or why there is none (F6).
+    """The first railway candidate of each answer, or why there is none.
 
     ``outcome``: ``picked``, ``no_result`` (empty list) or ``not_a_station``.
     Array positions are the geocoder's rank, so no shuffle is needed.

@@ -270,7 +270,7 @@ def run_load_realtime(spark: SparkSession, root: str, weather_hour_path: str, qu
 
 
 def union_hourly_feeds(spark: SparkSession, root: str, tz: str = TZ) -> DataFrame:
-    """Both decoded feeds in one schema, tagged by source, nothing deduplicated (U1)."""
+    """Both decoded feeds in one schema, tagged by source, nothing deduplicated."""
     t = Tables(spark, root)
     a = decoded_history(t, tz).select(*HOURLY)
     b = decoded_realtime(t).select(*HOURLY)
@@ -278,7 +278,7 @@ def union_hourly_feeds(spark: SparkSession, root: str, tz: str = TZ) -> DataFram
 
 
 def check_city_list(spark: SparkSession, root: str, allow: list[str] | None = None) -> DataFrame:
-    """Each allowed name with its number of exact city-list entries and their ids (A6)."""
+    """Each allowed name with its number of exact city-list entries and their ids."""
     t = Tables(spark, root)
     if allow is None:
         names = t.weather_hour.select(F.col("area").alias("name")).distinct()
@@ -294,7 +294,7 @@ def check_city_list(spark: SparkSession, root: str, allow: list[str] | None = No
 
 
 def lookup_city_by_name(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
-    """City-list entries by exact name; every match returned, ``single`` when exactly one (J4)."""
+    """City-list entries by exact name; every match returned, ``single`` when exactly one."""
     t = Tables(spark, root)
     if names is None:
         n = t.weather.select(F.col("area_name").alias("name")).distinct()

@@ -96,7 +96,7 @@ def rejected_query_names(t: Tables) -> DataFrame:
 
 
 def merge_rejected_names(spark: SparkSession, root: str) -> DataFrame:
-    """The new rejection ledger: old rejected names united with the current rejections (U2)."""
+    """The new rejection ledger: old rejected names united with the current rejections."""
     t = Tables(spark, root)
     return t.rejected_stations.select("station_name").unionByName(rejected_query_names(t)).distinct()
 

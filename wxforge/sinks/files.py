@@ -26,10 +26,10 @@ QUOTED_HEADER = ",".join(f'"{c}"' for c in HOURLY_COLUMNS)
 
 
 def append_hourly_csv(lines: DataFrame, path: str) -> None:
-    """Append plain hourly CSV lines (K2) under the fourteen-column header."""
+    """Append plain hourly CSV lines under the fourteen-column header."""
     write_lines_with_header(lines, path, PLAIN_HEADER)
 
 
 def export_quoted_csv(lines: DataFrame, path: str) -> None:
-    """Write bulk-load CSV lines (K3) under the quoted header."""
+    """Write bulk-load CSV lines under the quoted header."""
     write_lines_with_header(lines, path, QUOTED_HEADER, mode="overwrite")

@@ -29,7 +29,7 @@ def assign_ids(df: DataFrame, existing_ids: DataFrame, column: str = "id") -> Da
 
 
 def append_table(df: DataFrame, location: str, table: str) -> None:
-    """Append rows to ``<location>/<table>.parquet``, creating it if absent (K1)."""
+    """Append rows to ``<location>/<table>.parquet``, creating it if absent."""
     df.write.mode("append").parquet(table_path(location, table))
 
 
@@ -61,7 +61,7 @@ def replace_table(df: DataFrame, path: str) -> str:
 
 
 def land_responses(df: DataFrame, store: str) -> DataFrame:
-    """Store landed payloads partitioned by kind and month, leaving stored (key, month) pairs alone (K4).
+    """Store landed payloads partitioned by kind and month, leaving stored (key, month) pairs alone.
 
     Returns the rows written.  The anti join runs before the write, so a rerun
     over the same input writes nothing.
@@ -77,7 +77,7 @@ def land_responses(df: DataFrame, store: str) -> DataFrame:
 
 
 def write_slug_map(pairs: DataFrame, path: str) -> None:
-    """Write name-to-slug pairs as one JSON object with unescaped Unicode (K5).
+    """Write name-to-slug pairs as one JSON object with unescaped Unicode.
 
     The pairs are one per prefecture of the area tree, a fixed reference list,
     so the single output row is bounded.
@@ -88,7 +88,7 @@ def write_slug_map(pairs: DataFrame, path: str) -> None:
 
 
 def record_keys(keys: DataFrame, ledger: str, column: str) -> DataFrame:
-    """Add finished or rejected names to a ledger, once each (K6).  Call after the data is written."""
+    """Add finished or rejected names to a ledger, once each.  Call after the data is written."""
     spark = keys.sparkSession
     new = keys.select(column).where(F.col(column).isNotNull()).distinct()
     if path_exists(spark, ledger):
@@ -111,7 +111,7 @@ def quarantine_rows(df: DataFrame) -> DataFrame:
 
 
 def quarantine(df: DataFrame, path: str, skip_stored: bool = False) -> DataFrame:
-    """Append failed payloads with their reason, body kept (K7).
+    """Append failed payloads with their reason, body kept.
 
     With ``skip_stored`` a record already quarantined (same identity and
     reason) is not appended again, so a replayed batch adds nothing.

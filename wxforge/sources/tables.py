@@ -63,7 +63,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table by name (S7).  Filters and projections reach the Parquet scan."""
+    """Scan one stored table by name.  Filters and projections reach the Parquet scan."""
     return read_parquet(spark, table_path(root, name), SCHEMAS.get(name))
 
 

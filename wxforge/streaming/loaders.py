@@ -138,7 +138,7 @@ def realtime_stream(spark: SparkSession, source: str, cities: DataFrame, target:
                     quarantine_path: str, stored_paths: list[str] | None = None, allow: list[str] | None = None,
                     now: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                     available_now: bool = True) -> StreamingQuery:
-    """Append each polled real-time observation once per city-hour; late rows are accepted (T1)."""
+    """Append each polled real-time observation once per city-hour; late rows are accepted."""
     stored_paths = list(stored_paths or [target])
     if target not in stored_paths:
         stored_paths.append(target)
