@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wxforge.functions import run_window
 from wxforge.operators import calendar, pages, responses as resp
 from wxforge.plans.common import AS_OF, as_date
+from wxforge.session import ensure_checkpoint_dir
 from wxforge.sinks import tables as sinks
 from wxforge.sources.tables import Tables, read_parquet
 from wxforge import schemas
@@ -176,13 +177,14 @@ def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str,
     read again and the new rows are anti-joined against it.
     """
     now = now or dt.datetime.now()
-    pages_df = resp.with_digest(responses.where(F.col("kind") == "daily_page")).persist()
+    ensure_checkpoint_dir(spark)
+    pages_df = resp.with_digest(responses.where(F.col("kind") == "daily_page"))
     weather = read_parquet(spark, weather_path, schemas.WEATHER)
-    new_rows = daily_rows_to_load(pages_df, weather, as_of).persist()
-    new_rows.count()
-    report = load_report(pages_df, weather, new_rows, as_of).persist()
-    report.count()  # materialized before the append, which changes what the scan sees
-    sinks.quarantine(resp.failed_responses(pages_df), quarantine_path)
+    # Both are written out before the append: recomputing them afterwards (for
+    # example after losing an executor) would see the appended rows.
+    new_rows = daily_rows_to_load(pages_df, weather, as_of).checkpoint(eager=True)
+    report = load_report(pages_df, weather, new_rows, as_of).checkpoint(eager=True)
+    sinks.quarantine(resp.failed_responses(pages_df), quarantine_path, skip_stored=True)
     stamped = sinks.assign_ids(new_rows.withColumn("update_time", F.lit(now).cast("timestamp_ntz")), weather)
     sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), weather_path)
     return report

@@ -79,7 +79,7 @@ def append_hourly(rows: DataFrame, weather_hour_path: str, quarantine_path: str,
                 F.trunc(F.to_date("obs_time"), "MM").alias("month"), F.lit(None).cast("int").alias("status"),
                 F.lit(None).cast("timestamp").alias("fetched_at"),
                 F.array_join("violations", "; ").alias("reason"),
-                F.to_json(F.struct(*HOURLY)).alias("body")), quarantine_path)
+                F.to_json(F.struct(*HOURLY)).alias("body")), quarantine_path, skip_stored=True)
     return conformed
 
 
@@ -96,12 +96,12 @@ def run_load_history(spark: SparkSession, root: str, weather_hour_path: str, qua
     stored = read_parquet(spark, weather_hour_path, schemas.WEATHER_HOUR)
     rows, unmatched = history_rows_to_load(t, stored, tz)
     rows = rows.select(*HOURLY).checkpoint(eager=True)  # fixed before the append changes the stored side
-    sinks.quarantine(resp.failed_responses(t.responses_of("history")), quarantine_path)
+    sinks.quarantine(resp.failed_responses(t.responses_of("history")), quarantine_path, skip_stored=True)
     sinks.quarantine(unmatched.select(F.lit("history").alias("kind"), F.col("area").alias("key"),
                       F.lit(None).cast("date").alias("month"), F.lit(None).cast("int").alias("status"),
                       F.lit(None).cast("timestamp").alias("fetched_at"),
                       F.concat(F.lit("area "), F.col("status")).alias("reason"),
-                      F.lit(None).cast("string").alias("body")), quarantine_path)
+                      F.lit(None).cast("string").alias("body")), quarantine_path, skip_stored=True)
     append_hourly(rows, weather_hour_path, quarantine_path, now)
     return rows
 
@@ -177,7 +177,7 @@ def run_decode_location_ids(spark: SparkSession, root: str, quarantine_path: str
     """Decode the station ids and quarantine the pages that have none."""
     loc = latest_location_pages(Tables(spark, root)).withColumn("location_id", pages.location_id(F.col("body")))
     sinks.quarantine(loc.where(F.col("location_id").isNull()).withColumn("reason", F.lit("no_station_id")),
-                     quarantine_path)
+                     quarantine_path, skip_stored=True)
     return loc.select(F.col("key").alias("slug"), "location_id")
 
 
@@ -259,12 +259,14 @@ def run_load_realtime(spark: SparkSession, root: str, weather_hour_path: str, qu
     now = now or dt.datetime.now()
     ensure_checkpoint_dir(spark)
     t = Tables(spark, root)
-    names = allow if allow is not None else None
-    check = check_city_list(spark, root, names if names is not None else
-                            [r[0] for r in t.city_list.select("location_name_zh").distinct().collect()])
+    if allow is None:
+        names = t.city_list.select(F.col("location_name_zh").alias("name")).distinct()
+    else:
+        names = spark.createDataFrame([(a,) for a in allow], "name string").distinct()
+    check = city_list_check(names, t.city_list).checkpoint(eager=True)
     stored = read_parquet(spark, weather_hour_path, schemas.WEATHER_HOUR)
     rows = realtime_rows_to_load(t, stored, allow).select(*HOURLY).checkpoint(eager=True)
-    sinks.quarantine(resp.failed_responses(t.responses_of("realtime")), quarantine_path)
+    sinks.quarantine(resp.failed_responses(t.responses_of("realtime")), quarantine_path, skip_stored=True)
     append_hourly(rows, weather_hour_path, quarantine_path, now)
     return {"inserted": rows.count(), "city_check": check.where(F.col("status") != "ok")}
 
@@ -284,7 +286,12 @@ def check_city_list(spark: SparkSession, root: str, allow: list[str] | None = No
         names = t.weather_hour.select(F.col("area").alias("name")).distinct()
     else:
         names = spark.createDataFrame([(a,) for a in allow], "name string").distinct()
-    cities = t.city_list.select(F.col("location_name_zh").alias("name"), "location_id")
+    return city_list_check(names, t.city_list)
+
+
+def city_list_check(names: DataFrame, city_list: DataFrame) -> DataFrame:
+    """Per name: exact city-list matches, ``ok``/``missing``/``ambiguous`` and the matching ids."""
+    cities = city_list.select(F.col("location_name_zh").alias("name"), "location_id")
     m = names.join(cities, "name", "left").groupBy("name").agg(
         F.count("location_id").cast("int").alias("n_matches"),
         F.sort_array(F.collect_list("location_id")).alias("location_ids"))

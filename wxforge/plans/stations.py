@@ -29,8 +29,10 @@ def seed_city_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return ops.seed_city_conflicts(Tables(spark, root).station_seeds)
 
 
-def _pending(t: Tables) -> DataFrame:
-    return ops.pending_seeds(ops.first_seed_per_station(t.station_seeds), t.station, t.rejected_stations)
+def _pending(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None) -> DataFrame:
+    station = t.station if station is None else station
+    rejected = t.rejected_stations if rejected is None else rejected
+    return ops.pending_seeds(ops.first_seed_per_station(t.station_seeds), station, rejected)
 
 
 def pending_station_seeds(spark: SparkSession, root: str) -> DataFrame:
@@ -70,16 +72,17 @@ def station_resolution_status(spark: SparkSession, root: str) -> DataFrame:
     return j.select("station_name", "query_name", status.alias("status"))
 
 
-def resolve_pending(t: Tables) -> DataFrame:
+def resolve_pending(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None) -> DataFrame:
     """Pending seeds with their picked candidate (outcome per seed; seeds without an answer drop out)."""
     answers = ops.pick_candidate(ops.place_answers(t.responses_of("places")), "prefix")
-    return _pending(t).join(answers.withColumnRenamed("key", "query_name"), "query_name")
+    return _pending(t, station, rejected).join(answers.withColumnRenamed("key", "query_name"), "query_name")
 
 
-def new_station_rows(t: Tables) -> DataFrame:
-    resolved = resolve_pending(t).where(F.col("outcome") == "picked")
+def new_station_rows(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None) -> DataFrame:
+    station = t.station if station is None else station
+    resolved = resolve_pending(t, station, rejected).where(F.col("outcome") == "picked")
     rows = resolved.select("line_no", *ops.station_row())
-    rows = rows.join(t.station.select("station_name"), "station_name", "left_anti")
+    rows = rows.join(station.select("station_name"), "station_name", "left_anti")
     best = rows.groupBy("station_name").agg(
         F.min_by(F.struct(*STATION_COLUMNS), "line_no").alias("r"))
     return best.select("r.*")
@@ -90,8 +93,9 @@ def load_stations_incremental(spark: SparkSession, root: str) -> DataFrame:
     return new_station_rows(Tables(spark, root)).select(*STATION_COLUMNS)
 
 
-def rejected_query_names(t: Tables) -> DataFrame:
-    return resolve_pending(t).where(F.col("outcome").isin("no_result", "not_a_station")) \
+def rejected_query_names(t: Tables, station: DataFrame | None = None,
+                         rejected: DataFrame | None = None) -> DataFrame:
+    return resolve_pending(t, station, rejected).where(F.col("outcome").isin("no_result", "not_a_station")) \
         .select(F.col("query_name").alias("station_name"))
 
 
@@ -105,25 +109,28 @@ def run_load_stations(spark: SparkSession, root: str, station_path: str, rejecte
                       quarantine_path: str, now: dt.datetime | None = None) -> DataFrame:
     """Append new stations (id, update_time), then the newly rejected names, then quarantine bad rows.
 
-    Answers without ``pois`` are failures and go to the quarantine, not the ledger.
+    Returns the appended stations.  Answers without ``pois`` are failures and go
+    to the quarantine, not the ledger; candidates breaking a length limit are
+    quarantined (once) and stay pending.
     """
     now = now or dt.datetime.now()
     ensure_checkpoint_dir(spark)
     t = Tables(spark, root)
     stored = read_parquet(spark, station_path, schemas.STATION)
-    rows = new_station_rows(t).checkpoint(eager=True)
-    rejected = rejected_query_names(t).checkpoint(eager=True)
-    conformed = conform(rows, "station", now).persist()
+    ledger = read_parquet(spark, rejected_path, schemas.REJECTED_STATIONS)
+    rows = new_station_rows(t, stored, ledger).checkpoint(eager=True)
+    rejected = rejected_query_names(t, stored, ledger).checkpoint(eager=True)
+    conformed = conform(rows, "station", now).checkpoint(eager=True)
     ok, bad = split_violations(conformed)
-    sinks.append_rows(sinks.assign_ids(ok, stored).select(*schemas.STATION.fieldNames()), station_path)
+    appended = sinks.assign_ids(ok, stored).checkpoint(eager=True)
+    sinks.append_rows(appended.select(*schemas.STATION.fieldNames()), station_path)
     sinks.record_keys(rejected, rejected_path, "station_name")
-    sinks.quarantine(resp.failed_responses(t.responses_of("places")), quarantine_path)
+    sinks.quarantine(resp.failed_responses(t.responses_of("places")), quarantine_path, skip_stored=True)
     sinks.quarantine(bad.select(F.lit("station").alias("kind"), F.col("station_name").alias("key"),
-                F.lit(None).cast("date").alias("month"), F.lit(None).cast("int").alias("status"),
-                F.lit(None).cast("timestamp").alias("fetched_at"),
-                F.array_join("violations", "; ").alias("reason"),
-                F.to_json(F.struct(*STATION_COLUMNS)).alias("body")), quarantine_path)
-    return rows
+                                F.array_join("violations", "; ").alias("reason"),
+                                F.to_json(F.struct(*STATION_COLUMNS)).alias("body")),
+                     quarantine_path, skip_stored=True)
+    return appended.select(*STATION_COLUMNS)
 
 
 def load_stations_from_dump(spark: SparkSession, root: str) -> DataFrame:
