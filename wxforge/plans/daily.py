@@ -281,3 +281,48 @@ COMPACT_DAILY_DUPLICATES_SQL = r"""
 SELECT id, wdate, area_name, max_temp, min_temp, weather, wind, update_time FROM weather
 QUALIFY row_number() OVER (PARTITION BY area_name, wdate ORDER BY id) = 1
 """
+
+_CITY_LINKS = r"""
+  SELECT DISTINCT regexp_replace(a[2], '^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g')
+           AS area_name,
+         CASE WHEN len(string_split(a[1], '/')) >= 2
+              THEN string_split(a[1], '/')[len(string_split(a[1], '/')) - 1] END AS slug,
+         rid
+  FROM (
+    SELECT rid, unnest(regexp_extract_all(li, '(?s)<a\b[^>]*?\bhref="([^"]*)"[^>]*>(.*?)</a>',
+                                          ['href', 'text'])) AS s
+    FROM (
+      SELECT rid, unnest(regexp_extract_all(t, '(?s)<li\b[^>]*>(.*?)</li>', 1)) AS li
+      FROM (
+        SELECT row_number() OVER () AS rid,
+               regexp_extract(body, '(?s)<div\s+class="[^"]*\btablebox\b[^"]*"[^>]*>.*?<table\b[^>]*>(.*?)</table>',
+                              1) AS t
+        FROM (SELECT DISTINCT kind, key, month, status, fetched_at, body FROM responses
+              WHERE kind = 'city_index' AND status = 200 AND body IS NOT NULL)
+      )
+    )
+  ) x, LATERAL (SELECT [s.href, s.text] AS a)
+"""
+
+DECODE_CITY_INDEX_SQL = rf"""
+SELECT area_name, slug, CAST(count(DISTINCT rid) AS INTEGER) AS n_pages FROM ({_CITY_LINKS}) GROUP BY ALL
+"""
+
+_FETCH_PLAN = rf"""
+WITH listing AS (SELECT DISTINCT area_name, slug FROM ({_CITY_LINKS})),
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '{{first}}', DATE '{{last}}', INTERVAL 1 MONTH) t(m)),
+days AS (
+  SELECT l.area_name, l.slug, m.month,
+         CAST(unnest(generate_series(m.month, last_day(m.month), INTERVAL 1 DAY)) AS DATE) AS wdate
+  FROM listing l CROSS JOIN months m
+)
+SELECT area_name, slug, month, slug || '/' || strftime(month, '%Y%m') || '.html' AS url,
+       CAST(count(*) AS INTEGER) AS n_missing, list_sort(list(wdate)) AS missing_dates
+FROM days d
+WHERE wdate <= DATE '2024-06-15'
+  AND NOT EXISTS (SELECT 1 FROM weather w WHERE w.area_name = d.area_name AND w.wdate = d.wdate)
+GROUP BY area_name, slug, month
+"""
+
+PLAN_DAILY_FETCH_SQL = _FETCH_PLAN.replace("{first}", "2024-05-01").replace("{last}", "2024-08-01")
+FULL_DAILY_BACKFILL_PLAN_SQL = _FETCH_PLAN.replace("{first}", "2011-01-01").replace("{last}", "2024-07-01")

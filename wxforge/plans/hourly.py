@@ -512,3 +512,82 @@ SELECT c.location_name_zh AS area, CAST(NULL AS VARCHAR) AS code,
        '1' AS source
 FROM ok JOIN city_list c ON c.location_id = ok.key
 """
+
+DECODE_HISTORY_OBSERVATIONS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT kind, key, month, status, fetched_at, body FROM responses
+  WHERE kind = 'history' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body, '$.observations') = 'ARRAY'
+), o AS (
+  SELECT key, unnest(CAST(json_extract(body, '$.observations') AS JSON[])) AS ob FROM r
+)
+SELECT key AS area, CAST(NULL AS VARCHAR) AS code,
+       timezone('Asia/Shanghai', to_timestamp(CAST(json_extract(ob, '$.valid_time_gmt') AS BIGINT))) AS obs_time,
+       CAST(round_even((CAST(json_extract(ob, '$.temp') AS DOUBLE) - 32) / CAST(1.8 AS DOUBLE), 0) AS INTEGER)
+         AS temperature,
+       CAST(round_even((CAST(json_extract(ob, '$.feels_like') AS DOUBLE) - 32) / CAST(1.8 AS DOUBLE), 0) AS INTEGER)
+         AS feels_like,
+       CAST(round_even((CAST(json_extract(ob, '$.dewPt') AS DOUBLE) - 32) / CAST(1.8 AS DOUBLE), 0) AS INTEGER)
+         AS dewpoint,
+       CAST(json_extract(ob, '$.rh') AS INTEGER) AS humidity,
+       json_extract_string(ob, '$.wdir_cardinal') AS wind,
+       CAST(json_extract(ob, '$.wdir') AS INTEGER) AS wind_dir,
+       CAST(round_even(CAST(json_extract(ob, '$.wspd') AS DOUBLE) * CAST(1.609344 AS DOUBLE), 0) AS INTEGER)
+         AS wind_speed,
+       CAST(json_extract(ob, '$.pressure') AS DOUBLE) AS pressure,
+       coalesce(CAST(json_extract(ob, '$.precip_total') AS DOUBLE), 0.0) AS precip,
+       json_extract_string(ob, '$.wx_phrase') AS weather,
+       '0' AS source
+FROM o
+"""
+
+UNION_HOURLY_FEEDS_SQL = (
+    "SELECT * FROM (" + DECODE_HISTORY_OBSERVATIONS_SQL + ") UNION ALL SELECT * FROM ("
+    + DECODE_REALTIME_OBSERVATIONS_SQL + ")"
+)
+
+_LANDED_HISTORY = r"""
+  SELECT * FROM responses
+  WHERE kind = 'history' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body, '$.observations') = 'ARRAY'
+"""
+
+HISTORY_AREAS_NOT_LOADED_SQL = rf"""
+SELECT key AS area, CAST(count(DISTINCT month) AS INTEGER) AS n_months
+FROM ({_LANDED_HISTORY}) l
+WHERE key NOT IN (SELECT area FROM weather_hour WHERE area IS NOT NULL)
+GROUP BY key
+"""
+
+PENDING_HISTORY_MONTHS_SQL = rf"""
+WITH cities AS (SELECT DISTINCT key AS area FROM responses WHERE kind = 'history'),
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2012-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) t(m))
+SELECT c.area, m.month FROM cities c CROSS JOIN months m
+WHERE m.month < DATE '2024-06-15'
+  AND NOT EXISTS (SELECT 1 FROM ({_LANDED_HISTORY}) l WHERE l.key = c.area AND l.month = m.month)
+"""
+
+LAND_HISTORY_RESPONSES_SQL = rf"""
+SELECT key, month, fetched_at, body FROM ({_LANDED_HISTORY}) l
+QUALIFY row_number() OVER (PARTITION BY key, month ORDER BY fetched_at, body) = 1
+"""
+
+REALTIME_POLL_LAG_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT kind, key, month, status, fetched_at, body FROM responses
+  WHERE kind = 'realtime' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+), ok AS (
+  SELECT key, fetched_at, TRY_CAST(left(json_extract_string(body, '$.now.obsTime'), 16) AS TIMESTAMP) AS obs_time
+  FROM r
+  WHERE json_type(body, '$.code') = 'VARCHAR' AND json_extract_string(body, '$.code') = '200'
+    AND json_type(body, '$.now') = 'OBJECT'
+), rows AS (
+  SELECT c.location_name_zh AS area, obs_time,
+         CAST(floor((epoch(timezone('Asia/Shanghai', fetched_at)) - epoch(obs_time)) / 60) AS BIGINT) AS lag
+  FROM ok JOIN city_list c ON c.location_id = ok.key
+)
+SELECT area, CAST(date_trunc('month', obs_time) AS DATE) AS month, count(*) AS n_polls,
+       count(DISTINCT obs_time) AS n_observations, count(*) FILTER (WHERE lag > 60) AS n_late,
+       max(lag) AS max_lag_minutes
+FROM rows GROUP BY ALL
+"""
