@@ -135,3 +135,89 @@ SELECT t.name AS province, json_extract_string(c, '$.code') AS code, json_extrac
 FROM area_tree t, unnest(CAST(json_extract(t.children, '$[*]') AS JSON[])) u(c)
 WHERE t.children IS NOT NULL
 """
+
+# Every node of the area tree with its path (root rank by code, then child positions) and
+# post-order position: ordering paths with a trailing maximum puts children before parents.
+_TREE_NODES = r"""
+tree(path, code, name, level, pcode, children) AS (
+  SELECT [CAST(row_number() OVER (ORDER BY code, name) AS INTEGER)], code, name, level, coalesce(pcode, ''),
+         CAST(children AS JSON)
+  FROM area_tree
+  UNION ALL
+  SELECT list_append(path, CAST(i AS INTEGER)), json_extract_string(c, '$.code'), json_extract_string(c, '$.name'),
+         CAST(json_extract(c, '$.level') AS INTEGER), coalesce(json_extract_string(c, '$.pcode'), ''),
+         json_extract(c, '$.children')
+  FROM (SELECT path, unnest(CAST(json_extract(children, '$[*]') AS JSON[])) AS c,
+               generate_subscripts(CAST(json_extract(children, '$[*]') AS JSON[]), 1) - 1 AS i
+        FROM tree WHERE children IS NOT NULL AND json_type(children) = 'ARRAY')
+),
+nodes AS (
+  SELECT path, code, name, level, pcode, children,
+         CAST(row_number() OVER (ORDER BY list_append(path, 2147483647)) AS BIGINT) AS ord
+  FROM tree
+)"""
+
+LOAD_AREA_TABLE_SQL = f"WITH RECURSIVE {_TREE_NODES} SELECT code, name, level, pcode, ord FROM nodes"
+
+AREAS_AT_LEVEL_SQL = f"WITH RECURSIVE {_TREE_NODES} SELECT code, name, pcode FROM nodes WHERE level = 2"
+
+AREA_SUBTREE_SIZES_SQL = f"""
+WITH RECURSIVE {_TREE_NODES},
+anc AS (SELECT list_slice(path, 1, k) AS p FROM (SELECT path, unnest(range(1, len(path))) AS k FROM nodes))
+SELECT n.code, n.name,
+       CAST(CASE WHEN json_type(n.children) = 'ARRAY' THEN json_array_length(n.children) ELSE 0 END AS INTEGER)
+         AS n_children,
+       CAST(coalesce(d.cnt, 0) AS INTEGER) AS n_descendants, CAST(len(n.path) AS INTEGER) AS depth
+FROM nodes n LEFT JOIN (SELECT p, count(*) AS cnt FROM anc GROUP BY p) d ON d.p = n.path
+"""
+
+AREA_ANCESTORS_SQL = f"""
+WITH RECURSIVE {_TREE_NODES},
+nd AS (SELECT DISTINCT code, pcode FROM nodes),
+edges AS (SELECT DISTINCT code, pcode AS parent FROM nd WHERE pcode <> '' AND pcode IN (SELECT code FROM nd)),
+anc(code, ancestor_code, distance) AS (
+  SELECT code, parent, 1 FROM edges
+  UNION
+  SELECT a.code, e.parent, a.distance + 1 FROM anc a JOIN edges e ON e.code = a.ancestor_code WHERE a.distance < 64
+)
+SELECT code, ancestor_code, CAST(min(distance) AS INTEGER) AS distance FROM anc GROUP BY code, ancestor_code
+"""
+
+_DAILY_MATCHES = f"""
+WITH RECURSIVE {_TREE_NODES},
+names AS (SELECT DISTINCT area_name FROM weather WHERE area_name <> ''),
+m AS (SELECT n.area_name, t.code, t.name, t.level, t.ord FROM names n JOIN nodes t ON contains(t.name, n.area_name))
+"""
+
+MAP_AREA_CODES_SQL = _DAILY_MATCHES + """
+SELECT area_name, code, name, level, ord FROM m
+QUALIFY row_number() OVER (PARTITION BY area_name ORDER BY ord) = 1
+"""
+
+AREA_MATCH_CONFLICTS_SQL = _DAILY_MATCHES + """
+SELECT area_name, first(code ORDER BY ord) OVER (PARTITION BY area_name) AS winner_code, code AS other_code,
+       name AS other_name, ord AS other_ord
+FROM m QUALIFY ord > min(ord) OVER (PARTITION BY area_name)
+"""
+
+DAILY_AREA_ALIASES_SQL = _DAILY_MATCHES + """,
+best AS (SELECT area_name, code FROM m QUALIFY row_number() OVER (PARTITION BY area_name ORDER BY ord) = 1)
+SELECT b.code, list_sort(list(DISTINCT b.area_name)) AS names,
+       (SELECT count(*) FROM weather w WHERE list_contains(list(DISTINCT b.area_name), w.area_name)) AS n_rows
+FROM best b GROUP BY b.code HAVING count(DISTINCT b.area_name) >= 2
+"""
+
+MATCH_HOURLY_AREAS_SQL = f"""
+WITH RECURSIVE {_TREE_NODES},
+names AS (
+  SELECT DISTINCT area AS name FROM weather_hour WHERE area <> ''
+  UNION SELECT DISTINCT key FROM responses WHERE kind = 'history' AND key <> ''
+),
+cand AS (SELECT code, name FROM nodes WHERE level = 2 AND name <> ''),
+m AS (SELECT n.name, c.code FROM names n JOIN cand c ON contains(c.name, n.name) OR contains(n.name, c.name))
+SELECT n.name AS area,
+       CASE count(DISTINCT m.code) WHEN 1 THEN 'unique' WHEN 0 THEN 'unmatched' ELSE 'ambiguous' END AS status,
+       CAST(count(DISTINCT m.code) AS INTEGER) AS n_matches,
+       CASE WHEN count(DISTINCT m.code) = 1 THEN min(m.code) END AS code
+FROM names n LEFT JOIN m ON m.name = n.name GROUP BY n.name
+"""
