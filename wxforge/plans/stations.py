@@ -233,3 +233,118 @@ SELECT id,
        || CASE WHEN coalesce(remark, '') <> '' THEN '(' || remark || ')' ELSE '' END AS label
 FROM station
 """
+
+# Per places key, the latest-fetched answer with status 200 and a pois key, with each candidate and its rank.
+_ANSWERS = r"""
+answers AS (
+  SELECT key, body FROM responses
+  WHERE kind = 'places' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'pois')
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, sha256(body)) = 1
+),
+cands AS (
+  SELECT key, unnest(CAST(json_extract(body, '$.pois') AS JSON[])) AS p,
+         generate_subscripts(CAST(json_extract(body, '$.pois') AS JSON[]), 1) - 1 AS pos
+  FROM answers WHERE json_type(body, '$.pois') = 'ARRAY'
+)"""
+
+
+def _picked(rule: str) -> str:
+    return f"""
+picked AS (
+  SELECT key, pos, p FROM cands WHERE {rule}
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY pos) = 1
+)"""
+
+
+_PREFIX = "json_extract_string(p, '$.typecode') LIKE '1502%'"
+_EXACT = "json_extract_string(p, '$.typecode') = '150200'"
+
+
+def _text(field: str) -> str:
+    return (f"CASE WHEN json_type(p, '$.{field}') = 'VARCHAR' THEN json_extract_string(p, '$.{field}') "
+            f"ELSE '' END")
+
+
+_ROW = rf"""
+  replace(json_extract_string(p, '$.name'),
+          coalesce(regexp_extract(json_extract_string(p, '$.name'), '\((.+?)\)', 0), ''), '') AS station_name,
+  {_text('pname')} AS pname, {_text('cityname')} AS city_name, {_text('adname')} AS adname,
+  {_text('address')} AS address, {_text('adcode')} || '000000' AS adcode,
+  TRY_CAST(split_part(json_extract_string(p, '$.location'), ',', 1) AS DECIMAL(9, 6)) AS longitude,
+  TRY_CAST(split_part(json_extract_string(p, '$.location'), ',', 2) AS DECIMAL(9, 6)) AS latitude,
+  coalesce(regexp_extract(json_extract_string(p, '$.name'), '\((.+?)\)', 1), '') AS remark"""
+
+# Outcome per places key under prefix matching.
+_OUTCOMES = """
+outcomes AS (
+  SELECT k.key,
+         CASE WHEN a.key IS NULL THEN 'failed'
+              WHEN coalesce(json_array_length(json_extract(a.body, '$.pois')), 0) = 0 THEN 'no_result'
+              WHEN pk.key IS NULL THEN 'not_a_station' ELSE 'picked' END AS outcome,
+         CAST(pk.pos AS INTEGER) AS position, json_extract_string(pk.p, '$.name') AS name,
+         json_extract_string(pk.p, '$.typecode') AS typecode
+  FROM (SELECT DISTINCT key FROM responses WHERE kind = 'places') k
+  LEFT JOIN answers a ON a.key = k.key LEFT JOIN picked pk ON pk.key = k.key
+)"""
+
+PICK_STATION_CANDIDATES_SQL = f"""
+WITH {_ANSWERS}, {_picked(_PREFIX).strip()}, {_OUTCOMES.strip()}
+SELECT key, outcome, position, name, typecode FROM outcomes
+"""
+
+_PENDING = f"""
+seeds AS (
+  SELECT station_name, line_no, city_name, station_name || '站' AS query_name FROM ({_STRIPPED_SEEDS})
+  WHERE station_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY station_name ORDER BY line_no) = 1
+),
+pending AS (
+  SELECT * FROM seeds
+  WHERE query_name NOT IN (SELECT station_name FROM station WHERE station_name IS NOT NULL)
+    AND query_name NOT IN (SELECT station_name FROM rejected_stations WHERE station_name IS NOT NULL)
+)"""
+
+LOAD_STATIONS_INCREMENTAL_SQL = f"""
+WITH {_ANSWERS}, {_picked(_PREFIX).strip()}, {_PENDING.strip()},
+rows AS (SELECT s.line_no, {_ROW} FROM pending s JOIN picked pk ON pk.key = s.query_name)
+SELECT station_name, pname, city_name, adname, address, adcode, longitude, latitude, remark FROM rows
+WHERE station_name NOT IN (SELECT station_name FROM station WHERE station_name IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY station_name ORDER BY line_no) = 1
+"""
+
+LOAD_STATIONS_FROM_DUMP_SQL = f"""
+WITH {_ANSWERS}, {_picked(_EXACT).strip()},
+rows AS (SELECT key, {_ROW} FROM picked)
+SELECT station_name, pname, city_name, adname, address, adcode, longitude, latitude, remark FROM rows
+QUALIFY row_number() OVER (PARTITION BY station_name ORDER BY key) = 1
+"""
+
+MERGE_REJECTED_NAMES_SQL = f"""
+WITH {_ANSWERS}, {_picked(_PREFIX).strip()}, {_PENDING.strip()}
+SELECT station_name FROM rejected_stations
+UNION
+SELECT s.query_name FROM pending s JOIN answers a ON a.key = s.query_name
+WHERE NOT EXISTS (SELECT 1 FROM picked pk WHERE pk.key = s.query_name)
+"""
+
+STATION_RESOLUTION_STATUS_SQL = f"""
+WITH {_ANSWERS}, {_picked(_PREFIX).strip()}, {_PENDING.strip()}, {_OUTCOMES.strip()}
+SELECT s.station_name, s.query_name,
+       CASE WHEN s.query_name IN (SELECT station_name FROM station WHERE station_name IS NOT NULL) THEN 'stored'
+            WHEN s.query_name IN (SELECT station_name FROM rejected_stations WHERE station_name IS NOT NULL)
+              THEN 'rejected'
+            ELSE coalesce(o.outcome, 'not_fetched') END AS status
+FROM seeds s LEFT JOIN outcomes o ON o.key = s.query_name
+"""
+
+NEW_STATION_COLLISIONS_SQL = f"""
+WITH {_ANSWERS}, {_picked(_PREFIX).strip()}, {_PENDING.strip()},
+rows AS (SELECT s.query_name, s.line_no, {_ROW} FROM pending s JOIN picked pk ON pk.key = s.query_name)
+SELECT query_name, line_no, station_name,
+       CASE WHEN station_name IN (SELECT station_name FROM station WHERE station_name IS NOT NULL) THEN 'stored'
+            ELSE 'duplicate' END AS reason
+FROM rows r
+WHERE station_name IN (SELECT station_name FROM station WHERE station_name IS NOT NULL)
+   OR EXISTS (SELECT 1 FROM rows o WHERE o.station_name = r.station_name AND o.line_no < r.line_no)
+"""
