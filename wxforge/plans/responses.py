@@ -35,3 +35,63 @@ def response_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+_WS = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
+
+# Each distinct response row with the first failure reason that applies (null when it passes).
+_CLASSIFIED = rf"""
+distinct_rows AS (
+  SELECT kind, key, month, status, fetched_at, body, count(*) AS copies
+  FROM responses GROUP BY kind, key, month, status, fetched_at, body
+),
+shaped AS (
+  SELECT *,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) END AS jtype,
+         regexp_extract(body, '(?s)<div\s+class="[^"]*\bmain_left\b[^"]*"[^>]*>.*?<div\s+class="[^"]*\btian_three\b[^"]*"[^>]*>\s*(<ul\b[^>]*>.*?</ul>)', 1) AS daily_list,
+         regexp_extract(body, '(?s)<div\s+class="[^"]*\btablebox\b[^"]*"[^>]*>.*?(<table\b[^>]*>.*?</table>)', 1) AS index_table,
+         regexp_extract(body, 'class="station-id">\((.+?)\)', 1) AS station_id
+  FROM distinct_rows
+),
+dated AS (
+  SELECT *,
+         list_bool_or(list_transform(
+           regexp_extract_all(coalesce(daily_list, ''), '(?s)<li\b[^>]*>(.*?)</li>', 1),
+           lambda li: TRY_CAST(split_part(regexp_replace(
+                   regexp_extract_all(li, '(?s)<div\b[^>]*>(.*?)</div>', 1)[1], '^{_WS}+|{_WS}+$', '', 'g'),
+                   ' ', 1) AS DATE) IS NULL)) AS bad_date
+  FROM shaped
+),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN status <> 200 THEN 'status'
+      WHEN kind IN ('history', 'realtime', 'places') AND coalesce(jtype, '') <> 'OBJECT' THEN 'not_json'
+      WHEN kind = 'realtime' AND NOT coalesce(jtype = 'OBJECT' AND json_type(body, '$.code') = 'VARCHAR'
+                                              AND json_extract_string(body, '$.code') = '200', FALSE) THEN 'code'
+      WHEN kind = 'places' AND NOT coalesce(jtype = 'OBJECT' AND list_contains(json_keys(body), 'pois'), FALSE)
+        THEN 'no_pois'
+      WHEN kind = 'history' AND coalesce(CASE WHEN jtype = 'OBJECT' THEN json_type(body, '$.observations') END,
+                                         'NULL') <> 'ARRAY' THEN 'no_observations'
+      WHEN kind = 'daily_page' AND coalesce(daily_list, '') = '' THEN 'no_container'
+      WHEN kind = 'city_index' AND coalesce(index_table, '') = '' THEN 'no_container'
+      WHEN kind = 'daily_page' AND coalesce(bad_date, FALSE) THEN 'bad_date'
+      WHEN kind = 'location_page' AND coalesce(station_id, '') = '' THEN 'no_station_id'
+    END AS reason
+  FROM dated
+)"""
+
+QUARANTINE_FAILED_RESPONSES_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT kind, key, month, status, fetched_at, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+RESPONSE_FETCH_STATS_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT kind, month, CAST(sum(copies) AS BIGINT) AS n_rows, CAST(sum(copies) - count(*) AS BIGINT) AS n_repeats,
+       count(DISTINCT key) AS n_keys, count(*) FILTER (WHERE reason IS NOT NULL) AS n_failed,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM classified GROUP BY kind, month
+"""
