@@ -157,6 +157,8 @@ nodes AS (
   FROM tree
 )"""
 
+TREE_NODES_CTE = _TREE_NODES
+
 LOAD_AREA_TABLE_SQL = f"WITH RECURSIVE {_TREE_NODES} SELECT code, name, level, pcode, ord FROM nodes"
 
 AREAS_AT_LEVEL_SQL = f"WITH RECURSIVE {_TREE_NODES} SELECT code, name, pcode FROM nodes WHERE level = 2"

@@ -11,6 +11,7 @@ from wxforge import schemas
 from wxforge.functions import archive_file_name, compact_date, epoch_to_local, instant_to_local
 from wxforge.operators import areas as area_ops, calendar, hourly, pages, responses as resp
 from wxforge.operators.conform import conform, split_violations
+from wxforge.plans import areas as area_sql
 from wxforge.plans.areas import build_slug_map, hourly_names, level2_nodes
 from wxforge.plans.common import AS_OF, TZ, as_date
 from wxforge.session import ensure_checkpoint_dir
@@ -591,3 +592,104 @@ SELECT area, CAST(date_trunc('month', obs_time) AS DATE) AS month, count(*) AS n
        max(lag) AS max_lag_minutes
 FROM rows GROUP BY ALL
 """
+
+COMPACT_HOURLY_DUPLICATES_SQL = r"""
+SELECT id, area, code, obs_time, temperature, feels_like, dewpoint, humidity, wind, wind_dir, wind_speed,
+       pressure, precip, weather, source, create_time
+FROM weather_hour QUALIFY row_number() OVER (PARTITION BY area, obs_time ORDER BY create_time, id) = 1
+"""
+
+LOAD_REALTIME_BATCH_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT kind, key, month, status, fetched_at, body FROM responses
+  WHERE kind = 'realtime' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+), ok AS (
+  SELECT key, fetched_at, sha256(body) AS digest, body FROM r
+  WHERE json_type(body, '$.code') = 'VARCHAR' AND json_extract_string(body, '$.code') = '200'
+    AND json_type(body, '$.now') = 'OBJECT'
+), decoded AS (
+  SELECT c.location_name_zh AS area, CAST(NULL AS VARCHAR) AS code,
+         TRY_CAST(left(json_extract_string(body, '$.now.obsTime'), 16) AS TIMESTAMP) AS obs_time,
+         TRY_CAST(json_extract_string(body, '$.now.temp') AS INTEGER) AS temperature,
+         TRY_CAST(json_extract_string(body, '$.now.feelsLike') AS INTEGER) AS feels_like,
+         TRY_CAST(json_extract_string(body, '$.now.dew') AS INTEGER) AS dewpoint,
+         TRY_CAST(json_extract_string(body, '$.now.humidity') AS INTEGER) AS humidity,
+         json_extract_string(body, '$.now.windDir') AS wind,
+         TRY_CAST(json_extract_string(body, '$.now.wind360') AS INTEGER) AS wind_dir,
+         TRY_CAST(json_extract_string(body, '$.now.windSpeed') AS INTEGER) AS wind_speed,
+         CAST(NULL AS DOUBLE) AS pressure,
+         TRY_CAST(json_extract_string(body, '$.now.precip') AS DOUBLE) AS precip,
+         json_extract_string(body, '$.now.text') AS weather, '1' AS source, fetched_at, digest
+  FROM ok JOIN city_list c ON c.location_id = ok.key
+)
+SELECT area, code, obs_time, temperature, feels_like, dewpoint, humidity, wind, wind_dir, wind_speed, pressure,
+       precip, weather, source
+FROM decoded d
+WHERE area IN (SELECT location_name_zh FROM city_list)
+  AND NOT EXISTS (SELECT 1 FROM weather_hour w WHERE w.area = d.area AND w.obs_time = d.obs_time)
+QUALIFY row_number() OVER (PARTITION BY area, obs_time ORDER BY fetched_at, digest) = 1
+"""
+
+LOAD_HISTORY_ARCHIVE_SQL = (
+    "WITH RECURSIVE " + area_sql.TREE_NODES_CTE + r""",
+names AS (SELECT DISTINCT key AS name FROM responses WHERE kind = 'history' AND status = 200 AND key <> ''),
+cand AS (SELECT code, name FROM nodes WHERE level = 2 AND name <> ''),
+matched AS (
+  SELECT n.name, min(c.code) AS code FROM names n
+  JOIN cand c ON contains(c.name, n.name) OR contains(n.name, c.name)
+  GROUP BY n.name HAVING count(DISTINCT c.code) = 1
+),
+r AS (
+  SELECT DISTINCT kind, key, month, status, fetched_at, body FROM responses
+  WHERE kind = 'history' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body, '$.observations') = 'ARRAY'
+),
+o AS (
+  SELECT key, fetched_at, sha256(body) AS digest,
+         unnest(CAST(json_extract(body, '$.observations') AS JSON[])) AS ob,
+         generate_subscripts(CAST(json_extract(body, '$.observations') AS JSON[]), 1) AS pos
+  FROM r
+),
+decoded AS (
+  SELECT key AS area, m.code,
+         timezone('Asia/Shanghai', to_timestamp(CAST(json_extract(ob, '$.valid_time_gmt') AS BIGINT))) AS obs_time,
+         CAST(round_even((CAST(json_extract(ob, '$.temp') AS DOUBLE) - 32) / CAST(1.8 AS DOUBLE), 0) AS INTEGER)
+           AS temperature,
+         CAST(round_even((CAST(json_extract(ob, '$.feels_like') AS DOUBLE) - 32) / CAST(1.8 AS DOUBLE), 0)
+           AS INTEGER) AS feels_like,
+         CAST(round_even((CAST(json_extract(ob, '$.dewPt') AS DOUBLE) - 32) / CAST(1.8 AS DOUBLE), 0) AS INTEGER)
+           AS dewpoint,
+         CAST(json_extract(ob, '$.rh') AS INTEGER) AS humidity,
+         json_extract_string(ob, '$.wdir_cardinal') AS wind,
+         CAST(json_extract(ob, '$.wdir') AS INTEGER) AS wind_dir,
+         CAST(round_even(CAST(json_extract(ob, '$.wspd') AS DOUBLE) * CAST(1.609344 AS DOUBLE), 0) AS INTEGER)
+           AS wind_speed,
+         CAST(json_extract(ob, '$.pressure') AS DOUBLE) AS pressure,
+         coalesce(CAST(json_extract(ob, '$.precip_total') AS DOUBLE), 0.0) AS precip,
+         json_extract_string(ob, '$.wx_phrase') AS weather, '0' AS source, fetched_at, digest, pos
+  FROM o JOIN matched m ON m.name = o.key
+)
+SELECT area, code, obs_time, temperature, feels_like, dewpoint, humidity, wind, wind_dir, wind_speed, pressure,
+       precip, weather, source
+FROM decoded d
+WHERE NOT EXISTS (SELECT 1 FROM weather_hour w WHERE w.area = d.area AND w.obs_time = d.obs_time)
+QUALIFY row_number() OVER (PARTITION BY area, obs_time ORDER BY fetched_at DESC, pos, digest DESC) = 1
+""")
+
+FILL_HOURLY_CODES_SQL = (
+    "WITH RECURSIVE " + area_sql.TREE_NODES_CTE + r""",
+names AS (
+  SELECT DISTINCT area AS name FROM weather_hour WHERE area <> ''
+  UNION SELECT DISTINCT key FROM responses WHERE kind = 'history' AND key <> ''
+),
+cand AS (SELECT code, name FROM nodes WHERE level = 2 AND name <> ''),
+matched AS (
+  SELECT n.name, min(c.code) AS code FROM names n
+  JOIN cand c ON contains(c.name, n.name) OR contains(n.name, c.name)
+  GROUP BY n.name HAVING count(DISTINCT c.code) = 1
+)
+SELECT w.id, w.area,
+       CASE WHEN (w.code IS NULL OR w.code = '') AND m.code IS NOT NULL THEN m.code ELSE w.code END AS code,
+       w.obs_time, w.source
+FROM weather_hour w LEFT JOIN matched m ON m.name = w.area
+""")
