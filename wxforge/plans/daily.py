@@ -326,3 +326,119 @@ GROUP BY area_name, slug, month
 
 PLAN_DAILY_FETCH_SQL = _FETCH_PLAN.replace("{first}", "2024-05-01").replace("{last}", "2024-08-01")
 FULL_DAILY_BACKFILL_PLAN_SQL = _FETCH_PLAN.replace("{first}", "2011-01-01").replace("{last}", "2024-07-01")
+
+_STRIP = r"regexp_replace({x}, '^[\t\n\x{{0b}}\f\r\x{{85}}\p{{Z}}]+|[\t\n\x{{0b}}\f\r\x{{85}}\p{{Z}}]+$', '', 'g')"
+
+
+def _temp(cell: str) -> str:
+    s = _STRIP.format(x=cell)
+    body = f"left({s}, greatest(length({s}) - 1, 0))"
+    return f"CASE WHEN {body} SIMILAR TO '[+-]?[0-9]+' THEN CAST({body} AS INTEGER) END"
+
+
+_DATE_TOKEN = "split_part(" + _STRIP.format(x="c[1]") + ", ' ', 1)"
+
+# Items of every passing daily page (distinct landings), decoded cell by cell.
+_DAILY_ITEMS = rf"""
+pages AS (
+  SELECT DISTINCT kind, key, month, status, fetched_at, body FROM responses WHERE kind = 'daily_page'
+),
+listed AS (
+  SELECT key, month, fetched_at, sha256(body) AS digest,
+         regexp_extract(body, '(?s)<div\s+class="[^"]*\bmain_left\b[^"]*"[^>]*>.*?<div\s+class="[^"]*\btian_three\b[^"]*"[^>]*>\s*(<ul\b[^>]*>.*?</ul>)', 1) AS lst
+  FROM pages WHERE status = 200 AND body IS NOT NULL
+),
+items AS (
+  SELECT key, month, fetched_at, digest,
+         unnest(regexp_extract_all(lst, '(?s)<li\b[^>]*>(.*?)</li>', 1)) AS li,
+         generate_subscripts(regexp_extract_all(lst, '(?s)<li\b[^>]*>(.*?)</li>', 1), 1) - 1 AS pos
+  FROM listed WHERE lst <> ''
+),
+cells AS (SELECT *, regexp_extract_all(li, '(?s)<div\b[^>]*>(.*?)</div>', 1) AS c FROM items),
+decoded_all AS (
+  SELECT key AS area_name, month, fetched_at, digest, CAST(pos AS INTEGER) AS position,
+         CASE WHEN {_DATE_TOKEN} SIMILAR TO '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}'
+              THEN TRY_CAST({_DATE_TOKEN} AS DATE) END AS wdate,
+         {_temp("c[2]")} AS max_temp, {_temp("c[3]")} AS min_temp,
+         {_STRIP.format(x="c[4]")} AS weather, {_STRIP.format(x="c[5]")} AS wind
+  FROM cells
+),
+decoded AS (
+  SELECT * FROM decoded_all d
+  WHERE NOT EXISTS (SELECT 1 FROM decoded_all b WHERE b.area_name = d.area_name AND b.month = d.month
+                    AND b.fetched_at = d.fetched_at AND b.digest = d.digest AND b.wdate IS NULL)
+)"""
+
+DECODE_DAILY_PAGES_SQL = f"""
+WITH {_DAILY_ITEMS.strip()}
+SELECT area_name, month, fetched_at, position, wdate, max_temp, min_temp, weather, wind FROM decoded
+"""
+
+_LOAD_ROWS = """
+load_rows AS (
+  SELECT area_name, wdate, max_temp, min_temp, weather, wind FROM decoded d
+  WHERE wdate <= DATE '2024-06-15'
+    AND NOT EXISTS (SELECT 1 FROM weather w WHERE w.area_name = d.area_name AND w.wdate = d.wdate)
+  QUALIFY row_number() OVER (PARTITION BY area_name, wdate ORDER BY fetched_at, position, month, digest) = 1
+)"""
+
+LOAD_DAILY_PAGES_SQL = f"""
+WITH {_DAILY_ITEMS.strip()}, {_LOAD_ROWS.strip()}
+SELECT * FROM load_rows
+"""
+
+DAILY_LOAD_REPORT_SQL = f"""
+WITH {_DAILY_ITEMS.strip()}, {_LOAD_ROWS.strip()},
+area_months AS (SELECT DISTINCT key AS area_name, month FROM pages),
+failed AS (
+  SELECT p.key AS area_name, p.month, count(*) AS n FROM pages p
+  WHERE p.status <> 200 OR p.body IS NULL
+     OR NOT EXISTS (SELECT 1 FROM listed l WHERE l.key = p.key AND l.month = p.month
+                    AND l.fetched_at = p.fetched_at AND l.digest = sha256(p.body) AND l.lst <> '')
+     OR EXISTS (SELECT 1 FROM decoded_all b WHERE b.area_name = p.key AND b.month = p.month
+                AND b.fetched_at = p.fetched_at AND b.digest = sha256(p.body) AND b.wdate IS NULL)
+  GROUP BY ALL
+),
+wanted AS (
+  SELECT am.area_name, am.month, CAST(d AS DATE) AS wdate
+  FROM area_months am, LATERAL (SELECT unnest(generate_series(am.month, last_day(am.month), INTERVAL 1 DAY)) AS d)
+  WHERE CAST(d AS DATE) <= DATE '2024-06-15'
+    AND NOT EXISTS (SELECT 1 FROM weather w WHERE w.area_name = am.area_name AND w.wdate = CAST(d AS DATE))
+)
+SELECT am.area_name, am.month,
+       CAST((SELECT count(*) FROM wanted x WHERE x.area_name = am.area_name AND x.month = am.month) AS INTEGER)
+         AS wanted,
+       CAST((SELECT count(*) FROM wanted x JOIN load_rows l ON l.area_name = x.area_name AND l.wdate = x.wdate
+             WHERE x.area_name = am.area_name AND x.month = am.month) AS INTEGER) AS inserted,
+       CAST((SELECT count(*) FROM wanted x WHERE x.area_name = am.area_name AND x.month = am.month
+             AND NOT EXISTS (SELECT 1 FROM load_rows l WHERE l.area_name = x.area_name AND l.wdate = x.wdate))
+            AS INTEGER) AS still_missing,
+       CAST(coalesce(f.n, 0) AS INTEGER) AS failed_pages
+FROM area_months am LEFT JOIN failed f ON f.area_name = am.area_name AND f.month = am.month
+"""
+
+DAILY_PAGE_CHANGES_SQL = f"""
+WITH {_DAILY_ITEMS.strip()},
+firsts AS (
+  SELECT * FROM decoded
+  QUALIFY row_number() OVER (PARTITION BY area_name, month, fetched_at, digest, wdate ORDER BY position) = 1
+),
+spans AS (
+  SELECT area_name, wdate, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+  FROM firsts GROUP BY ALL HAVING count(DISTINCT fetched_at) >= 2
+),
+a AS (SELECT * FROM firsts QUALIFY row_number() OVER (PARTITION BY area_name, wdate
+                                                        ORDER BY fetched_at, month, digest) = 1),
+b AS (SELECT * FROM firsts QUALIFY row_number() OVER (PARTITION BY area_name, wdate
+                                                        ORDER BY fetched_at DESC, month DESC, digest DESC) = 1),
+diff AS (
+  SELECT s.area_name, s.wdate, s.first_fetched, s.last_fetched,
+         list_filter([CASE WHEN a.max_temp IS DISTINCT FROM b.max_temp THEN 'max_temp' END,
+                      CASE WHEN a.min_temp IS DISTINCT FROM b.min_temp THEN 'min_temp' END,
+                      CASE WHEN a.weather IS DISTINCT FROM b.weather THEN 'weather' END,
+                      CASE WHEN a.wind IS DISTINCT FROM b.wind THEN 'wind' END], lambda x: x IS NOT NULL)
+           AS changed_fields
+  FROM spans s JOIN a USING (area_name, wdate) JOIN b USING (area_name, wdate)
+)
+SELECT * FROM diff WHERE len(changed_fields) > 0
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxforge import schemas
+from wxforge.plans import daily as daily_plans, hourly as hourly_plans, responses as response_plans
 from wxforge.plans.common import AS_OF
 from wxforge.session import new_scratch_dir
 from wxforge.sources.tables import Tables, table_path
@@ -64,3 +65,12 @@ def stream_failed_responses(spark: SparkSession, root: str) -> DataFrame:
     q.awaitTermination()
     return spark.read.schema(schemas.QUARANTINE).parquet(s["quarantine"]).select(
         "kind", "key", "month", "status", "fetched_at", "reason")
+
+
+# Reference SQL (DuckDB): once the whole table has been consumed, each stream has appended exactly
+# the rows its batch counterpart computes.
+STREAM_DAILY_PAGES_SQL = daily_plans.LOAD_DAILY_PAGES_SQL
+STREAM_HISTORY_ARCHIVE_SQL = (
+    "SELECT area, code, obs_time, source FROM (" + hourly_plans.LOAD_HISTORY_ARCHIVE_SQL + ")")
+STREAM_REALTIME_SQL = "SELECT area, obs_time, source, code FROM (" + hourly_plans.LOAD_REALTIME_BATCH_SQL + ")"
+STREAM_FAILED_RESPONSES_SQL = response_plans.QUARANTINE_FAILED_RESPONSES_SQL
