@@ -223,3 +223,28 @@ SELECT n.name AS area,
        CASE WHEN count(DISTINCT m.code) = 1 THEN min(m.code) END AS code
 FROM names n LEFT JOIN m ON m.name = n.name GROUP BY n.name
 """
+
+_ROMANIZED = r"""
+pref AS (
+  SELECT DISTINCT substring(json_extract_string(c, '$.name'), 1,
+                            greatest(length(json_extract_string(c, '$.name')) - 1, 0)) AS name
+  FROM area_tree t, unnest(CAST(json_extract(t.children, '$[*]') AS JSON[])) u(c)
+  WHERE t.children IS NOT NULL
+),
+r1 AS (SELECT char, min(reading) AS reading FROM readings WHERE rank = 1 GROUP BY char),
+chars AS (
+  SELECT name, unnest(string_split(name, '')) AS ch, generate_subscripts(string_split(name, ''), 1) AS i
+  FROM pref WHERE length(name) > 0
+),
+built AS (
+  SELECT c.name, string_agg(coalesce(r.reading, c.ch), '' ORDER BY c.i) AS slug
+  FROM chars c LEFT JOIN r1 r ON r.char = c.ch GROUP BY c.name
+),
+romanized AS (
+  SELECT p.name, coalesce(o.slug, b.slug, '') AS slug, o.slug IS NOT NULL AS overridden
+  FROM pref p LEFT JOIN built b ON b.name = p.name LEFT JOIN slug_overrides o ON o.name = p.name
+)"""
+
+ROMANIZE_AREA_NAMES_SQL = f"WITH {_ROMANIZED.strip()} SELECT name, slug, overridden FROM romanized"
+
+BUILD_SLUG_MAP_SQL = f"WITH {_ROMANIZED.strip()} SELECT name, slug FROM romanized"

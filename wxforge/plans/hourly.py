@@ -693,3 +693,70 @@ SELECT w.id, w.area,
        w.obs_time, w.source
 FROM weather_hour w LEFT JOIN matched m ON m.name = w.area
 """)
+
+_LOCATION_IDS = r"""
+locations AS (
+  SELECT key AS slug,
+         nullif(regexp_extract(body, 'class="station-id">\((.+?)\)', 1), '') || ':9:CN' AS location_id
+  FROM responses WHERE kind = 'location_page' AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, sha256(body)) = 1
+)"""
+
+DECODE_LOCATION_IDS_SQL = f"WITH {_LOCATION_IDS.strip()} SELECT slug, location_id FROM locations"
+
+PLAN_HISTORY_FETCH_SQL = (
+    "WITH " + area_sql._ROMANIZED.strip() + ", " + _LOCATION_IDS.strip() + rf""",
+landed AS (SELECT DISTINCT key, month FROM ({_LANDED_HISTORY})),
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2012-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) t(m))
+SELECT r.name AS area, r.slug, l.location_id, m.month, strftime(m.month, '%Y%m%d') AS start_date,
+       strftime(last_day(m.month), '%Y%m%d') AS end_date,
+       CAST(year(m.month) AS VARCHAR) || '-' || CAST(month(m.month) AS VARCHAR) || '.json' AS file_name
+FROM romanized r JOIN locations l ON l.slug = r.slug CROSS JOIN months m
+WHERE l.location_id IS NOT NULL AND m.month < DATE '2024-06-15'
+  AND NOT EXISTS (SELECT 1 FROM landed x WHERE x.key = r.name AND x.month = m.month)
+""")
+
+PARTIAL_HISTORY_MONTHS_SQL = rf"""
+WITH landed AS ({LAND_HISTORY_RESPONSES_SQL}),
+hours AS (
+  SELECT key, month,
+         date_trunc('hour', timezone('Asia/Shanghai',
+                    to_timestamp(CAST(json_extract(ob, '$.valid_time_gmt') AS BIGINT)))) AS h
+  FROM (SELECT key, month, unnest(CAST(json_extract(body, '$.observations') AS JSON[])) AS ob FROM landed)
+),
+counted AS (
+  SELECT l.key, l.month, CAST(json_array_length(json_extract(l.body, '$.observations')) AS INTEGER) AS n_obs,
+         CAST((SELECT count(DISTINCT h) FROM hours x WHERE x.key = l.key AND x.month = l.month
+               AND CAST(date_trunc('month', x.h) AS DATE) = l.month) AS INTEGER) AS n_hours,
+         CAST(day(last_day(l.month)) * 24 AS INTEGER) AS hours_in_month
+  FROM landed l
+)
+SELECT key, month, n_obs, n_hours, hours_in_month, n_hours / hours_in_month AS coverage FROM counted
+WHERE n_hours / hours_in_month < 0.9
+"""
+
+
+def _csv_text(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '[,\"\\r\\n]') THEN '\"' || replace({c}, '\"', '\"\"') || '\"' "
+            f"ELSE {c} END")
+
+
+def _export_fields(quote_all: bool) -> str:
+    parts = []
+    for name in HOURLY:
+        if name == "obs_time":
+            v = "strftime(obs_time, '%Y-%m-%d %H:%M:%S')"
+        elif name in hourly.TEXT_COLUMNS:
+            v = name
+        else:
+            v = f"CAST({name} AS VARCHAR)"
+        if quote_all and (name in hourly.TEXT_COLUMNS or name == "obs_time"):
+            v = "'\"' || replace(" + v + ", '\"', '\"\"') || '\"'"
+        elif name in hourly.TEXT_COLUMNS:
+            v = _csv_text(v)
+        parts.append(f"coalesce({v}, {repr(chr(34) * 2) if quote_all else repr('')})")
+    return " || ',' || ".join(parts)
+
+
+EXPORT_HOURLY_CSV_SQL = f"SELECT {_export_fields(False)} AS line FROM weather_hour"
+EXPORT_HOURLY_QUOTED_CSV_SQL = f"SELECT {_export_fields(True)} AS line FROM weather_hour"
