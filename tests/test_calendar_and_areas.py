@@ -110,3 +110,29 @@ def test_prefectures_short_names(spark):
     got = [tuple(r) for r in areas.list_prefectures(roots, ["甲省"]).orderBy("code").collect()]
     assert got == [("甲省", "11", "长沙市", "长沙"), ("甲省", "12", "湘西土家族苗族自治州", "湘西土家族苗族自治")]
     assert areas.list_prefectures(roots).where(F.col("province") == "乙省").count() == 1
+
+
+def test_context_readings_from_dictionary_words(spark):
+    readings = spark.createDataFrame([("宝", "nian", 1), ("岚", "kong", 1), ("岚", "bao", 2), ("河", "nang", 1)],
+                                     "char string, reading string, rank int")
+    words = spark.createDataFrame([("宝岚", "nianbao")], "name string, slug string")
+    n = names(spark, ["宝岚", "宝岚市", "岚河", "河岚"], "name")
+    got = {r["name"]: (r["slug"], r["n_context"], r["dictionary_word"])
+           for r in areas.romanize_in_context(n, readings, words).collect()}
+    assert got == {"宝岚": ("nianbao", 0, True), "宝岚市": ("nianbao市", 1, False),
+                   "岚河": ("kongnang", 0, False), "河岚": ("nangkong", 0, False)}
+
+
+def test_context_romanization_beats_default_readings_on_held_out_words(spark, data_dir):
+    import os
+    from wxforge.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    words = t.slug_overrides.withColumn("fold", F.abs(F.xxhash64("name")) % 2)
+    train, test = words.where("fold = 0").drop("fold"), words.where("fold = 1").drop("fold")
+    held, want = test.select("name"), test.withColumnRenamed("slug", "want")
+    with_context = areas.romanize_in_context(held, t.readings, train).join(want, "name") \
+        .where(F.col("slug") == F.col("want")).count()
+    none = spark.createDataFrame([], "name string, slug string")
+    plain = areas.romanize_names(held, t.readings, none).join(want, "name") \
+        .where(F.col("slug") == F.col("want")).count()
+    assert with_context > plain

@@ -210,3 +210,111 @@ def match_conflicts(names: DataFrame, flat: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rn") > 1).select(
         "name", "winner_code", F.col("code").alias("other_code"),
         F.col("area_name").alias("other_name"), F.col("ord").alias("other_ord"))
+
+
+def _char_options(readings: DataFrame) -> DataFrame:
+    """Per character: every reading (``opts``) and the default one (rank 1, smallest if several)."""
+    return readings.groupBy("char").agg(
+        F.sort_array(F.collect_set("reading")).alias("opts"),
+        F.min(F.when(F.col("rank") == 1, F.col("reading"))).alias("default"))
+
+
+def _with_neighbours(names: DataFrame) -> DataFrame:
+    """One row per character of each name, with its position and both neighbours (null at the ends)."""
+    chars = names.select("name", code_points(F.col("name")).alias("cs"))
+    return chars.select("name", "cs", F.posexplode("cs").alias("pos", "char")).select(
+        "name", "pos", "char",
+        F.get(F.col("cs"), F.col("pos") - 1).alias("left"),
+        F.get(F.col("cs"), F.col("pos") + 1).alias("right"))
+
+
+def word_readings(overrides: DataFrame, readings: DataFrame) -> DataFrame:
+    """The reading each polyphonic character takes inside each dictionary word.
+
+    Each whole-name slug is aligned with the candidate readings of its
+    characters (characters without one stand for themselves); the first
+    alignment that spells the slug exactly gives the characters' readings.
+    Output: (name, pos, char, left, right, reading).
+    """
+    opts = _char_options(readings)
+    chars = _with_neighbours(overrides.select("name").distinct()).join(opts, "char", "left")
+    chars = chars.withColumn("opts", F.coalesce("opts", F.array("char")))
+    words = (chars.groupBy("name")
+             .agg(F.array_sort(F.collect_list(F.struct("pos", "opts"))).alias("cs"))
+             .join(overrides.select("name", "slug"), "name"))
+    start = F.array(F.struct(F.lit("").alias("text"), F.array().cast("array<string>").alias("picks")))
+
+    def step(acc, ch):
+        grown = F.flatten(F.transform(acc, lambda a: F.transform(ch["opts"], lambda r: F.struct(
+            F.concat(a["text"], r).alias("text"), F.concat(a["picks"], F.array(r)).alias("picks")))))
+        return F.filter(grown, lambda x: F.col("slug").startswith(x["text"]))
+
+    aligned = words.select("name", F.get(F.filter(F.aggregate("cs", start, step),
+                                                  lambda x: x["text"] == F.col("slug")), F.lit(0))["picks"]
+                           .alias("picks"))
+    return (aligned.where(F.col("picks").isNotNull())
+            .select("name", F.posexplode("picks").alias("pos", "reading"))
+            .join(chars, ["name", "pos"])
+            .where(F.size("opts") > 1)
+            .select("name", "pos", "char", "left", "right", "reading"))
+
+
+def context_rules(picked: DataFrame) -> DataFrame:
+    """(char, side 'L' or 'R', neighbour, reading): the most frequent reading next to a neighbour."""
+    sided = picked.select("char", F.lit("L").alias("side"), F.col("left").alias("neighbour"), "reading") \
+        .unionByName(picked.select("char", F.lit("R").alias("side"), F.col("right").alias("neighbour"), "reading")) \
+        .where(F.col("neighbour").isNotNull())
+    counted = sided.groupBy("char", "side", "neighbour", "reading").count()
+    return counted.groupBy("char", "side", "neighbour").agg(
+        F.min_by("reading", F.struct((-F.col("count")).alias("c"), F.col("reading").alias("r"))).alias("reading"))
+
+
+def char_priors(picked: DataFrame, min_words: int = 2, min_share: float = 2 / 3) -> DataFrame:
+    """(char, _p): a polyphonic character's usual reading across dictionary words.
+
+    Used when no neighbour rule applies: the character must occur in at
+    least ``min_words`` words and its most frequent reading must cover at
+    least ``min_share`` of them.
+    """
+    counts = picked.groupBy("char", "reading").agg(F.count_distinct("name").alias("n"))
+    per_char = counts.groupBy("char").agg(
+        F.sum("n").alias("total"),
+        F.min_by("reading", F.struct((-F.col("n")).alias("c"), F.col("reading").alias("r"))).alias("_p"),
+        F.max("n").alias("top"))
+    return per_char.where((F.col("total") >= min_words) & (F.col("top") >= F.col("total") * min_share)) \
+        .select("char", "_p")
+
+
+def romanize_in_context(names: DataFrame, readings: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Slugs that pick polyphonic readings from word context, as a pronunciation dictionary would.
+
+    A name that is itself a dictionary word (an override) takes its slug.
+    Otherwise each polyphonic character takes the reading it has next to its
+    left neighbour in a known word, else next to its right neighbour, else the
+    reading it usually takes in known words, else its default reading; a
+    character without a reading stays as it is.
+    ``n_context`` counts characters whose reading came from context.
+    """
+    picked = word_readings(overrides, readings).persist()
+    rules = context_rules(picked)
+    prior = char_priors(picked)
+    opts = _char_options(readings)
+    chars = _with_neighbours(names.select("name").distinct()).join(opts, "char", "left")
+    by_left = rules.where(F.col("side") == "L").select("char", F.col("neighbour").alias("left"),
+                                                     F.col("reading").alias("_l"))
+    by_right = rules.where(F.col("side") == "R").select("char", F.col("neighbour").alias("right"),
+                                                      F.col("reading").alias("_r"))
+    read = (chars.join(by_left, ["char", "left"], "left").join(by_right, ["char", "right"], "left")
+            .join(prior, "char", "left")
+            .withColumn("piece", F.coalesce("_l", "_r", "_p", "default", "char"))
+            .withColumn("ctx", F.col("_l").isNotNull() | F.col("_r").isNotNull() | F.col("_p").isNotNull()))
+    built = read.groupBy("name").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "piece"))), lambda x: x["piece"]), "")
+        .alias("built"),
+        F.count_if("ctx").cast("int").alias("n_context"))
+    over = overrides.select("name", F.col("slug").alias("word"))
+    return (names.select("name").distinct().join(built, "name", "left").join(over, "name", "left")
+            .select("name", F.coalesce("word", "built", F.lit("")).alias("slug"),
+                    F.when(F.col("word").isNotNull(), F.lit(0)).otherwise(F.coalesce("n_context", F.lit(0)))
+                    .cast("int").alias("n_context"),
+                    F.col("word").isNotNull().alias("dictionary_word")))

@@ -248,3 +248,15 @@ romanized AS (
 ROMANIZE_AREA_NAMES_SQL = f"WITH {_ROMANIZED.strip()} SELECT name, slug, overridden FROM romanized"
 
 BUILD_SLUG_MAP_SQL = f"WITH {_ROMANIZED.strip()} SELECT name, slug FROM romanized"
+
+
+def romanize_names_by_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Romanize every area name of the tree, choosing polyphonic readings from word context.
+
+    The whole-name slugs serve as the word dictionary: the reading each
+    polyphonic character takes next to a neighbour in a known word is reused
+    for the same neighbour elsewhere.
+    """
+    t = Tables(spark, root)
+    names = ops.tree_nodes(t.area_tree).select("name").where(F.col("name").isNotNull()).distinct()
+    return ops.romanize_in_context(names, t.readings, t.slug_overrides)
