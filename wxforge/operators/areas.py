@@ -32,7 +32,9 @@ def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
         "code", "name", "level", F.coalesce("pcode", F.lit("")).alias("pcode"),
         F.from_json("children", "array<string>").alias("children"),
     )
-    level = level.checkpoint(eager=True)  # cut lineage: each level is read back, not recomputed
+    # Levels are cached while the walk goes down; the finished union is checkpointed once to cut lineage.
+    level = level.persist()
+    cached = [level]
     out = []
     for _ in range(max_depth):
         out.append(level.select(NODE_KEY, "code", "name", "level", "pcode",
@@ -43,14 +45,18 @@ def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
             F.from_json("raw", schemas.AREA_NODE).alias("n"),
         ).select(NODE_KEY, "n.code", "n.name", "n.level",
                  F.coalesce("n.pcode", F.lit("")).alias("pcode"), F.col("n.children").alias("children"))
-        nxt = nxt.checkpoint(eager=True)
+        nxt = nxt.persist()
+        cached.append(nxt)
         if nxt.isEmpty():
             break
         level = nxt
     result = out[0]
     for part in out[1:]:
         result = result.unionByName(part)
-    return result.checkpoint(eager=True)
+    result = result.checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def with_post_order(nodes: DataFrame) -> DataFrame:

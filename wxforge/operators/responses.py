@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxforge import schemas
@@ -80,14 +80,22 @@ def dedupe_decoded(decoded: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The most recently fetched row per key; ties go to the smallest body digest."""
-    return _pick_per_key(df, keys, [F.col("fetched_at").desc(), F.col("body_digest").asc_nulls_last()])
+    """The most recently fetched row per key; ties go to the largest body digest.
+
+    An aggregate with map-side combine, so a key landed very many times is
+    reduced before the shuffle instead of being sorted in one task.
+    """
+    return _pick_per_key(df, keys, latest=True)
 
 
 def earliest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    return _pick_per_key(df, keys, [F.col("fetched_at").asc(), F.col("body_digest").asc_nulls_last()])
+    """The first fetched row per key; ties go to the smallest body digest."""
+    return _pick_per_key(df, keys, latest=False)
 
 
-def _pick_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def _pick_per_key(df: DataFrame, keys: list[str], latest: bool) -> DataFrame:
+    cols = [c for c in df.columns if c not in keys]
+    order = F.struct("fetched_at", F.coalesce("body_digest", F.lit("")).alias("d"))
+    row = F.struct(*cols)
+    best = F.max_by(row, order) if latest else F.min_by(row, order)
+    return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, "_r.*")

@@ -699,7 +699,7 @@ locations AS (
   SELECT key AS slug,
          nullif(regexp_extract(body, 'class="station-id">\((.+?)\)', 1), '') || ':9:CN' AS location_id
   FROM responses WHERE kind = 'location_page' AND status = 200
-  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, sha256(body)) = 1
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, coalesce(sha256(body), '') DESC) = 1
 )"""
 
 DECODE_LOCATION_IDS_SQL = f"WITH {_LOCATION_IDS.strip()} SELECT slug, location_id FROM locations"

@@ -240,7 +240,7 @@ answers AS (
   SELECT key, body FROM responses
   WHERE kind = 'places' AND status = 200 AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'pois')
-  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, sha256(body)) = 1
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, sha256(body) DESC) = 1
 ),
 cands AS (
   SELECT key, unnest(CAST(json_extract(body, '$.pois') AS JSON[])) AS p,

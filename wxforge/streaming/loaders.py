@@ -79,12 +79,10 @@ def daily_page_stream(spark: SparkSession, source: str, target: str, checkpoint:
         pages_df = resp.with_digest(batch).persist()
         sinks.quarantine(resp.failed_responses(pages_df), quarantine_path, skip_stored=True)
         weather = stored_union(spark, stored_paths, schemas.WEATHER)
-        rows = daily_rows_to_load(pages_df, weather, as_of).persist()
-        if not rows.isEmpty():
-            stamped = sinks.assign_ids(
-                rows.withColumn("update_time", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")), weather)
-            sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), target)
-        rows.unpersist()
+        rows = daily_rows_to_load(pages_df, weather, as_of)
+        stamped = sinks.assign_ids(
+            rows.withColumn("update_time", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")), weather)
+        sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), target)
         pages_df.unpersist()
 
     stream = read_response_stream(spark, source, "daily_page", max_files_per_trigger)
@@ -94,12 +92,12 @@ def daily_page_stream(spark: SparkSession, source: str, target: str, checkpoint:
 def _hourly_append(spark: SparkSession, rows: DataFrame, stored_paths: list[str], target: str,
                    now: dt.datetime | None) -> None:
     stored = stored_union(spark, stored_paths, schemas.WEATHER_HOUR)
-    new = hourly.new_hours(rows, _bounded(stored, rows, "obs_time", "obs_time")).persist()
-    if not new.isEmpty():
-        stamped = sinks.assign_ids(
-            new.withColumn("create_time", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")), stored)
-        sinks.append_rows(stamped.select(*schemas.WEATHER_HOUR.fieldNames()), target)
-    new.unpersist()
+    rows = rows.persist()
+    new = hourly.new_hours(rows, _bounded(stored, rows, "obs_time", "obs_time"))
+    stamped = sinks.assign_ids(
+        new.withColumn("create_time", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")), stored)
+    sinks.append_rows(stamped.select(*schemas.WEATHER_HOUR.fieldNames()), target)
+    rows.unpersist()
 
 
 def history_stream(spark: SparkSession, source: str, area_tree: DataFrame, target: str, checkpoint: str,
