@@ -1,5 +1,6 @@
 """Property tests over generated values."""
 
+import datetime as dt
 import math
 
 from hypothesis import given, settings
@@ -16,3 +17,28 @@ def test_plain_double_reads_back_without_exponent(spark, values):
     for (v,), (s,) in zip([(v,) for v in values], df.select(plain_double(F.col("v"))).collect()):
         assert "E" not in s and "e" not in s
         assert float(s) == v or (v == 0 and float(s) == 0 and math.copysign(1, v) == math.copysign(1, float(s)))
+
+
+DAYS = st.dates(min_value=dt.date(2024, 1, 1), max_value=dt.date(2024, 4, 30))
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["甲", "乙", "甲 ", ""]), DAYS), max_size=60),
+       start=DAYS, end=DAYS, as_of=DAYS)
+def test_gaps_and_stored_days_partition_every_window(spark, rows, start, end, as_of):
+    from wxforge import schemas
+    from wxforge.operators import calendar
+    data = [(i, d, a, None, None, None, None, dt.datetime(2024, 5, 1)) for i, (a, d) in enumerate(rows)]
+    weather = spark.createDataFrame(data, schemas.WEATHER)
+    areas = spark.createDataFrame([("甲",), ("乙",), ("丙",)], "area_name string")
+    got = {(r[0], r[1]) for r in calendar.missing_days(areas, weather, start, end, as_of).collect()}
+    first = start.replace(day=1)
+    days = []
+    d = first
+    while first <= end.replace(day=1) and d <= min(as_of, (end.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+                                                   - dt.timedelta(days=1)):
+        days.append(d)
+        d += dt.timedelta(days=1)
+    stored = {(a, d) for a, d in rows}
+    want = {(a, d) for a in ("甲", "乙", "丙") for d in days if (a, d) not in stored}
+    assert got == want
