@@ -90,3 +90,43 @@ def test_load_report_and_rerun_appends_nothing(spark, scratch):
     assert again.collect()[0]["inserted"] == 0
     ids = [x[0] for x in spark.read.parquet(weather_path).select("id").collect()]
     assert len(set(ids)) == 2
+
+
+def page_with(days):
+    """A made-up month page listing (date, max, min) items."""
+    items = "".join(f"<li><div>{d}</div><div>{hi}℃</div><div>{lo}℃</div><div>晴</div><div>北风 1级</div></li>"
+                    for d, hi, lo in days)
+    return ('<div class="main clearfix"><div class="main_left inleft"><div class="tian_three"><ul>'
+            f"{items}</ul></div></div></div>")
+
+
+def test_daily_stream_restarts_without_duplicates(spark, scratch):
+    from wxforge import schemas
+    from wxforge.streaming import daily_page_stream, quarantine_stream
+    src, target, ckpt, quarantine = (f"{scratch}/{x}" for x in ("landed", "weather", "ckpt", "quarantine"))
+    stored = f"{scratch}/stored"
+    spark.createDataFrame([(1, dt.date(2023, 2, 1), "甲", 1, 0, "晴", "x", dt.datetime(2023, 2, 2))],
+                          schemas.WEATHER).write.parquet(stored)
+    first = page_with([("2023-02-01", 5, 1), ("2023-02-02", 6, 2)])
+    responses(spark, [("daily_page", "甲", "2023-02-01", 200, T0, first),
+                      ("daily_page", "甲", "2023-02-01", 500, T0, "oops")]) \
+        .coalesce(1).write.parquet(f"{src}/b=1")
+
+    def run():
+        daily_page_stream(spark, src, target, ckpt, quarantine, stored_paths=[stored],
+                          as_of=dt.date(2023, 2, 10)).awaitTermination()
+
+    run()
+    later = page_with([("2023-02-02", 9, 9), ("2023-02-03", 7, 3), ("2023-01-31", 4, 0)])
+    responses(spark, [("daily_page", "甲", "2023-02-01", 200, T0 + dt.timedelta(days=3), later),
+                      ("daily_page", "甲", "2023-02-01", 500, T0, "oops")]) \
+        .coalesce(1).write.parquet(f"{src}/b=2")
+    run()
+    run()
+    got = {(r["wdate"], r["max_temp"]) for r in spark.read.parquet(target).collect()}
+    assert got == {(dt.date(2023, 2, 2), 6), (dt.date(2023, 2, 3), 7), (dt.date(2023, 1, 31), 4)}
+    assert spark.read.parquet(quarantine).count() == 1
+    q2 = f"{scratch}/quarantine-only"
+    quarantine_stream(spark, src, q2, f"{scratch}/ckpt2", max_files_per_trigger=1).awaitTermination()
+    quarantine_stream(spark, src, q2, f"{scratch}/ckpt2").awaitTermination()
+    assert spark.read.parquet(q2).count() == 1
