@@ -146,3 +146,26 @@ def test_area_table_matches_a_recursive_walk(spark, data_dir):
         want = sorted(python_post_order(raw), key=lambda r: r[4])
         got = sorted((tuple(r) for r in area_plans.load_area_table(spark, root).collect()), key=lambda r: r[4])
         assert got == want
+
+
+def test_csv_export_writes_a_header_per_file_and_keeps_lines_exact(spark, scratch):
+    from wxforge.sinks.files import PLAIN_HEADER, QUOTED_HEADER, append_hourly_csv, export_quoted_csv
+    rows = [("甲,乙", "", dt.datetime(2024, 1, 1, 1, 0), 2, None, None, None, 'say "hi"', None, None,
+             1e7, 0.00001, "line\nbreak", "0")]
+    df = spark.createDataFrame(rows, schemas.HOURLY_ROW).repartition(1)
+    plain, quoted = hourly.plain_csv_lines(df), hourly.quoted_csv_lines(df)
+    assert plain.first()["line"] == ('"甲,乙",,2024-01-01 01:00:00,2,,,,"say ""hi""",,,10000000.0,0.00001,'
+                                     '"line\nbreak",0')
+    assert quoted.first()["line"] == ('"甲,乙","","2024-01-01 01:00:00",2,"","","","say ""hi""","","",'
+                                      '10000000.0,0.00001,"line\nbreak","0"')
+    for lines, header, write, name in ((plain, PLAIN_HEADER, append_hourly_csv, "plain"),
+                                       (quoted, QUOTED_HEADER, export_quoted_csv, "quoted")):
+        path = f"{scratch}/{name}"
+        write(lines.union(lines).repartition(2), path)
+        files = [f for f in os.listdir(path) if f.startswith("part-")]
+        assert files
+        for f in files:
+            text = open(os.path.join(path, f), encoding="utf-8").read()
+            assert text.startswith(header + "\n")
+        body = "".join(open(os.path.join(path, f), encoding="utf-8").read().split("\n", 1)[1] for f in files)
+        assert body.count(lines.first()["line"] + "\n") == 2

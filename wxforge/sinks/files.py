@@ -7,18 +7,28 @@ from pyspark.sql import DataFrame
 from wxforge.schemas import HOURLY_COLUMNS
 
 
+def _header_first(header: str):
+    def prepend(batches):
+        import pyarrow as pa
+        first = next(batches, None)
+        schema = first.schema if first is not None else pa.schema([("value", pa.string())])
+        yield pa.RecordBatch.from_arrays([pa.array([header], type=schema.field(0).type)], schema=schema)
+        if first is not None:
+            yield first
+        yield from batches
+    return prepend
+
+
 def write_lines_with_header(lines: DataFrame, path: str, header: str, mode: str = "append") -> None:
     """Write one text line per row; every output file starts with ``header``.
 
-    The CSV writer adds the header per file; quoting, escaping and trimming
-    are switched off because each line is already fully formatted.
+    Lines are already fully formatted (quoted fields may hold line breaks),
+    so they are written as plain text.  Each partition becomes one file, and
+    the header is put in front of it by passing the partition's Arrow batches
+    through unchanged; no row is touched in Python.
     """
-    (lines.select(lines.columns[0]).toDF(header).write.mode(mode)
-     .option("header", True).option("sep", "\u0001").option("quote", "")
-     .option("escape", "").option("escapeQuotes", False).option("quoteAll", False)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", "").option("nullValue", "")
-     .csv(path))
+    text = lines.select(lines[lines.columns[0]].alias("value"))
+    text.mapInArrow(_header_first(header), "value string").write.mode(mode).text(path)
 
 
 PLAIN_HEADER = ",".join(HOURLY_COLUMNS)
