@@ -101,3 +101,11 @@ def test_station_label(spark):
                                "p string, c string, a string, s string, r string")
     expr = X.station_label(F.col("p"), F.col("c"), F.col("a"), F.col("s"), F.col("r"))
     assert col_values(df, expr) == ["省-市--甲站", "省-市-区-乙站(东)"]
+
+
+def test_row_labels(spark):
+    hours = spark.createDataFrame([("甲", dt.datetime(2024, 1, 2, 3, 4, 5))], "area string, obs_time timestamp_ntz")
+    days = spark.createDataFrame([("甲", dt.date(2024, 1, 2))], "area_name string, wdate date")
+    assert col_values(hours, X.row_label("weather_hour")) == ["甲: 2024-01-02 03:04:05"]
+    assert col_values(days, X.row_label("weather")) == ["甲: 2024-01-02"]
+    assert col_values(spark.createDataFrame([("甲市",)], "name string"), X.row_label("area")) == ["甲市"]

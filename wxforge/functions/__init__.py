@@ -1,7 +1,7 @@
 """Column expressions built from Spark built-ins; none runs Python per row."""
 
 from wxforge.functions.formats import (
-    archive_file_name, compact_date, csv_text, month_page_url, plain_double, quoted_text,
+    archive_file_name, compact_date, csv_text, month_page_url, plain_double, quoted_text, row_label,
     run_window, wall_clock_text,
 )
 from wxforge.functions.places import (
@@ -18,7 +18,7 @@ from wxforge.functions.weather import (
 
 __all__ = [
     "archive_file_name", "compact_date", "csv_text", "month_page_url", "plain_double", "quoted_text",
-    "run_window", "wall_clock_text", "is_railway_candidate", "split_location", "split_remark",
+    "row_label", "run_window", "wall_clock_text", "is_railway_candidate", "split_location", "split_remark",
     "station_label", "text_or_empty", "widen_adcode", "widen_short_adcode", "code_points",
     "drop_last_char", "short_area_name", "station_query_name", "strip_text", "substrings",
     "DEFAULT_TZ", "date_cell", "days_in_month", "epoch_to_local", "fahrenheit_to_celsius",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxforge import schemas
-from wxforge.functions import station_label, widen_short_adcode
+from wxforge.functions import row_label, widen_short_adcode
 from wxforge.functions.places import REQUEST_TYPES
 from wxforge.operators import responses as resp, stations as ops
 from wxforge.operators.conform import conform, split_violations
@@ -175,9 +175,7 @@ def run_widen_station_adcodes(spark: SparkSession, table_path: str) -> str:
 
 def station_labels(spark: SparkSession, root: str) -> DataFrame:
     """A readable label per stored station: province-city-district-station(remark)."""
-    st = Tables(spark, root).station
-    return st.select("id", station_label(F.col("pname"), F.col("city_name"), F.col("adname"),
-                                         F.col("station_name"), F.col("remark")).alias("label"))
+    return Tables(spark, root).station.select("id", row_label("station").alias("label"))
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) --------------------
