@@ -26,8 +26,13 @@ def mph_to_kmh(v: Column) -> Column:
     return _half_even_int(v.cast("double") * F.lit(1.609344))
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock literal without zone; independent of the session and the Python process zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _ntz_epoch() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return wall_clock(dt.datetime(1970, 1, 1))
 
 
 def epoch_to_local(seconds: Column, tz: str = DEFAULT_TZ) -> Column:

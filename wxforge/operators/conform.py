@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wxforge import schemas
 from wxforge.sources.tables import SCHEMAS
+from wxforge.functions.weather import wall_clock
 
 AUDIT_COLUMN = {"weather": "update_time", "station": "update_time",
                 "weather_hour": "create_time", "area": "create_time"}
@@ -30,7 +31,7 @@ def conform(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
         if f.name == "id":
             continue
         if f.name == audit:
-            cols.append(F.lit(now).cast("timestamp_ntz").alias(audit))
+            cols.append(wall_clock(now).alias(audit))
         elif f.name in df.columns:
             c = F.col(f.name).try_cast(f.dataType) if f.dataType.simpleString() != "string" else F.col(f.name)
             if f.name in EMPTY_DEFAULTS.get(table, []):

@@ -19,6 +19,7 @@ from wxforge.session import ensure_checkpoint_dir
 from wxforge.sinks import tables as sinks
 from wxforge.sources.tables import Tables, read_parquet
 from wxforge import schemas
+from wxforge.functions.weather import wall_clock
 
 DAILY_COLUMNS = ["area_name", "wdate", "max_temp", "min_temp", "weather", "wind"]
 
@@ -185,7 +186,7 @@ def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str,
     new_rows = daily_rows_to_load(pages_df, weather, as_of).checkpoint(eager=True)
     report = load_report(pages_df, weather, new_rows, as_of).checkpoint(eager=True)
     sinks.quarantine(resp.failed_responses(pages_df), quarantine_path, skip_stored=True)
-    stamped = sinks.assign_ids(new_rows.withColumn("update_time", F.lit(now).cast("timestamp_ntz")), weather)
+    stamped = sinks.assign_ids(new_rows.withColumn("update_time", wall_clock(now)), weather)
     sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), weather_path)
     return report
 

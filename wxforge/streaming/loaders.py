@@ -23,6 +23,7 @@ from wxforge.plans.common import AS_OF, TZ
 from wxforge.plans.daily import DAILY_COLUMNS, daily_rows_to_load
 from wxforge.sinks import tables as sinks
 from wxforge.sources.tables import read_parquet, stream_source_path
+from wxforge.functions.weather import wall_clock
 
 HOURLY = schemas.HOURLY_COLUMNS
 
@@ -81,7 +82,7 @@ def daily_page_stream(spark: SparkSession, source: str, target: str, checkpoint:
         weather = stored_union(spark, stored_paths, schemas.WEATHER)
         rows = daily_rows_to_load(pages_df, weather, as_of)
         stamped = sinks.assign_ids(
-            rows.withColumn("update_time", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")), weather)
+            rows.withColumn("update_time", wall_clock(now or dt.datetime.now())), weather)
         sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), target)
         pages_df.unpersist()
 
@@ -95,7 +96,7 @@ def _hourly_append(spark: SparkSession, rows: DataFrame, stored_paths: list[str]
     rows = rows.persist()
     new = hourly.new_hours(rows, _bounded(stored, rows, "obs_time", "obs_time"))
     stamped = sinks.assign_ids(
-        new.withColumn("create_time", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")), stored)
+        new.withColumn("create_time", wall_clock(now or dt.datetime.now())), stored)
     sinks.append_rows(stamped.select(*schemas.WEATHER_HOUR.fieldNames()), target)
     rows.unpersist()
 
