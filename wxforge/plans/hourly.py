@@ -50,15 +50,32 @@ def archive_area_codes(history: DataFrame, t: Tables) -> DataFrame:
     return area_ops.match_area_unique(names, level2_nodes(t)).withColumnRenamed("name", "area")
 
 
-def history_rows_to_load(t: Tables, stored: DataFrame, tz: str = TZ) -> tuple[DataFrame, DataFrame]:
-    """(rows to append, areas quarantined as unmatched or ambiguous)."""
+def history_candidates(t: Tables, tz: str = TZ) -> tuple[DataFrame, DataFrame]:
+    """(one decoded, area-coded row per city-hour, areas quarantined as unmatched or ambiguous)."""
     history = _history(t)
     decoded = hourly.decode_history(history, tz)
     matched = archive_area_codes(history, t)
     unique = matched.where(F.col("status") == "unique").select("area", F.col("code").alias("_code"))
     coded = decoded.join(unique, "area").withColumn("code", F.col("_code")).drop("_code")
-    rows = hourly.new_hours(hourly.pick_per_hour(coded, latest=True), stored)
-    return rows, matched.where(F.col("status") != "unique")
+    return hourly.pick_per_hour(coded, latest=True), matched.where(F.col("status") != "unique")
+
+
+def history_rows_to_load(t: Tables, stored: DataFrame, tz: str = TZ) -> tuple[DataFrame, DataFrame]:
+    """(rows to append, areas quarantined as unmatched or ambiguous)."""
+    candidates, unmatched = history_candidates(t, tz)
+    return hourly.new_hours(candidates, stored), unmatched
+
+
+def stored_in_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored hourly rows inside the time range of ``rows`` (one small aggregate).
+
+    Bounds the anti join of a load to the hours it can touch, so a date-partitioned
+    or date-sorted hourly table is pruned at the scan instead of read whole.
+    """
+    bounds = rows.agg(F.min("obs_time").alias("lo"), F.max("obs_time").alias("hi")).first()
+    if bounds["lo"] is None:
+        return stored.limit(0)
+    return stored.where(F.col("obs_time").between(bounds["lo"], bounds["hi"]))
 
 
 def load_history_archive(spark: SparkSession, root: str, tz: str = TZ) -> DataFrame:
@@ -95,8 +112,10 @@ def run_load_history(spark: SparkSession, root: str, weather_hour_path: str, qua
     ensure_checkpoint_dir(spark)
     t = Tables(spark, root)
     stored = read_parquet(spark, weather_hour_path, schemas.WEATHER_HOUR)
-    rows, unmatched = history_rows_to_load(t, stored, tz)
-    rows = rows.select(*HOURLY).checkpoint(eager=True)  # fixed before the append changes the stored side
+    candidates, unmatched = history_candidates(t, tz)
+    candidates = candidates.checkpoint(eager=True)
+    # Fixed before the append changes the stored side.
+    rows = hourly.new_hours(candidates, stored_in_range(stored, candidates)).select(*HOURLY).checkpoint(eager=True)
     sinks.quarantine(resp.failed_responses(t.responses_of("history")), quarantine_path, skip_stored=True)
     sinks.quarantine(unmatched.select(F.lit("history").alias("kind"), F.col("area").alias("key"),
                       F.lit(None).cast("date").alias("month"), F.lit(None).cast("int").alias("status"),
@@ -235,14 +254,19 @@ def decode_realtime_observations(spark: SparkSession, root: str) -> DataFrame:
     return decoded_realtime(Tables(spark, root)).select(*HOURLY)
 
 
-def realtime_rows_to_load(t: Tables, stored: DataFrame, allow: list[str] | None = None) -> DataFrame:
+def realtime_candidates(t: Tables, allow: list[str] | None = None) -> DataFrame:
+    """One decoded real-time row per allowed city-hour: the earliest answer."""
     decoded = hourly.decode_realtime(_realtime(t), t.city_list)
     if allow is None:
         allowed = t.city_list.select(F.col("location_name_zh").alias("area")).distinct()
     else:
         allowed = t.spark.createDataFrame([(a,) for a in allow], "area string")
     kept = decoded.join(allowed, "area", "left_semi")
-    return hourly.new_hours(hourly.pick_per_hour(kept, latest=False), stored)
+    return hourly.pick_per_hour(kept, latest=False)
+
+
+def realtime_rows_to_load(t: Tables, stored: DataFrame, allow: list[str] | None = None) -> DataFrame:
+    return hourly.new_hours(realtime_candidates(t, allow), stored)
 
 
 def load_realtime_batch(spark: SparkSession, root: str, allow: list[str] | None = None) -> DataFrame:
@@ -266,7 +290,8 @@ def run_load_realtime(spark: SparkSession, root: str, weather_hour_path: str, qu
         names = spark.createDataFrame([(a,) for a in allow], "name string").distinct()
     check = city_list_check(names, t.city_list).checkpoint(eager=True)
     stored = read_parquet(spark, weather_hour_path, schemas.WEATHER_HOUR)
-    rows = realtime_rows_to_load(t, stored, allow).select(*HOURLY).checkpoint(eager=True)
+    candidates = realtime_candidates(t, allow).checkpoint(eager=True)
+    rows = hourly.new_hours(candidates, stored_in_range(stored, candidates)).select(*HOURLY).checkpoint(eager=True)
     sinks.quarantine(resp.failed_responses(t.responses_of("realtime")), quarantine_path, skip_stored=True)
     append_hourly(rows, weather_hour_path, quarantine_path, now)
     return {"inserted": rows.count(), "city_check": check.where(F.col("status") != "ok")}
