@@ -78,3 +78,14 @@ def test_finished_areas_ledger_is_written_once_per_area(spark, data_dir, scratch
     assert daily.record_finished_areas(plan, ledger).count() == 0
     done = [r[0] for r in spark.read.parquet(ledger).collect()]
     assert daily.full_daily_backfill_plan(spark, root, done=done).count() == 0
+
+
+def test_location_pages_without_an_id_are_quarantined(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    quarantine = f"{scratch}/quarantine"
+    ids = hourly.run_decode_location_ids(spark, root, quarantine)
+    missing = ids.where(F.col("location_id").isNull()).count()
+    assert missing > 0
+    assert spark.read.parquet(quarantine).where(F.col("reason") == "no_station_id").count() == missing
+    hourly.run_decode_location_ids(spark, root, quarantine)
+    assert spark.read.parquet(quarantine).count() == missing
