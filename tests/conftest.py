@@ -9,7 +9,7 @@ from wxforge.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session("local[4]", app_name="wxforge-tests", conf={
+    session = build_session("local[*]", app_name="wxforge-tests", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": checkpoint,
         "spark.sql.session.timeZone": "UTC",
