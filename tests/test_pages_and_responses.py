@@ -130,3 +130,19 @@ def test_daily_stream_restarts_without_duplicates(spark, scratch):
     quarantine_stream(spark, src, q2, f"{scratch}/ckpt2", max_files_per_trigger=1).awaitTermination()
     quarantine_stream(spark, src, q2, f"{scratch}/ckpt2").awaitTermination()
     assert spark.read.parquet(q2).count() == 1
+
+
+def test_raise_mode_stops_before_writing(spark, scratch):
+    import os
+    import pytest
+    from wxforge.sinks.tables import LoadFailures
+    df = responses(spark, [("daily_page", "甲", "2023-02-01", 200, T0, DAILY_PAGE),
+                           ("daily_page", "甲", "2023-02-01", 403, T0, FORBIDDEN_PAGE)])
+    with pytest.raises(LoadFailures):
+        daily.run_load_daily(spark, df, f"{scratch}/weather", f"{scratch}/q", as_of=dt.date(2023, 2, 10),
+                             on_error="raise")
+    assert not os.path.exists(f"{scratch}/weather") and not os.path.exists(f"{scratch}/q")
+    ok = responses(spark, [("daily_page", "甲", "2023-02-01", 200, T0, DAILY_PAGE)])
+    daily.run_load_daily(spark, ok, f"{scratch}/weather", f"{scratch}/q", as_of=dt.date(2023, 2, 10),
+                         on_error="raise")
+    assert spark.read.parquet(f"{scratch}/weather").count() == 2

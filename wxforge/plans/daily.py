@@ -171,7 +171,7 @@ def load_report(pages_df: DataFrame, weather: DataFrame, inserted_rows: DataFram
 
 
 def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str, quarantine_path: str,
-                   as_of=AS_OF, now: dt.datetime | None = None) -> DataFrame:
+                   as_of=AS_OF, now: dt.datetime | None = None, on_error: str = "quarantine") -> DataFrame:
     """Fill daily gaps: quarantine failed pages, append new area-days, return the load report.
 
     A rerun over the same input appends nothing, because the stored table is
@@ -180,6 +180,7 @@ def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str,
     now = now or dt.datetime.now()
     ensure_checkpoint_dir(spark)
     pages_df = resp.with_digest(responses.where(F.col("kind") == "daily_page"))
+    sinks.check_failures(resp.failed_responses(pages_df).select("key", "month", "reason"), on_error, "daily pages")
     weather = read_parquet(spark, weather_path, schemas.WEATHER)
     # Both are written out before the append: recomputing them afterwards (for
     # example after losing an executor) would see the appended rows.

@@ -102,7 +102,7 @@ def append_hourly(rows: DataFrame, weather_hour_path: str, quarantine_path: str,
 
 
 def run_load_history(spark: SparkSession, root: str, weather_hour_path: str, quarantine_path: str,
-                     now: dt.datetime | None = None, tz: str = TZ) -> DataFrame:
+                     now: dt.datetime | None = None, tz: str = TZ, on_error: str = "quarantine") -> DataFrame:
     """Load the archive: quarantine failed answers and unmatched areas, append new city-hours.
 
     Returns the appended rows (materialized before the append).  A rerun
@@ -113,6 +113,11 @@ def run_load_history(spark: SparkSession, root: str, weather_hour_path: str, qua
     t = Tables(spark, root)
     stored = read_parquet(spark, weather_hour_path, schemas.WEATHER_HOUR)
     candidates, unmatched = history_candidates(t, tz)
+    sinks.check_failures(resp.failed_responses(t.responses_of("history")).select("key", "month", "reason")
+                         .unionByName(unmatched.select(F.col("area").alias("key"),
+                                                       F.lit(None).cast("date").alias("month"),
+                                                       F.col("status").alias("reason"))),
+                         on_error, "archive")
     candidates = candidates.checkpoint(eager=True)
     # Fixed before the append changes the stored side.
     rows = hourly.new_hours(candidates, stored_in_range(stored, candidates)).select(*HOURLY).checkpoint(eager=True)
@@ -276,7 +281,8 @@ def load_realtime_batch(spark: SparkSession, root: str, allow: list[str] | None
 
 
 def run_load_realtime(spark: SparkSession, root: str, weather_hour_path: str, quarantine_path: str,
-                      allow: list[str] | None = None, now: dt.datetime | None = None) -> dict:
+                      allow: list[str] | None = None, now: dt.datetime | None = None,
+                      on_error: str = "quarantine") -> dict:
     """Batch real-time load: check the allow-list, quarantine failures, append new city-hours.
 
     Returns ``{"inserted": n, "city_check": DataFrame of names without exactly one entry}``.
@@ -289,6 +295,8 @@ def run_load_realtime(spark: SparkSession, root: str, weather_hour_path: str, qu
     else:
         names = spark.createDataFrame([(a,) for a in allow], "name string").distinct()
     check = city_list_check(names, t.city_list).checkpoint(eager=True)
+    sinks.check_failures(resp.failed_responses(t.responses_of("realtime")).select("key", "month", "reason"),
+                         on_error, "real-time answers")
     stored = read_parquet(spark, weather_hour_path, schemas.WEATHER_HOUR)
     candidates = realtime_candidates(t, allow).checkpoint(eager=True)
     rows = hourly.new_hours(candidates, stored_in_range(stored, candidates)).select(*HOURLY).checkpoint(eager=True)

@@ -106,7 +106,8 @@ def merge_rejected_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_stations(spark: SparkSession, root: str, station_path: str, rejected_path: str,
-                      quarantine_path: str, now: dt.datetime | None = None) -> DataFrame:
+                      quarantine_path: str, now: dt.datetime | None = None,
+                      on_error: str = "quarantine") -> DataFrame:
     """Append new stations (id, update_time), then the newly rejected names, then quarantine bad rows.
 
     Returns the appended stations.  Answers without ``pois`` are failures and go
@@ -116,6 +117,8 @@ def run_load_stations(spark: SparkSession, root: str, station_path: str, rejecte
     now = now or dt.datetime.now()
     ensure_checkpoint_dir(spark)
     t = Tables(spark, root)
+    sinks.check_failures(resp.failed_responses(t.responses_of("places")).select("key", "month", "reason"),
+                         on_error, "geocoder answers")
     stored = read_parquet(spark, station_path, schemas.STATION)
     ledger = read_parquet(spark, rejected_path, schemas.REJECTED_STATIONS)
     rows = new_station_rows(t, stored, ledger).checkpoint(eager=True)

@@ -98,6 +98,23 @@ def record_keys(keys: DataFrame, ledger: str, column: str) -> DataFrame:
     return new
 
 
+class LoadFailures(ValueError):
+    """Raised by a loader run with ``on_error="raise"`` when some input fails."""
+
+
+def check_failures(failed: DataFrame, on_error: str, what: str) -> None:
+    """With ``on_error="raise"``, stop before anything is written if ``failed`` has rows.
+
+    ``"quarantine"`` (the default everywhere) lets the loader keep the failures
+    in the quarantine table instead.
+    """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError(f"on_error must be 'quarantine' or 'raise', not {on_error!r}")
+    if on_error == "raise" and not failed.isEmpty():
+        sample = [tuple(r) for r in failed.limit(5).collect()]  # at most five rows, for the message
+        raise LoadFailures(f"{what}: input has failures, for example {sample}")
+
+
 def quarantine_rows(df: DataFrame) -> DataFrame:
     """Shape failed records as quarantine rows; missing identity columns become null."""
     out = df if "body" in df.columns else df.withColumn("body", F.lit(None).cast("string"))
