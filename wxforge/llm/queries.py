@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.llm import decontamination, privacy, quality_rules, simhash
+from wxforge.llm import decontamination, mixing, privacy, quality_rules, simhash
+from wxforge.llm.text import word_count
+from wxforge.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +42,12 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     of_kind = lambda kind: F.filter("spans", lambda s: s.kind == kind)
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(values), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    documents = _table(spark, root, "documents")
+    ensure_checkpoint_dir(spark)
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                             mixing.seeded_order(17, "doc_id", "text").alias("order")).checkpoint()
+    return mixing.mix_sources(sized, F.col("size"), F.col("order")).select("doc_id", "mix.*")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxforge.llm.components import connected_components
-from wxforge.llm.text import folded_words
+from wxforge.llm.text import broadcast_if_small, folded_words, unused_name
 from wxforge.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
@@ -116,14 +116,30 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``documents``; the component is its smallest doc_id."""
+    """(doc_id, text_key, fingerprint, group_key, component_id) for every row of ``documents``.
+
+    ``group_key`` names the group, ``component_id`` is its smallest doc_id, and ``text_key`` hashes the row's text.
+    """
     ensure_checkpoint_dir(documents.sparkSession)
-    prints = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+    prints = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                               fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     nodes = connected_components(fingerprint_links(distinct, max_distance))
     linked = distinct.join(nodes, distinct.fingerprint == nodes.node).select("fingerprint", "component", "first_id")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = (distinct.join(linked.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint", "left")
-              .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    groups = (distinct.join(linked.join(smallest, "component").select("fingerprint", "component", "smallest_id"), "fingerprint", "left")
+              .select("fingerprint", F.coalesce("component", "fingerprint").alias("group_key"),
+                      F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("smallest_id")).alias("component_id")))
+    return prints.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "group_key", "component_id")
+
+
+def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``documents`` with the smallest doc_id of each near-duplicate group, without repeats of a row."""
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    rows = groups.groupBy("group_key", "doc_id", "text_key").count()
+    first = rows.groupBy("group_key").agg(F.min_by(F.struct("doc_id", "text_key", "count"), rank).alias("keep")).select("keep.*")
+    keep, text_key = unused_name(documents, "keep"), unused_name(documents, "text_key")
+    first = broadcast_if_small(first.select(F.struct("doc_id", "text_key", "count").alias(keep)).checkpoint())
+    kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col(f"{keep}.doc_id")) & (F.xxhash64("text") == F.col(f"{keep}.text_key")))
+    repeated = kept.where(F.col(f"{keep}.count") > 1).withColumn(text_key, F.col(f"{keep}.text_key")).dropDuplicates(["doc_id", text_key])
+    return kept.where(F.col(f"{keep}.count") == 1).select(*documents.columns).unionByName(repeated.select(*documents.columns))
