@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.llm import decontamination, mixing, privacy, quality_rules, simhash
-from wxforge.llm.text import word_count
+from wxforge.llm import compression, decontamination, licenses, main_text, mixing, ngram_model, privacy, quality_rules, repeats, simhash
+from wxforge.llm.text import text_or_empty, word_count
 from wxforge.session import ensure_checkpoint_dir
 
 
@@ -51,3 +51,47 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                              mixing.seeded_order(17, "doc_id", "text").alias("order")).checkpoint()
     return mixing.mix_sources(sized, F.col("size"), F.col("order")).select("doc_id", "mix.*")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The compression classifier's quality score of every document; a fifth of the labelled ids is held out."""
+    documents = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = compression.fit_classifier(documents, _table(spark, root, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), compression.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    text = text_or_empty(F.col("text"))
+    found = _table(spark, root, "documents").select(
+        "doc_id", F.regexp_count(text, F.lit(licenses.WORD)).cast("long").alias("n_words"),
+        licenses.phrase_places(text).alias("places"), licenses.detections(text).alias("notices"))
+    starts, base = F.col("places.start"), F.col("places.label")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    confidence = F.coalesce(F.array_max("notices.confidence"), F.when(F.size("places") > 0, 0.5).otherwise(0.0))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"),
+                        F.array_max(starts).cast("long").alias("last_word"), joined(base).alias("base_labels"),
+                        joined(F.concat(base, F.col("notices.label"))).alias("labels"), confidence.alias("score"))
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, root, "pages")
+    return (pages.select("page_id", "url", main_text.main_text_column(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte strings that occur elsewhere."""
+    documents = _table(spark, root, "documents")
+    return repeats.removal_digest(documents, repeats.repeated_runs(documents, length=200))
+
+
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document; a fifth of the documents is held out from learning."""
+    documents = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scored = ngram_model.score_texts(documents.select("doc_id", "text", (~held_out).alias("learns")))
+    return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
