@@ -30,7 +30,7 @@ from wxforge.llm.text import folded_words
 from wxforge.session import new_scratch_dir
 
 END = b"\n"
-CHUNK_TOKENS, PART_TOKENS, BLOCK_PARTS = 4_000_000, 4_000_000, 10
+CHUNK_TOKENS, PART_TOKENS, BLOCK_PARTS = 1_500_000, 2_000_000, 16
 BITS_PER_PAIR, PROBES = 12, 4
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 

@@ -6,10 +6,12 @@ entry of the dictionary, however often the parse repeats it.  Windows (the suffi
 to the wanted length) are compared once per entry, and the parse carries what was
 found back to every occurrence.
 
-A first pass keeps unique text out of the dictionary: short keys behind the triggers
-are counted, and those seen twice are marked in a bitmap of fixed size.  Marks that
-collide only add entries; they never change the result.  Strings are compared by 64-bit
-hashes.
+Texts have many triggers but few phrases: only some triggers, chosen by their own
+hash, start one.  A first pass keeps unique text out of the dictionary: short keys
+behind the triggers are counted, and those seen twice are marked in a bitmap of fixed
+size.  The windows of the dictionary are thinned in the same way before they are
+compared.  Marks that collide only add work; they never change the result.  Strings are
+compared by 64-bit hashes.
 
 Null and empty texts have no bytes.  Matches never cross texts.  Repeated rows match
 each other.
@@ -29,8 +31,10 @@ from wxforge.llm.text import broadcast_if_small, text_or_empty
 from wxforge.session import ensure_checkpoint_dir
 
 GRAM, REACH, KEY = 8, 64, 64
+TRIGGERS_PER_PHRASE = 4
 BITS = 1 << 28
 PAGE = 4096
+SLICE = 500
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -77,13 +81,10 @@ def _key_hashes(rolling: Rolling) -> tuple[np.ndarray, np.ndarray]:
     return triggers, rolling.hashes(keyed, keyed + KEY)
 
 
-def repeated_key_bitmap(texts: DataFrame) -> np.ndarray:
-    """A bitmap of ``BITS`` bits with the keys that occur twice or more."""
-    def keys(batch: pd.Series) -> pd.Series:
-        return pd.Series([_key_hashes(Rolling((text or "").encode("utf-8")))[1].view(np.int64) for text in batch])
-
-    place = F.pmod("key", F.lit(BITS)) + 1
-    pages = (texts.select(F.explode(F.pandas_udf(keys, "array<long>")("text")).alias("key")).groupBy("key").count().where("count > 1")
+def repeated_bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of ``BITS`` bits that marks each value of the column ``hash`` that occurs twice or more."""
+    place = F.col("place") + 1
+    pages = (hashes.select(F.pmod("hash", F.lit(BITS)).cast("int").alias("place")).groupBy("place").count().where("count > 1")
              .groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
     bitmap = np.zeros(BITS // 8, dtype=np.uint8)
     for row in pages.toLocalIterator():
@@ -91,40 +92,74 @@ def repeated_key_bitmap(texts: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def phrase_entries(texts: DataFrame, bitmap, length: int, with_windows: bool) -> DataFrame:
-    """Each phrase with windows that may repeat: (text_key, start, n_windows, entry) and the hashes of its windows."""
+def _is_marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    place = (hashes.view(np.int64) % BITS).astype(np.int64)
+    return marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
+def trigger_keys(texts: DataFrame) -> DataFrame:
+    """(hash) of the bytes behind every trigger."""
+    def keys(batch: pd.Series) -> pd.Series:
+        return pd.Series([_key_hashes(Rolling((text or "").encode("utf-8")))[1].view(np.int64) for text in batch])
+
+    return texts.select(F.explode(F.pandas_udf(keys, "array<long>")("text")).alias("hash"))
+
+
+def _maybe_repeated(rolling: Rolling, triggers: np.ndarray, keys: np.ndarray, marks: np.ndarray, length: int) -> np.ndarray:
+    """For each window of ``length`` bytes whether it holds a marked key."""
+    marked = triggers[:len(keys)][_is_marked(keys, marks)]
+    before = np.zeros(rolling.size + 2, dtype=np.int32)
+    before[marked + 1] = 1
+    before = np.cumsum(before)
+    starts = np.arange(rolling.size - length + 1)
+    return before[starts + length - KEY + 1] > before[starts]
+
+
+def phrase_entries(texts: DataFrame, bitmap, length: int, with_bytes: bool) -> DataFrame:
+    """Each phrase with windows that may repeat: (text_key, start, n_windows, entry) and the bytes its windows reach."""
+    columns = ["text_key", "start", "n_windows", "entry"] + ["bytes"] * with_bytes
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = bitmap.value
-        for batch in batches:
+        for part in (batch[i:i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
             rows = []
-            for text_key, text in zip(batch.text_key, batch.text):
-                rolling = Rolling((text or "").encode("utf-8"))
-                count = rolling.size - length + 1
+            for text_key, text in zip(part.text_key, part.text):
+                raw = (text or "").encode("utf-8")
+                count = len(raw) - length + 1
                 if count < 1:
                     continue
+                rolling = Rolling(raw)
                 triggers, keys = _key_hashes(rolling)
-                place = (keys.view(np.int64) % BITS).astype(np.int64)
-                marked = triggers[:len(keys)][marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
-                inside = np.zeros(rolling.size + 2, dtype=np.int32)
-                inside[marked + 1] = 1
-                inside = np.cumsum(inside)
-                starts = np.arange(count)
-                maybe = inside[starts + length - KEY + 1] > inside[starts]
+                maybe = _maybe_repeated(rolling, triggers, keys, marks, length)
                 if not maybe.any():
                     continue
+                starters = triggers[rolling.hashes(triggers, triggers + GRAM) % np.uint64(TRIGGERS_PER_PHRASE) == 0]
                 edges = np.zeros(count + 1, dtype=bool)
-                edges[triggers[triggers < count]] = True
+                edges[starters[starters < count]] = True
                 edges[1:-1] |= maybe[1:] != maybe[:-1]
                 edges[[0, count]] = True
                 cuts = np.flatnonzero(edges)
                 first, last = cuts[:-1][maybe[cuts[:-1]]], cuts[1:][maybe[cuts[:-1]]]
                 entries = rolling.hashes(first, last + length - 1).view(np.int64)
-                windows = rolling.hashes(starts, starts + length).view(np.int64) if with_windows else None
-                rows += [(text_key, a, b - a, entry) + ((windows[a:b],) if with_windows else ()) for a, b, entry in zip(first, last, entries)]
-            yield pd.DataFrame(rows, columns=["text_key", "start", "n_windows", "entry"] + ["windows"] * with_windows)
+                rows += [(text_key, a, b - a, entry) + ((raw[a:b + length - 1],) if with_bytes else ())
+                         for a, b, entry in zip(first, last, entries)]
+            yield pd.DataFrame(rows, columns=columns)
+
+    return texts.mapInPandas(parse, "text_key long, start int, n_windows int, entry long" + ", bytes binary" * with_bytes)
+
+
+def entry_windows(dictionary: DataFrame, length: int, bitmap=None) -> DataFrame:
+    """(entry, copies, at, hash) of every window of every dictionary entry, or only of those that ``bitmap`` marks."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (batch[i:i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
+            at = [np.arange(len(raw) - length + 1) for raw in part.bytes]
+            repeats = [len(a) for a in at]
+            rows = pd.DataFrame({"entry": np.repeat(part.entry.to_numpy(), repeats), "copies": np.repeat(part.copies.to_numpy(), repeats),
+                                 "at": np.concatenate(at), "hash": np.concatenate(
+                                     [Rolling(raw).hashes(a, a + length).view(np.int64) for raw, a in zip(part.bytes, at)])})
+            yield rows if bitmap is None else rows[_is_marked(rows.hash.to_numpy(), bitmap.value)]
 
-    schema = "text_key long, start int, n_windows int, entry long" + ", windows array<long>" * with_windows
-    return texts.mapInPandas(parse, schema)
+    return dictionary.mapInPandas(cut, "entry long, copies long, at int, hash long")
 
 
 def _merged(spans: list) -> list[int]:
@@ -147,14 +182,15 @@ def repeated_runs(documents: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length must be at least {2 * REACH + KEY + GRAM}")
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text")
-    bitmap = documents.sparkSession.sparkContext.broadcast(repeated_key_bitmap(texts))
-    dictionary = (phrase_entries(texts, bitmap, length, with_windows=True).groupBy("entry")
-                  .agg(F.count("*").alias("copies"), F.first("windows").alias("windows")).checkpoint())
-    windows = dictionary.select("entry", "copies", F.posexplode("windows").alias("at", "window"))
-    repeated = windows.groupBy("window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("window")
-    partly = (windows.where("copies = 1").join(repeated, "window", "left_semi").groupBy("entry").agg(F.collect_list("at").alias("hits")))
+    bitmap = documents.sparkSession.sparkContext.broadcast(repeated_bitmap(trigger_keys(texts)))
+    dictionary = (phrase_entries(texts, bitmap, length, with_bytes=True).groupBy("entry")
+                  .agg(F.count("*").alias("copies"), F.first("bytes").alias("bytes")).checkpoint())
+    shared = documents.sparkSession.sparkContext.broadcast(repeated_bitmap(entry_windows(dictionary, length)))
+    windows = entry_windows(dictionary, length, shared)
+    repeated = windows.groupBy("hash").agg(F.sum("copies").alias("copies")).where("copies > 1").select("hash")
+    partly = (windows.where("copies = 1").join(repeated, "hash", "left_semi").groupBy("entry").agg(F.collect_list("at").alias("hits")))
     found = dictionary.where("copies > 1").select("entry", F.lit(None).cast("array<int>").alias("hits")).unionByName(partly)
-    places = phrase_entries(texts, bitmap, length, with_windows=False).distinct().join(found, "entry")
+    places = phrase_entries(texts, bitmap, length, with_bytes=False).distinct().join(found, "entry")
     whole = F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("n_windows") + length - 1).alias("end")))
     single = F.transform("hits", lambda at: F.struct((F.col("start") + at).alias("start"), (F.col("start") + at + length).alias("end")))
     merge = F.pandas_udf(lambda column: pd.Series([_merged([(s["start"], s["end"]) for s in spans]) for spans in column]), "array<int>")
