@@ -58,9 +58,10 @@ def is_railway_candidate(typecode: Column, match: str = "prefix") -> Column:
 def text_or_empty(raw: Column) -> Column:
     """A candidate field read as raw JSON text: JSON strings pass, anything else becomes ''.
 
-    The geocoder sends ``[]`` for an unknown address; that is not text.
+    The geocoder sends ``[]`` for an unknown address; that is not text, but ``[a] b`` is.
     """
-    return F.when(raw.isNull() | raw.startswith("[") | raw.startswith("{"), F.lit("")).otherwise(raw)
+    no_text = F.from_json(raw, "array<string>").isNotNull() & raw.startswith("[") | F.json_object_keys(raw).isNotNull()
+    return F.when(raw.isNull() | no_text, F.lit("")).otherwise(raw)
 
 
 def station_label(pname: Column, city: Column, adname: Column, station: Column, remark: Column) -> Column:

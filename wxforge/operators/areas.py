@@ -8,7 +8,7 @@ equi-join of B against the substrings of A (names are short).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxforge import schemas
@@ -18,7 +18,14 @@ from wxforge.session import ensure_checkpoint_dir
 NODE_KEY = "path"
 
 
-def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
+def _children(raw: Column) -> Column:
+    """The raw children of a node; text that is no JSON array stops the job instead of losing a subtree."""
+    parsed = F.from_json(raw, "array<string>")
+    lost = parsed.isNull() & raw.isNotNull() & ~F.trim(raw).isin("", "null")
+    return F.when(lost, F.raise_error(F.concat(F.lit("children of an area are not a JSON array: "), F.left(raw, F.lit(100))))).otherwise(parsed)
+
+
+def tree_nodes(roots: DataFrame) -> DataFrame:
     """Every node occurrence of the tree with its position (first half).
 
     Output: ``path`` (array<int>: the root's rank by code, then child positions),
@@ -30,19 +37,19 @@ def tree_nodes(roots: DataFrame, max_depth: int = 64) -> DataFrame:
     level = roots.select(
         F.array(root_rank.cast("int")).alias(NODE_KEY),
         "code", "name", "level", F.coalesce("pcode", F.lit("")).alias("pcode"),
-        F.from_json("children", "array<string>").alias("children"),
+        _children(F.col("children")).alias("children"),
     )
     level = level.checkpoint(eager=True)  # cut lineage: each level is read back, not recomputed
     out = []
-    for _ in range(max_depth):
+    while True:
         out.append(level.select(NODE_KEY, "code", "name", "level", "pcode",
                                 F.coalesce(F.size("children"), F.lit(0)).cast("int").alias("n_children"),
                                 F.size(NODE_KEY).cast("int").alias("depth")))
         nxt = level.select(NODE_KEY, F.posexplode("children").alias("pos", "raw")).select(
             F.concat(NODE_KEY, F.array(F.col("pos").cast("int"))).alias(NODE_KEY),
-            F.from_json("raw", schemas.AREA_NODE).alias("n"),
+            F.from_json("raw", schemas.AREA_NODE).alias("n"), F.get_json_object("raw", "$.children").alias("below"),
         ).select(NODE_KEY, "n.code", "n.name", "n.level",
-                 F.coalesce("n.pcode", F.lit("")).alias("pcode"), F.col("n.children").alias("children"))
+                 F.coalesce("n.pcode", F.lit("")).alias("pcode"), _children(F.col("below")).alias("children"))
         nxt = nxt.checkpoint(eager=True)
         if nxt.isEmpty():
             break
@@ -93,30 +100,23 @@ def subtree_sizes(flat: DataFrame) -> DataFrame:
     return flat.select("code", "name", "n_children", (F.col("size") - 1).cast("int").alias("n_descendants"), "depth")
 
 
-def ancestors(nodes: DataFrame, max_steps: int = 64) -> DataFrame:
+def ancestors(nodes: DataFrame) -> DataFrame:
     """(code, ancestor_code, distance) by following parent codes repeatedly.
 
-    A node's parent is the node whose code equals its pcode.  Iterates one step
-    per round over the distinct edges until no new pair appears, so shared
-    codes and even cycles terminate; the shortest distance is kept.
+    A node's parent is the node whose code equals its pcode.  Every round joins
+    the known pairs with themselves, which doubles the distance covered, until no
+    new pair appears; shared codes and cycles terminate, with the shortest distance.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    codes = nodes.select("code").distinct()
-    edges = (nodes.where(F.col("pcode") != "").select("code", F.col("pcode").alias("parent")).distinct()
-             .join(codes.select(F.col("code").alias("parent")), "parent", "left_semi")).checkpoint(eager=True)
-    found = edges.select("code", F.col("parent").alias("ancestor_code"), F.lit(1).alias("distance"))
-    frontier = found
-    for step in range(2, max_steps + 1):
-        nxt = (frontier.join(edges.select(F.col("code").alias("ancestor_code"), "parent"), "ancestor_code")
-               .select("code", F.col("parent").alias("ancestor_code"), F.lit(step).alias("distance"))
-               .distinct()
-               .join(found.select("code", "ancestor_code"), ["code", "ancestor_code"], "left_anti")
-               ).checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        found = found.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    return found.groupBy("code", "ancestor_code").agg(F.min("distance").cast("int").alias("distance"))
+    codes = nodes.select(F.col("code").alias("pcode")).distinct()
+    found = (nodes.where(F.col("pcode") != "").select("code", "pcode").distinct().join(codes, "pcode", "left_semi")
+             .select("code", F.col("pcode").alias("ancestor_code"), F.lit(1).alias("distance"))).checkpoint()
+    known = -1
+    while known != (known := found.count()):
+        above = found.select(F.col("code").alias("ancestor_code"), F.col("ancestor_code").alias("next"), F.col("distance").alias("more"))
+        longer = found.join(above, "ancestor_code").select("code", F.col("next").alias("ancestor_code"), F.col("distance") + F.col("more"))
+        found = found.union(longer).groupBy("code", "ancestor_code").agg(F.min("distance").alias("distance")).checkpoint()
+    return found
 
 
 def list_prefectures(roots: DataFrame, provinces: list[str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from wxforge.functions import (
     quoted_text, wall_clock_text,
 )
 from wxforge.functions.weather import DEFAULT_TZ
+from wxforge.operators.responses import is_json_object, is_success_code
 
 HOURLY = schemas.HOURLY_COLUMNS
 PROVENANCE = ["fetched_at", "month", "body_digest", "position"]
@@ -24,7 +25,7 @@ def decode_history(history: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     Output: the fourteen hourly columns plus provenance (fetched_at, month,
     body_digest, position).
     """
-    ok = history.where(F.col("status") == 200).select(
+    ok = history.where((F.col("status") == 200) & is_json_object(F.col("body"))).select(
         "key", "month", "fetched_at", "body_digest",
         F.from_json("body", schemas.HISTORY_BODY)["observations"].alias("obs"))
     rows = ok.select("key", "month", "fetched_at", "body_digest",
@@ -59,9 +60,10 @@ def decode_realtime(realtime: DataFrame, cities: DataFrame) -> DataFrame:
     object.  The area is the city-list name of the answer's location id;
     unknown ids give no row.  Empty or unreadable values are null.
     """
-    parsed = realtime.where(F.col("status") == 200).select(
+    answers = realtime.where((F.col("status") == 200) & is_json_object(F.col("body")) & is_success_code(F.col("body")))
+    parsed = answers.select(
         "key", "month", "fetched_at", "body_digest", F.from_json("body", schemas.REALTIME_BODY).alias("j"))
-    ok = parsed.where((F.col("j.code") == "200") & F.col("j.now").isNotNull())
+    ok = parsed.where(F.col("j.now").isNotNull())
     names = cities.select(F.col("location_id").alias("key"), F.col("location_name_zh").alias("area"))
 
     def n(field: str):

@@ -13,19 +13,26 @@ from wxforge.functions import date_cell, strip_text, temperature_cell
 
 # The item list of a daily page: the first <ul> of the tian_three block inside main_left.
 # The captured group includes the <ul> tags, so it is never empty when the list exists.
-DAILY_LIST = (r'(?s)<div\s+class="[^"]*\bmain_left\b[^"]*"[^>]*>.*?'
+DAILY_LIST = (r'(?s)<div\s+class="[^"]*\bmain_left\b[^"]*"[^>]*>(.*?)'
               r'<div\s+class="[^"]*\btian_three\b[^"]*"[^>]*>\s*(<ul\b[^>]*>.*?</ul>)')
 LIST_ITEM = r"(?s)<li\b[^>]*>(.*?)</li>"
 CELL = r"(?s)<div\b[^>]*>(.*?)</div>"
 # The table of the tablebox block on the city index page.
-INDEX_TABLE = r'(?s)<div\s+class="[^"]*\btablebox\b[^"]*"[^>]*>.*?(<table\b[^>]*>.*?</table>)'
+INDEX_TABLE = r'(?s)<div\s+class="[^"]*\btablebox\b[^"]*"[^>]*>(.*?)(<table\b[^>]*>.*?</table>)'
 ANCHOR = r'(?s)<a\b[^>]*?\bhref="([^"]*)"[^>]*>(.*?)</a>'
 STATION_ID = r'class="station-id">\((.+?)\)'
 
 
+def _inside(body: Column, pattern: str) -> Column:
+    """The second group of ``pattern`` if the div that it opens is still open where that group starts."""
+    tags = F.regexp_extract_all(F.regexp_extract(body, pattern, 1), F.lit(r"(?i)<(/?)div\b"), F.lit(1))
+    open_divs = F.aggregate(tags, F.lit(1), lambda n, end: F.when(n == 0, 0).when(end == "/", n - 1).otherwise(n + 1))
+    return F.when(open_divs > 0, F.nullif(F.regexp_extract(body, pattern, 2), F.lit("")))
+
+
 def daily_list(body: Column) -> Column:
     """The raw item list of a daily page, or null when the page has no such list."""
-    return F.nullif(F.regexp_extract(body, DAILY_LIST, 1), F.lit(""))
+    return _inside(body, DAILY_LIST)
 
 
 def daily_items(body: Column) -> Column:
@@ -82,7 +89,7 @@ def decode_daily_pages(pages: DataFrame) -> DataFrame:
 
 def index_table(body: Column) -> Column:
     """The tablebox table of a city index page, or null when the page has none."""
-    return F.nullif(F.regexp_extract(body, INDEX_TABLE, 1), F.lit(""))
+    return _inside(body, INDEX_TABLE)
 
 
 def index_anchors(body: Column) -> Column:

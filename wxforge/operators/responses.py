@@ -28,7 +28,15 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull()
+    """True for one JSON object with nothing after it."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
+def is_success_code(body: Column) -> Column:
+    """True if the answer's ``code`` is the text ``"200"``; the number 200 is not."""
+    code = F.try_variant_get(F.try_parse_json(body), "$.code", "variant")
+    return F.coalesce((F.schema_of_variant(code) == "STRING") & (F.try_variant_get(code, "$", "string") == "200"), F.lit(False))
 
 
 def has_key(body: Column, key: str) -> Column:
@@ -43,13 +51,12 @@ def failure_reason(kind: Column, status: Column, body: Column) -> Column:
     passes); ``no_container`` (daily page, city index); ``bad_date`` (daily page);
     ``no_station_id`` (location page).
     """
-    realtime_code = F.from_json(body, schemas.REALTIME_BODY)["code"]
     observations = F.from_json(body, schemas.HISTORY_BODY)["observations"]
     items = pages.daily_items(body)
     return (
         F.when(status != 200, F.lit("status"))
         .when(kind.isin(*JSON_KINDS) & ~is_json_object(body), F.lit("not_json"))
-        .when((kind == "realtime") & ~F.coalesce(realtime_code == "200", F.lit(False)), F.lit("code"))
+        .when((kind == "realtime") & ~is_success_code(body), F.lit("code"))
         .when((kind == "places") & ~has_key(body, "pois"), F.lit("no_pois"))
         .when((kind == "history") & observations.isNull(), F.lit("no_observations"))
         .when((kind == "daily_page") & pages.daily_list(body).isNull(), F.lit("no_container"))

@@ -48,7 +48,7 @@ def pending_seeds(first_seeds: DataFrame, stored: DataFrame, rejected: DataFrame
 
 def place_answers(places: DataFrame) -> DataFrame:
     """Per places key, its latest-fetched response with status 200 and a ``pois`` key, parsed."""
-    ok = places.where((F.col("status") == 200) & resp.has_key(F.col("body"), "pois"))
+    ok = places.where((F.col("status") == 200) & resp.is_json_object(F.col("body")) & resp.has_key(F.col("body"), "pois"))
     latest = resp.latest_per_key(resp.with_digest(ok) if "body_digest" not in ok.columns else ok, ["key"])
     return latest.select("key", "fetched_at", F.from_json("body", schemas.PLACES_BODY)["pois"].alias("pois"))
 
@@ -83,7 +83,7 @@ def station_row(picked_col: str = "picked") -> list:
         text_or_empty(p("cityname")).alias("city_name"),
         text_or_empty(p("adname")).alias("adname"),
         text_or_empty(p("address")).alias("address"),
-        F.coalesce(widen_adcode(text_or_empty(p("adcode"))), F.lit("")).alias("adcode"),
+        F.when(text_or_empty(p("adcode")) == "", F.lit("")).otherwise(widen_adcode(p("adcode"))).alias("adcode"),
         lon.alias("longitude"),
         lat.alias("latitude"),
         F.coalesce(remark, F.lit("")).alias("remark"),

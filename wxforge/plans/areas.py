@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wxforge.operators import areas as ops
 from wxforge.operators.conform import conform, split_violations
 from wxforge.sinks import tables as sinks
-from wxforge.sources.tables import Tables
+from wxforge.sources.tables import Tables, table_path
 
 
 def flat_areas(t: Tables) -> DataFrame:
@@ -25,12 +25,12 @@ def load_area_table(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_areas(spark: SparkSession, root: str, location: str, quarantine_path: str,
                    now: dt.datetime | None = None) -> DataFrame:
-    """Write the area table with id and create_time; rows breaking limits go to the quarantine."""
+    """Write the area table with id and create_time, in place of an earlier one; rows breaking limits go to the quarantine."""
     flat = load_area_table(spark, root)
     conformed = conform(flat, "area", now or dt.datetime.now()).persist()
     ok, bad = split_violations(conformed)
     ok = ok.withColumn("id", F.xxhash64("code", "ord"))
-    sinks.append_table(ok.select("id", "code", "name", "level", "pcode", "ord", "create_time"), location, "area")
+    sinks.replace_table(ok.select("id", "code", "name", "level", "pcode", "ord", "create_time"), table_path(location, "area"))
     sinks.quarantine(bad.select(F.lit("area").alias("kind"), F.col("code").alias("key"), F.lit(None).cast("date").alias("month"),
                F.lit(None).cast("int").alias("status"), F.lit(None).cast("timestamp").alias("fetched_at"),
                F.array_join("violations", "; ").alias("reason"),
@@ -180,7 +180,7 @@ edges AS (SELECT DISTINCT code, pcode AS parent FROM nd WHERE pcode <> '' AND pc
 anc(code, ancestor_code, distance) AS (
   SELECT code, parent, 1 FROM edges
   UNION
-  SELECT a.code, e.parent, a.distance + 1 FROM anc a JOIN edges e ON e.code = a.ancestor_code WHERE a.distance < 64
+  SELECT a.code, e.parent, a.distance + 1 FROM anc a JOIN edges e ON e.code = a.ancestor_code
 )
 SELECT code, ancestor_code, CAST(min(distance) AS INTEGER) AS distance FROM anc GROUP BY code, ancestor_code
 """

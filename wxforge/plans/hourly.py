@@ -11,6 +11,7 @@ from wxforge import schemas
 from wxforge.functions import archive_file_name, compact_date, epoch_to_local, instant_to_local
 from wxforge.operators import areas as area_ops, calendar, hourly, pages, responses as resp
 from wxforge.operators.conform import conform, split_violations
+from wxforge.operators.small_side import broadcast_if_small
 from wxforge.plans import areas as area_sql
 from wxforge.plans.areas import build_slug_map, hourly_names, level2_nodes
 from wxforge.plans.common import AS_OF, TZ, as_date
@@ -54,9 +55,10 @@ def history_candidates(t: Tables, tz: str = TZ) -> tuple[DataFrame, DataFrame]:
     """(one decoded, area-coded row per city-hour, areas quarantined as unmatched or ambiguous)."""
     history = _history(t)
     decoded = hourly.decode_history(history, tz)
-    matched = archive_area_codes(history, t)
+    ensure_checkpoint_dir(t.spark)
+    matched = archive_area_codes(history, t).checkpoint()
     unique = matched.where(F.col("status") == "unique").select("area", F.col("code").alias("_code"))
-    coded = decoded.join(unique, "area").withColumn("code", F.col("_code")).drop("_code")
+    coded = decoded.join(broadcast_if_small(unique), "area").withColumn("code", F.col("_code")).drop("_code")
     return hourly.pick_per_hour(coded, latest=True), matched.where(F.col("status") != "unique")
 
 
@@ -85,6 +87,15 @@ def load_history_archive(spark: SparkSession, root: str, tz: str = TZ) -> DataFr
     return rows.select(*HOURLY)
 
 
+def failed_hours(bad: DataFrame) -> DataFrame:
+    """Quarantine rows for hourly rows that break a limit of the stored table."""
+    return bad.select(F.lit("hourly_row").alias("kind"), F.col("area").alias("key"),
+                      F.trunc(F.to_date("obs_time"), "MM").alias("month"), F.lit(None).cast("int").alias("status"),
+                      F.lit(None).cast("timestamp").alias("fetched_at"),
+                      F.array_join("violations", "; ").alias("reason"),
+                      F.to_json(F.struct(*HOURLY)).alias("body"))
+
+
 def append_hourly(rows: DataFrame, weather_hour_path: str, quarantine_path: str, now: dt.datetime) -> DataFrame:
     """Conform hourly rows, append the good ones with id and create_time, quarantine the rest."""
     spark = rows.sparkSession
@@ -93,11 +104,7 @@ def append_hourly(rows: DataFrame, weather_hour_path: str, quarantine_path: str,
     ok, bad = split_violations(conformed)
     ok = sinks.assign_ids(ok, stored)
     sinks.append_rows(ok.select(*schemas.WEATHER_HOUR.fieldNames()), weather_hour_path)
-    sinks.quarantine(bad.select(F.lit("hourly_row").alias("kind"), F.col("area").alias("key"),
-                F.trunc(F.to_date("obs_time"), "MM").alias("month"), F.lit(None).cast("int").alias("status"),
-                F.lit(None).cast("timestamp").alias("fetched_at"),
-                F.array_join("violations", "; ").alias("reason"),
-                F.to_json(F.struct(*HOURLY)).alias("body")), quarantine_path, skip_stored=True)
+    sinks.quarantine(failed_hours(bad), quarantine_path, skip_stored=True)
     return conformed
 
 
@@ -439,7 +446,7 @@ def hourly_code_fill(weather_hour: DataFrame, matches: DataFrame) -> DataFrame:
     """Fill null or empty codes from the unique city-level match; other codes never change."""
     unique = matches.where(F.col("status") == "unique").select("area", F.col("code").alias("_m"))
     missing = F.col("code").isNull() | (F.col("code") == "")
-    return (weather_hour.join(unique, "area", "left")
+    return (weather_hour.join(broadcast_if_small(unique.checkpoint()), "area", "left")
             .withColumn("code", F.when(missing & F.col("_m").isNotNull(), F.col("_m")).otherwise(F.col("code")))
             .drop("_m"))
 

@@ -42,8 +42,8 @@ def replace_table(df: DataFrame, path: str) -> str:
 
     The new content is written completely to a staging folder next to the
     table first; only then is the old folder moved aside and the staging folder
-    renamed into place, so readers see the old or the new table, never a half
-    write.  The previous version is kept at the returned path.
+    renamed into place.  If that fails, the old folder is put back.  Between the two
+    renames ``read_parquet`` waits instead of taking the table for an empty one.  The previous version is kept at the returned path.
     """
     spark = df.sparkSession
     stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S")
@@ -56,6 +56,8 @@ def replace_table(df: DataFrame, path: str) -> str:
         if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous)):
             raise RuntimeError(f"could not move {path} aside")
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(previous)):
+            fs.rename(jvm.org.apache.hadoop.fs.Path(previous), target)
         raise RuntimeError(f"could not move {staging} to {path}")
     return previous
 

@@ -63,6 +63,7 @@ def read_hourly_csv(spark: SparkSession, path: str) -> DataFrame:
         for f in schemas.HOURLY_ROW.fields
     ])
     df = (spark.read.schema(schema).option("header", True).option("nullValue", "None").option("emptyValue", "")
+          .option("escape", '"').option("multiLine", True)
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("enforceSchema", True)
           .option("mode", "PERMISSIVE").csv(path))
     return df.select(*schemas.HOURLY_ROW.fieldNames())

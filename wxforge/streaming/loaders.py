@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxforge import schemas
 from wxforge.operators import areas as area_ops, hourly, responses as resp
+from wxforge.operators.conform import conform, split_violations
 from wxforge.plans.common import AS_OF, TZ
 from wxforge.plans.daily import DAILY_COLUMNS, daily_rows_to_load
+from wxforge.plans.hourly import failed_hours
 from wxforge.sinks import tables as sinks
 from wxforge.sources.tables import read_parquet, stream_source_path
 from wxforge.functions.weather import wall_clock
@@ -91,13 +93,13 @@ def daily_page_stream(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def _hourly_append(spark: SparkSession, rows: DataFrame, stored_paths: list[str], target: str,
-                   now: dt.datetime | None) -> None:
+                   quarantine_path: str, now: dt.datetime | None) -> None:
     stored = stored_union(spark, stored_paths, schemas.WEATHER_HOUR)
     rows = rows.persist()
     new = hourly.new_hours(rows, _bounded(stored, rows, "obs_time", "obs_time"))
-    stamped = sinks.assign_ids(
-        new.withColumn("create_time", wall_clock(now or dt.datetime.now())), stored)
-    sinks.append_rows(stamped.select(*schemas.WEATHER_HOUR.fieldNames()), target)
+    ok, bad = split_violations(conform(new, "weather_hour", now or dt.datetime.now()))
+    sinks.append_rows(sinks.assign_ids(ok, stored).select(*schemas.WEATHER_HOUR.fieldNames()), target)
+    sinks.quarantine(failed_hours(bad), quarantine_path, skip_stored=True)
     rows.unpersist()
 
 
@@ -125,7 +127,7 @@ def history_stream(spark: SparkSession, source: str, area_tree: DataFrame, targe
             F.concat(F.lit("area "), F.col("status")).alias("reason")), quarantine_path, skip_stored=True)
         unique = matched.where(F.col("status") == "unique").select("area", F.col("code").alias("_code"))
         coded = decoded.join(unique, "area").withColumn("code", F.col("_code")).drop("_code")
-        _hourly_append(spark, hourly.pick_per_hour(coded, latest=False), stored_paths, target, now)
+        _hourly_append(spark, hourly.pick_per_hour(coded, latest=False), stored_paths, target, quarantine_path, now)
         matched.unpersist()
         history.unpersist()
 
@@ -151,7 +153,7 @@ def realtime_stream(spark: SparkSession, source: str, cities: DataFrame, target:
         answers = resp.with_digest(batch).persist()
         sinks.quarantine(resp.failed_responses(answers), quarantine_path, skip_stored=True)
         decoded = hourly.decode_realtime(answers, cities).join(allowed, "area", "left_semi")
-        _hourly_append(spark, hourly.pick_per_hour(decoded, latest=False), stored_paths, target, now)
+        _hourly_append(spark, hourly.pick_per_hour(decoded, latest=False), stored_paths, target, quarantine_path, now)
         answers.unpersist()
 
     stream = read_response_stream(spark, source, "realtime", max_files_per_trigger)
