@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxforge.llm import decontamination, mixing, privacy, quality_rules, simhash
-from wxforge.llm.text import broadcast_if_small, unused_name, word_count
+from wxforge.llm.text import unused_name, word_count
+from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir, new_scratch_dir
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxforge.llm.text import broadcast_if_small, unused_name
+from wxforge.llm.text import unused_name
+from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir
 
 BUCKET_ROWS, COARSE = 256, 4096

@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxforge.llm.text import broadcast_if_small, text_or_empty
+from wxforge.llm.text import text_or_empty
+from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir
 
 GRAM, REACH, KEY = 8, 64, 64

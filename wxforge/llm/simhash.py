@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxforge.llm.components import connected_components
-from wxforge.llm.text import broadcast_if_small, folded_words, unused_name
+from wxforge.llm.text import folded_words, unused_name
+from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir
 
 HASH_SEED = 42

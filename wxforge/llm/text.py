@@ -48,8 +48,3 @@ def unused_name(table: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem += "_"
     return stem
-
-
-def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``table`` with a broadcast hint if its counted rows allow one; else Spark shuffles both sides."""
-    return F.broadcast(table) if table.count() <= max_rows else table
