@@ -31,9 +31,9 @@ from wxforge.llm.text import text_or_empty
 from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir
 
-GRAM, REACH, KEY = 8, 64, 64
+GRAM, REACH, KEY = 8, 32, 64
 TRIGGERS_PER_PHRASE = 4
-BITS = 1 << 28
+BITS = 1 << 27
 PAGE = 4096
 SLICE = 500
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -107,13 +107,18 @@ def trigger_keys(texts: DataFrame) -> DataFrame:
 
 
 def _maybe_repeated(rolling: Rolling, triggers: np.ndarray, keys: np.ndarray, marks: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``length`` bytes whether it holds a marked key."""
-    marked = triggers[:len(keys)][_is_marked(keys, marks)]
-    before = np.zeros(rolling.size + 2, dtype=np.int32)
-    before[marked + 1] = 1
-    before = np.cumsum(before)
+    """For each window of ``length`` bytes whether it can occur elsewhere: all its keys are marked.
+
+    Only triggers count that the window's own bytes determine, as the others may be missing elsewhere.
+    """
+    seen = _is_marked(keys, marks)
+    positions = np.zeros((2, rolling.size + 2), dtype=np.int32)
+    positions[0, triggers[:len(keys)][seen] + 1] = 1
+    positions[1, triggers[:len(keys)][~seen] + 1] = 1
+    before = np.cumsum(positions, axis=1)
     starts = np.arange(rolling.size - length + 1)
-    return before[starts + length - KEY + 1] > before[starts]
+    marked, unmarked = before[:, starts + length - KEY + 1] - before[:, starts + REACH]
+    return (marked > 0) & (unmarked == 0)
 
 
 def phrase_entries(texts: DataFrame, bitmap, length: int, with_bytes: bool) -> DataFrame:
@@ -177,10 +182,10 @@ def _merged(spans: list) -> list[int]:
 def repeated_runs(documents: DataFrame, length: int = 200) -> DataFrame:
     """(text_key, runs) for every distinct text with bytes covered by a repeated string of ``length`` bytes.
 
-    ``length`` must be at least 200: a window has to hold a whole key behind a trigger that its own bytes determine.
+    A window has to hold a whole key behind a trigger that its own bytes determine, so ``length`` has a lower limit.
     """
-    if length < 2 * REACH + KEY + GRAM:
-        raise ValueError(f"length must be at least {2 * REACH + KEY + GRAM}")
+    if length < 2 * REACH + KEY:
+        raise ValueError(f"length must be at least {2 * REACH + KEY}")
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text")
     bitmap = documents.sparkSession.sparkContext.broadcast(repeated_bitmap(trigger_keys(texts)))
