@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group."""
-    return simhash.one_per_group(docs, simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2))
+    return simhash.one_per_group(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -42,6 +42,13 @@ def test_near_duplicate_groups_match_all_pairs(spark):
         assert row.component_id == min(ids, default=None)
 
 
+def test_one_document_stays_of_each_group(spark):
+    rows = ODD + [(100 + i, _words(60, 1)) for i in range(200)] + [(None, _words(60, 1)), (100, _words(60, 1)), (7, _words(60, 2))]
+    kept = simhash.one_per_group(spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS + ", keep string"))
+    assert kept.columns == ["doc_id", "text", "keep"]
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 3, None, 7, 100])
+
+
 def test_questions_with_other_values_are_found(spark):
     asked = "Yesterday the farmer Anna sold 12 apples for 30 euros and then Anna bought 7 km of rope for her barn."
     renamed = asked.replace("Anna", "Bob").replace("12", "99")

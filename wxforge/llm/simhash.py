@@ -116,31 +116,48 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return shards.select("members").mapInPandas(search, "node long, other long").distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """(doc_id, text_key, fingerprint, group_key, component_id) for every row of ``documents``.
+def text_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, text_key, fingerprint) for every row of ``documents``; ``text_key`` hashes the row's text."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                            fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+
 
-    ``group_key`` names the group, ``component_id`` is its smallest doc_id, and ``text_key`` hashes the row's text.
+def fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, group_key, component_id) for every distinct fingerprint of ``text_fingerprints``.
+
+    ``group_key`` names the group, and ``component_id`` is its smallest doc_id.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    prints = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
-                              fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     nodes = connected_components(fingerprint_links(distinct, max_distance))
     linked = distinct.join(nodes, distinct.fingerprint == nodes.node).select("fingerprint", "component", "first_id")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    groups = (distinct.join(linked.join(smallest, "component").select("fingerprint", "component", "smallest_id"), "fingerprint", "left")
-              .select("fingerprint", F.coalesce("component", "fingerprint").alias("group_key"),
-                      F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("smallest_id")).alias("component_id")))
-    return prints.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "group_key", "component_id")
+    return (distinct.join(linked.join(smallest, "component").select("fingerprint", "component", "smallest_id"), "fingerprint", "left")
+            .select("fingerprint", F.coalesce("component", "fingerprint").alias("group_key"),
+                    F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("smallest_id")).alias("component_id")))
 
 
-def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``documents`` with the smallest doc_id of each near-duplicate group, without repeats of a row."""
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """(doc_id, text_key, fingerprint, group_key, component_id) for every row of ``documents``."""
+    prints = text_fingerprints(documents, shingle_words)
+    return (prints.join(fingerprint_groups(prints, max_distance), "fingerprint")
+            .select("doc_id", "text_key", "fingerprint", "group_key", "component_id"))
+
+
+def one_per_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The rows of ``documents`` with the smallest doc_id of each near-duplicate group, without repeats of a row.
+
+    Each fingerprint is reduced to its first row before groups are looked up, so many copies of one text never meet in one task.
+    """
+    prints = text_fingerprints(documents, shingle_words)
+    row = F.struct("doc_id", "text_key", "count")
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    rows = groups.groupBy("group_key", "doc_id", "text_key").count()
-    first = rows.groupBy("group_key").agg(F.min_by(F.struct("doc_id", "text_key", "count"), rank).alias("keep")).select("keep.*")
+    first = (prints.groupBy("fingerprint", "doc_id", "text_key").count()
+             .groupBy("fingerprint").agg(F.min_by(row, rank).alias("first")).select("fingerprint", "first.*"))
     keep, text_key = unused_name(documents, "keep"), unused_name(documents, "text_key")
-    first = broadcast_if_small(first.select(F.struct("doc_id", "text_key", "count").alias(keep)).checkpoint())
+    first = (first.join(fingerprint_groups(prints, max_distance), "fingerprint")
+             .groupBy("group_key").agg(F.min_by(row, rank).alias(keep)).select(keep))
+    first = broadcast_if_small(first.checkpoint())
     kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col(f"{keep}.doc_id")) & (F.xxhash64("text") == F.col(f"{keep}.text_key")))
     repeated = kept.where(F.col(f"{keep}.count") > 1).withColumn(text_key, F.col(f"{keep}.text_key")).dropDuplicates(["doc_id", text_key])
     return kept.where(F.col(f"{keep}.count") == 1).select(*documents.columns).unionByName(repeated.select(*documents.columns))
