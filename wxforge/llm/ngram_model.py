@@ -7,8 +7,9 @@ lookup probes the levels until one is missing.
 
 Texts are tokenised in chunks of bounded size, each with its own small vocabulary, so
 that only distinct words travel.  The filter consists of parts, one for each slice of
-the pair hashes; more text makes more parts, not larger ones.  Parts are broadcast in
-blocks of bounded size, and a text's score is the sum over blocks.
+the pair hashes; more text makes more parts, not larger ones.  Each chunk sends its
+distinct pairs to their parts once and gets one byte back for each, so the work grows
+in proportion to the text.
 
 A text's tokens are its words, with only A-Z lower-cased, and one end.  Null and empty
 texts have just the end.  Repeated rows get equal scores, and rows without an id keep
@@ -30,8 +31,8 @@ from wxforge.llm.text import folded_words
 from wxforge.session import new_scratch_dir
 
 END = b"\n"
-CHUNK_TOKENS, PART_TOKENS, BLOCK_PARTS = 1_500_000, 2_000_000, 16
-BITS_PER_PAIR, PROBES = 12, 4
+CHUNK_TOKENS, PART_TOKENS = 1_500_000, 2_000_000
+BITS_PER_ENTRY, PROBES = 12, 4
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 CHUNK_TYPE = ("chunk long, doc_ids array<string>, learns array<boolean>, lengths array<int>, tokens array<int>, "
@@ -83,9 +84,9 @@ def _bits(pairs: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
 
 def build_part(pairs: np.ndarray, counts: np.ndarray) -> bytes:
     """The filter of one part: each pair once for every level up to its own."""
-    size = max(64, BITS_PER_PAIR * len(pairs) // 8 * 8)
-    filled = np.zeros(size, dtype=bool)
     levels = np.log2(counts).astype(int) + 1
+    size = max(64, BITS_PER_ENTRY * int(levels.sum()) // 8 * 8)
+    filled = np.zeros(size, dtype=bool)
     for level in range(1, levels.max(initial=0) + 1):
         for at in _bits(pairs[levels >= level], level, size):
             filled[at] = True
@@ -93,8 +94,8 @@ def build_part(pairs: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 def probe_part(part: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The middle of each pair's level of counts; 0 if the pair was not seen."""
-    counts, alive = np.zeros(len(pairs)), np.arange(len(pairs))
+    """The highest level of each pair; 0 if the pair was not seen."""
+    found, alive = np.zeros(len(pairs), dtype=np.uint8), np.arange(len(pairs))
     for level in range(1, 64):
         hit = np.ones(len(alive), dtype=bool)
         for at in _bits(pairs[alive], level, 8 * len(part)):
@@ -102,12 +103,16 @@ def probe_part(part: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         alive = alive[hit]
         if not len(alive):
             break
-        counts[alive] = 1.5 * 2 ** (level - 1) - 0.5
-    return counts
+        found[alive] = level
+    return found
 
 
-def _part_of(pairs: np.ndarray, n_parts: int) -> np.ndarray:
-    return (pairs >> np.uint64(40)).astype(np.int64) % n_parts
+def _by_part(pairs: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts pairs beside others of their part, the parts that have pairs, and where each but the first starts."""
+    part = (pairs >> np.uint64(40)).astype(np.int64) % n_parts
+    order = np.argsort(part, kind="stable")
+    numbers, starts = np.unique(part[order], return_index=True)
+    return order, numbers, starts[1:]
 
 
 def pair_filter(chunks: DataFrame, n_parts: int) -> DataFrame:
@@ -117,22 +122,39 @@ def pair_filter(chunks: DataFrame, n_parts: int) -> DataFrame:
             for row in batch.itertuples():
                 _, pairs = _pairs(row.words, row.tokens, row.lengths)
                 distinct, counts = np.unique(pairs[np.repeat(row.learns.astype(bool), row.lengths)], return_counts=True)
-                part = _part_of(distinct, n_parts)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
-                for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if b > a:
-                        yield pd.DataFrame({"part": [number], "pairs": [distinct[order[a:b]].view(np.int64)], "counts": [counts[order[a:b]]]})
+                order, numbers, starts = _by_part(distinct, n_parts)
+                if len(numbers):
+                    yield pd.DataFrame({"part": numbers, "pairs": np.split(distinct[order].view(np.int64), starts),
+                                        "counts": np.split(counts[order], starts)})
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         pairs, place = np.unique(np.concatenate(group.pairs.tolist()), return_inverse=True)
         counts = np.bincount(place, weights=np.concatenate(group.counts.tolist()))
         return pd.DataFrame({"part": [group.part.iloc[0]], "bits": [build_part(pairs.view(np.uint64), counts)]})
 
-    return (chunks.select("learns", "lengths", "tokens", "words").mapInPandas(count, "part int, pairs array<long>, counts array<long>")
+    return (chunks.select("learns", "lengths", "tokens", "words").mapInPandas(count, "part int, pairs array<long>, counts array<int>")
             .groupBy("part").applyInPandas(build, "part int, bits binary"))
 
 
+def pair_levels(chunks: DataFrame, parts: DataFrame, n_parts: int) -> DataFrame:
+    """(chunk, levels): for every part in order, the level of each of the chunk's distinct pairs, one byte each."""
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                distinct = np.unique(_pairs(row.words, row.tokens, row.lengths)[1])
+                order, numbers, starts = _by_part(distinct, n_parts)
+                yield pd.DataFrame({"chunk": row.chunk, "part": numbers, "pairs": np.split(distinct[order].view(np.int64), starts)})
+
+    def answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        part = np.frombuffer(stored.bits.iloc[0] if len(stored) else bytes(8), dtype=np.uint8)
+        return pd.DataFrame({"chunk": asked.chunk, "part": asked.part,
+                             "levels": [probe_part(part, pairs.view(np.uint64)).tobytes() for pairs in asked.pairs]})
+
+    asked = chunks.select("chunk", "lengths", "tokens", "words").mapInPandas(ask, "chunk long, part int, pairs array<long>")
+    answers = asked.groupBy("part").cogroup(parts.groupBy("part")).applyInPandas(answer, "chunk long, part int, levels binary")
+    return answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "levels"))).getField("levels").alias("levels"))
+
+
 def score_texts(documents: DataFrame, pair_weight: float = 0.2) -> DataFrame:
     """(doc_id, learns, n_tokens, n_known, train_tokens, base_score, score) for every row of (doc_id, text, learns).
 
@@ -152,47 +174,33 @@ def score_texts(documents: DataFrame, pair_weight: float = 0.2) -> DataFrame:
     learned, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     known = stored(words.select("chunk", "at", "word").join(totals, "word").groupBy("chunk")
                    .agg(F.collect_list("at").alias("known_at"), F.collect_list("total").alias("known")), "known")
-    n_parts = max(1, -(-learned // PART_TOKENS))
-    parts = stored(pair_filter(chunks, n_parts), "parts")
+    n_parts = max(1, -(-chunks.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0] // PART_TOKENS))
+    levels = stored(pair_levels(chunks, stored(pair_filter(chunks, n_parts), "parts"), n_parts), "levels")
     unseen_total = learned + 0.5 * (distinct + 1)
 
-    def score_block(first: int) -> DataFrame:
-        rows = parts.where(F.col("part").between(first, first + BLOCK_PARTS - 1)).collect()
-        block = spark.sparkContext.broadcast({row.part: np.frombuffer(row.bits, dtype=np.uint8) for row in rows})
-
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for row in batch.itertuples():
-                    total = np.zeros(len(row.words))
-                    if row.known_at is not None:
-                        total[row.known_at] = row.known
-                    before, pairs = _pairs(row.words, row.tokens, row.lengths)
-                    count, context = total[row.tokens], total[before]
-                    single = (count + 0.5) / unseen_total
-                    part, logs = _part_of(pairs, n_parts), np.zeros(len(pairs))
-                    for number in range(first, min(first + BLOCK_PARTS, n_parts)):
-                        at = np.flatnonzero(part == number)
-                        seen = np.zeros(len(at))
-                        possible = np.minimum(count[at], context[at]) > 0
-                        if number in block.value:
-                            seen[possible] = probe_part(block.value[number], pairs[at[possible]])
-                        seen = np.minimum(seen, np.minimum(count[at], context[at]))
-                        mixed = pair_weight * seen / np.maximum(context[at], 1) + (1 - pair_weight) * single[at]
-                        logs[at] = np.log10(np.where(context[at] > 0, mixed, single[at]))
-                    starts = np.cumsum(row.lengths) - row.lengths
-                    yield pd.DataFrame({
-                        "chunk": row.chunk, "at": np.arange(len(starts)), "doc_id": row.doc_ids, "learns": row.learns.astype(bool),
-                        "n_tokens": row.lengths.astype(np.int64), "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
-                        "base_score": np.add.reduceat(np.log10(single), starts), "score": np.add.reduceat(logs, starts)})
-
-        schema = "chunk long, at int, doc_id string, learns boolean, n_tokens long, n_known long, base_score double, score double"
-        scored = stored(chunks.drop("counts").join(known, "chunk", "left").mapInPandas(score, schema), f"scores-{first}")
-        block.destroy()
-        return scored
-
-    first_block, *others = [score_block(first) for first in range(0, n_parts, BLOCK_PARTS)]
-    for other in others:
-        partial = other.select("chunk", "at", F.col("score").alias("more"))
-        first_block = first_block.join(partial, ["chunk", "at"]).withColumn("score", F.col("score") + F.col("more")).drop("more")
-    return first_block.select(F.col("doc_id").cast("long").alias("doc_id"), "learns", "n_tokens", "n_known",
-                              F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                total = np.zeros(len(row.words))
+                if row.known_at is not None:
+                    total[row.known_at] = row.known
+                before, pairs = _pairs(row.words, row.tokens, row.lengths)
+                count, context = total[row.tokens], total[before]
+                single = (count + 0.5) / unseen_total
+                pairs, place = np.unique(pairs, return_inverse=True)
+                level = np.zeros(len(pairs))
+                level[_by_part(pairs, n_parts)[0]] = np.frombuffer(b"".join(row.levels), dtype=np.uint8)
+                middle = np.where(level > 0, 1.5 * 2 ** (level - 1) - 0.5, 0)
+                seen = np.minimum(middle[place], np.minimum(count, context))
+                mixed = pair_weight * seen / np.maximum(context, 1) + (1 - pair_weight) * single
+                starts = np.cumsum(row.lengths) - row.lengths
+                yield pd.DataFrame({
+                    "doc_id": row.doc_ids, "learns": row.learns.astype(bool), "n_tokens": row.lengths.astype(np.int64),
+                    "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+                    "base_score": np.add.reduceat(np.log10(single), starts),
+                    "score": np.add.reduceat(np.log10(np.where(context > 0, mixed, single)), starts)})
+
+    schema = "doc_id string, learns boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = chunks.drop("counts").join(known, "chunk", "left").join(levels, "chunk").mapInPandas(score, schema)
+    return scored.select(F.col("doc_id").cast("long").alias("doc_id"), "learns", "n_tokens", "n_known",
+                         F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
