@@ -107,12 +107,11 @@ def probe_part(part: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return found
 
 
-def _by_part(pairs: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that puts pairs beside others of their part, the parts that have pairs, and where each but the first starts."""
-    part = (pairs >> np.uint64(40)).astype(np.int64) % n_parts
-    order = np.argsort(part, kind="stable")
-    numbers, starts = np.unique(part[order], return_index=True)
-    return order, numbers, starts[1:]
+def _parts_of(distinct: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that sorted pairs fall into, and where each but the first starts; parts are ranges of hashes."""
+    part = ((distinct >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(part)) + 1
+    return part[np.append(0, starts)] if len(part) else part, starts
 
 
 def pair_filter(chunks: DataFrame, n_parts: int) -> DataFrame:
@@ -122,10 +121,10 @@ def pair_filter(chunks: DataFrame, n_parts: int) -> DataFrame:
             for row in batch.itertuples():
                 _, pairs = _pairs(row.words, row.tokens, row.lengths)
                 distinct, counts = np.unique(pairs[np.repeat(row.learns.astype(bool), row.lengths)], return_counts=True)
-                order, numbers, starts = _by_part(distinct, n_parts)
+                numbers, starts = _parts_of(distinct, n_parts)
                 if len(numbers):
-                    yield pd.DataFrame({"part": numbers, "pairs": np.split(distinct[order].view(np.int64), starts),
-                                        "counts": np.split(counts[order], starts)})
+                    yield pd.DataFrame({"part": numbers, "pairs": np.split(distinct.view(np.int64), starts),
+                                        "counts": np.split(counts, starts)})
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         pairs, place = np.unique(np.concatenate(group.pairs.tolist()), return_inverse=True)
@@ -142,8 +141,8 @@ def pair_levels(chunks: DataFrame, parts: DataFrame, n_parts: int) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 distinct = np.unique(_pairs(row.words, row.tokens, row.lengths)[1])
-                order, numbers, starts = _by_part(distinct, n_parts)
-                yield pd.DataFrame({"chunk": row.chunk, "part": numbers, "pairs": np.split(distinct[order].view(np.int64), starts)})
+                numbers, starts = _parts_of(distinct, n_parts)
+                yield pd.DataFrame({"chunk": row.chunk, "part": numbers, "pairs": np.split(distinct.view(np.int64), starts)})
 
     def answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         part = np.frombuffer(stored.bits.iloc[0] if len(stored) else bytes(8), dtype=np.uint8)
@@ -187,9 +186,8 @@ def score_texts(documents: DataFrame, pair_weight: float = 0.2) -> DataFrame:
                 before, pairs = _pairs(row.words, row.tokens, row.lengths)
                 count, context = total[row.tokens], total[before]
                 single = (count + 0.5) / unseen_total
-                pairs, place = np.unique(pairs, return_inverse=True)
-                level = np.zeros(len(pairs))
-                level[_by_part(pairs, n_parts)[0]] = np.frombuffer(b"".join(row.levels), dtype=np.uint8)
+                _, place = np.unique(pairs, return_inverse=True)
+                level = np.frombuffer(b"".join(row.levels), dtype=np.uint8).astype(float)
                 middle = np.where(level > 0, 1.5 * 2 ** (level - 1) - 0.5, 0)
                 seen = np.minimum(middle[place], np.minimum(count, context))
                 mixed = pair_weight * seen / np.maximum(context, 1) + (1 - pair_weight) * single
