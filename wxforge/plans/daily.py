@@ -11,15 +11,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxforge.functions import run_window
 from wxforge.operators import calendar, pages, responses as resp
+from wxforge.operators.conform import conform, split_violations
 from wxforge.plans.common import AS_OF, as_date
 from wxforge.session import ensure_checkpoint_dir
 from wxforge.sinks import tables as sinks
 from wxforge.sources.tables import Tables, read_parquet
 from wxforge import schemas
-from wxforge.functions.weather import wall_clock
 
 DAILY_COLUMNS = ["area_name", "wdate", "max_temp", "min_temp", "weather", "wind"]
 
@@ -88,14 +89,20 @@ def plan_daily_fetch(spark: SparkSession, root: str, as_of=AS_OF, allow: list[st
 
 
 def full_daily_backfill_plan(spark: SparkSession, root: str, as_of=AS_OF, done: list[str] | None = None,
-                             allow: list[str] | None = None) -> DataFrame:
-    """Full run: every month since 2011 with missing days, for listed areas not yet finished."""
+                             allow: list[str] | None = None, ledger: str | None = None) -> DataFrame:
+    """Full run: every month since 2011 with missing days, for listed areas not yet finished.
+
+    Finished areas are those in ``done`` and in the table that ``record_finished_areas`` keeps at ``ledger``.
+    """
     t = Tables(spark, root)
     listing = city_listing(t)
     if allow is not None:
         listing = listing.where(F.col("area_name").isin(list(allow)))
     if done:
         listing = listing.where(~F.col("area_name").isin(list(done)))
+    if ledger:
+        finished = read_parquet(spark, ledger, T.StructType([T.StructField("area_name", T.StringType())]))
+        listing = listing.join(finished, "area_name", "left_anti")
     first, last = run_window("full", as_date(as_of))
     return calendar.fetch_plan(listing, t.weather, first, last, as_of)
 
@@ -172,7 +179,7 @@ def load_report(pages_df: DataFrame, weather: DataFrame, inserted_rows: DataFram
 
 def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str, quarantine_path: str,
                    as_of=AS_OF, now: dt.datetime | None = None, on_error: str = "quarantine") -> DataFrame:
-    """Fill daily gaps: quarantine failed pages, append new area-days, return the load report.
+    """Fill daily gaps: quarantine failed pages and rows that break a limit, append new area-days, return the load report.
 
     A rerun over the same input appends nothing, because the stored table is
     read again and the new rows are anti-joined against it.
@@ -184,10 +191,13 @@ def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str,
     weather = read_parquet(spark, weather_path, schemas.WEATHER)
     # Both are written out before the append: recomputing them afterwards (for
     # example after losing an executor) would see the appended rows.
-    new_rows = daily_rows_to_load(pages_df, weather, as_of).checkpoint(eager=True)
+    new_rows, bad = split_violations(conform(daily_rows_to_load(pages_df, weather, as_of), "weather", now).checkpoint(eager=True))
     report = load_report(pages_df, weather, new_rows, as_of).checkpoint(eager=True)
     sinks.quarantine(resp.failed_responses(pages_df), quarantine_path, skip_stored=True)
-    stamped = sinks.assign_ids(new_rows.withColumn("update_time", wall_clock(now)), weather)
+    sinks.quarantine(bad.select(F.lit("daily_row").alias("kind"), F.col("area_name").alias("key"),
+                                F.trunc("wdate", "MM").alias("month"), F.array_join("violations", "; ").alias("reason"),
+                                F.to_json(F.struct(*DAILY_COLUMNS)).alias("body")), quarantine_path, skip_stored=True)
+    stamped = sinks.assign_ids(new_rows, weather)
     sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), weather_path)
     return report
 

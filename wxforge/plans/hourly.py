@@ -109,15 +109,19 @@ def append_hourly(rows: DataFrame, weather_hour_path: str, quarantine_path: str,
 
 
 def run_load_history(spark: SparkSession, root: str, weather_hour_path: str, quarantine_path: str,
-                     now: dt.datetime | None = None, tz: str = TZ, on_error: str = "quarantine") -> DataFrame:
+                     now: dt.datetime | None = None, tz: str = TZ, on_error: str = "quarantine",
+                     responses: DataFrame | None = None) -> DataFrame:
     """Load the archive: quarantine failed answers and unmatched areas, append new city-hours.
 
-    Returns the appended rows (materialized before the append).  A rerun
+    ``responses`` replaces the landed answers below ``root``, for example by those of
+    ``read_archive_responses``.  Returns the appended rows (materialized before the append).  A rerun
     appends nothing, since the stored table is re-read and anti-joined.
     """
     now = now or dt.datetime.now()
     ensure_checkpoint_dir(spark)
     t = Tables(spark, root)
+    if responses is not None:
+        t.responses = responses
     stored = read_parquet(spark, weather_hour_path, schemas.WEATHER_HOUR)
     candidates, unmatched = history_candidates(t, tz)
     sinks.check_failures(resp.failed_responses(t.responses_of("history")).select("key", "month", "reason")
@@ -242,6 +246,14 @@ def cities_without_station_id(spark: SparkSession, root: str) -> DataFrame:
         "area", "slug", F.lit("no_station_id").alias("reason"))
 
 
+def run_plan_history(spark: SparkSession, root: str, quarantine_path: str, **window) -> DataFrame:
+    """Quarantine the cities without a station id, once each, and plan the requests of all others."""
+    lost = cities_without_station_id(spark, root)
+    sinks.quarantine(lost.select(F.lit("location_page").alias("kind"), F.col("area").alias("key"), "reason"),
+                     quarantine_path, skip_stored=True)
+    return plan_history_fetch(spark, root, **window)
+
+
 def history_areas_not_loaded(spark: SparkSession, root: str) -> DataFrame:
     """Cities with landed archive months but no stored hourly row yet."""
     t = Tables(spark, root)

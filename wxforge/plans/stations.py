@@ -107,9 +107,10 @@ def merge_rejected_names(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_stations(spark: SparkSession, root: str, station_path: str, rejected_path: str,
                       quarantine_path: str, now: dt.datetime | None = None,
-                      on_error: str = "quarantine") -> DataFrame:
-    """Append new stations (id, update_time), then the newly rejected names, then quarantine bad rows.
+                      on_error: str = "quarantine", seeds: DataFrame | None = None) -> DataFrame:
+    """Append new stations (id, update_time), quarantine bad rows, then record the newly rejected names.
 
+    ``seeds`` replaces the stored seeds below ``root``, for example by those of ``read_station_seeds``.
     Returns the appended stations.  Answers without ``pois`` are failures and go
     to the quarantine, not the ledger; candidates breaking a length limit are
     quarantined (once) and stay pending.
@@ -117,18 +118,25 @@ def run_load_stations(spark: SparkSession, root: str, station_path: str, rejecte
     now = now or dt.datetime.now()
     ensure_checkpoint_dir(spark)
     t = Tables(spark, root)
+    if seeds is not None:
+        t.station_seeds = seeds
     sinks.check_failures(resp.failed_responses(t.responses_of("places")).select("key", "month", "reason"),
                          on_error, "geocoder answers")
     stored = read_parquet(spark, station_path, schemas.STATION)
     ledger = read_parquet(spark, rejected_path, schemas.REJECTED_STATIONS)
     rows = new_station_rows(t, stored, ledger).checkpoint(eager=True)
     rejected = rejected_query_names(t, stored, ledger).checkpoint(eager=True)
-    conformed = conform(rows, "station", now).checkpoint(eager=True)
-    ok, bad = split_violations(conformed)
-    appended = sinks.assign_ids(ok, stored).checkpoint(eager=True)
-    sinks.append_rows(appended.select(*schemas.STATION.fieldNames()), station_path)
+    appended = _append_stations(rows, stored, station_path, quarantine_path, now)
     sinks.record_keys(rejected, rejected_path, "station_name")
     sinks.quarantine(resp.failed_responses(t.responses_of("places")), quarantine_path, skip_stored=True)
+    return appended
+
+
+def _append_stations(rows: DataFrame, stored: DataFrame, station_path: str, quarantine_path: str, now: dt.datetime) -> DataFrame:
+    """Append the rows that fit the stored table and quarantine the others; returns what was appended."""
+    ok, bad = split_violations(conform(rows, "station", now).checkpoint(eager=True))
+    appended = sinks.assign_ids(ok, stored).checkpoint(eager=True)
+    sinks.append_rows(appended.select(*schemas.STATION.fieldNames()), station_path)
     sinks.quarantine(bad.select(F.lit("station").alias("kind"), F.col("station_name").alias("key"),
                                 F.array_join("violations", "; ").alias("reason"),
                                 F.to_json(F.struct(*STATION_COLUMNS)).alias("body")),
@@ -138,16 +146,30 @@ def run_load_stations(spark: SparkSession, root: str, station_path: str, rejecte
 
 def load_stations_from_dump(spark: SparkSession, root: str) -> DataFrame:
     """Stations from the whole geocoder dump: the first candidate typed exactly as a railway station."""
-    answers = ops.pick_candidate(ops.place_answers(Tables(spark, root).responses_of("places")), "exact")
+    return _dump_stations(ops.pick_candidate(ops.place_answers(Tables(spark, root).responses_of("places")), "exact"))
+
+
+def _dump_stations(answers: DataFrame) -> DataFrame:
     rows = answers.where(F.col("outcome") == "picked").select("key", *ops.station_row())
     best = rows.groupBy("station_name").agg(F.min_by(F.struct(*STATION_COLUMNS), "key").alias("r"))
     return best.select("r.*")
 
 
-def dump_keys_without_station(spark: SparkSession, root: str) -> DataFrame:
-    """Dump keys without an exact railway candidate (quarantined by the dump load)."""
-    answers = ops.pick_candidate(ops.place_answers(Tables(spark, root).responses_of("places")), "exact")
-    return answers.where(F.col("outcome") != "picked").select("key", F.col("outcome").alias("reason"))
+def run_load_station_dump(places: DataFrame, station_path: str, quarantine_path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Append the stations of a geocoder dump that are not stored yet; quarantine keys without a railway station.
+
+    ``places`` has ``key`` and ``pois``, as from ``read_place_dump`` or ``place_answers``.  A rerun adds nothing.
+    """
+    spark = places.sparkSession
+    ensure_checkpoint_dir(spark)
+    stored = read_parquet(spark, station_path, schemas.STATION)
+    answers = ops.pick_candidate(places, "exact")
+    rows = _dump_stations(answers).join(stored.select("station_name"), "station_name", "left_anti").checkpoint(eager=True)
+    appended = _append_stations(rows, stored, station_path, quarantine_path, now or dt.datetime.now())
+    sinks.quarantine(answers.where(F.col("outcome") != "picked").select(
+        F.lit("places").alias("kind"), "key", F.col("outcome").alias("reason"), F.to_json("pois").alias("body")),
+        quarantine_path, skip_stored=True)
+    return appended
 
 
 def new_station_collisions(spark: SparkSession, root: str) -> DataFrame:

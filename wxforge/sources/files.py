@@ -29,6 +29,20 @@ def read_history_archive(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_archive_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The same archive files as rows of the ``responses`` table, ready for the archive load.
+
+    The file's modification time stands for the time it was fetched.
+    """
+    files = spark.read.text(f"{root.rstrip('/')}/*/*.json", wholetext=True).select(
+        "value", F.split("_metadata.file_path", "/").alias("parts"), F.col("_metadata.file_modification_time").alias("fetched_at"))
+    return files.select(
+        F.lit("history").alias("kind"),
+        F.url_decode(F.replace(F.element_at("parts", -2), F.lit("+"), F.lit("%2B"))).alias("key"),
+        F.try_to_date(F.regexp_extract(F.element_at("parts", -1), r"^(\d{4}-\d{1,2})\.json$", 1), "yyyy-M").alias("month"),
+        F.lit(200).alias("status"), "fetched_at", F.col("value").alias("body"))
+
+
 def read_area_tree(spark: SparkSession, path: str) -> DataFrame:
     """A JSON array of root areas, each with nested ``children`` kept as raw JSON text."""
     return (spark.read.schema(schemas.AREA_NODE).option("multiLine", True).json(path)
@@ -105,6 +119,11 @@ def read_seed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     )
 
 
+def read_station_seeds(spark: SparkSession, path: str) -> DataFrame:
+    """Station seeds from a CSV, with the file order as ``line_no``."""
+    return read_seed_csv(spark, path, ["station_name", "city_name"]).withColumnRenamed("input_order", "line_no")
+
+
 def read_name_list(spark: SparkSession, path: str, column: str = "station_name") -> DataFrame:
     """One name per line; a missing file gives an empty table."""
     if not path_exists(spark, path):
