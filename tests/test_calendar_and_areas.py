@@ -112,6 +112,17 @@ def test_prefectures_short_names(spark):
     assert areas.list_prefectures(roots).where(F.col("province") == "乙省").count() == 1
 
 
+def test_longest_dictionary_word_from_the_left_gives_the_readings(spark):
+    readings = spark.createDataFrame([("长", "zhang", 1), ("长", "chang", 2), ("沙", "sha", 1), ("乐", "le", 1), ("乐", "la", 1), ("安", "an", 1)],
+                                     "char string, reading string, rank int")
+    words = spark.createDataFrame([("长沙", ["chang", "sha"]), ("沙乐安", ["sa", "yue", "an"]), ("乐安", ["yao", "an"]), ("长沙乐", ["x", None, "y"]),
+                                   ("安长", ["an"]), ("安安", None), ("沙", ["no"])], "word string, readings array<string>")
+    n = names(spark, ["长沙市", "长沙乐安市", "沙乐安", "沙乐安县", "长", "", "长x长", "安长安安市", "长沙市"], "name")
+    got = sorted(tuple(r) for r in areas.romanize_by_words(n, readings, words).collect())
+    assert got == sorted([("长沙市", "changsha"), ("长沙乐安市", "changshayaoan"), ("沙乐安", "shala"), ("沙乐安县", "sayuean"), ("长", ""),
+                          ("", ""), ("长x长", "zhangx"), ("安长安安市", "anzhanganan")])
+
+
 def test_context_readings_from_dictionary_words(spark):
     readings = spark.createDataFrame([("宝", "nian", 1), ("岚", "kong", 1), ("岚", "bao", 2), ("河", "nang", 1)],
                                      "char string, reading string, rank int")

@@ -149,6 +149,37 @@ def romanize_names(names: DataFrame, readings: DataFrame, overrides: DataFrame)
                     F.col("override").isNotNull().alias("overridden")))
 
 
+def romanize_by_words(names: DataFrame, readings: DataFrame, words: DataFrame) -> DataFrame:
+    """(name, slug): each name without its last character, read by a pronunciation dictionary.
+
+    From the left, the longest dictionary word that starts at a character gives the
+    readings of its characters; where none does, the character takes its rank-1 reading
+    (the smallest if several) or stays as it is.  Words of one character, or without
+    exactly one reading per character, are ignored.
+    """
+    usable = ((F.char_length("word") > 1) & (F.size("readings") == F.char_length("word"))
+              & F.forall("readings", lambda reading: reading.isNotNull()))
+    known = words.where(usable).select(F.col("word").alias("part"), F.array_join("readings", "").alias("reading")).unionByName(
+        readings.where((F.col("rank") == 1) & (F.char_length("char") == 1)).select(F.col("char").alias("part"), "reading"))
+    known = known.where(F.col("reading").isNotNull()).groupBy("part").agg(F.min("reading").alias("reading"))
+
+    short = short_area_name(F.col("name"))
+    length = F.char_length(short)
+    parts = F.when(length > 0, F.flatten(F.transform(F.sequence(F.lit(1), length), lambda at: F.transform(
+        F.sequence(F.lit(1), length - at + 1), lambda n: F.struct(at.alias("at"), n.alias("n"), F.substring(short, at, n).alias("part"))))))
+    read = (names.select("name").distinct().select("name", F.explode_outer(parts).alias("p")).select("name", "p.*").join(known, "part", "left")
+            .where(F.col("reading").isNotNull() | F.coalesce(F.col("n") == 1, F.lit(True))))
+    longest = read.groupBy("name", "at").agg(F.max_by(F.struct("n", F.coalesce("reading", "part").alias("piece")), "n").alias("best"))
+
+    def go_on(done: Column, here: Column) -> Column:
+        taken = F.struct((here["at"] + here["best"]["n"]).alias("next"), F.concat(done["slug"], here["best"]["piece"]).alias("slug"))
+        return F.when(here["at"] >= done["next"], taken).otherwise(done)
+
+    start = F.struct(F.lit(1).alias("next"), F.lit("").alias("slug"))
+    return longest.groupBy("name").agg(F.aggregate(
+        F.array_sort(F.collect_list(F.struct("at", "best"))), start, go_on, lambda done: done["slug"]).alias("slug"))
+
+
 def _with_substrings(df: DataFrame, col: str, out: str) -> DataFrame:
     return df.withColumn(out, F.explode(substrings(F.col(col))))
 

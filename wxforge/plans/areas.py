@@ -251,12 +251,34 @@ BUILD_SLUG_MAP_SQL = f"WITH {_ROMANIZED.strip()} SELECT name, slug FROM romanize
 
 
 def romanize_names_by_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Romanize every area name of the tree, choosing polyphonic readings from word context.
-
-    The whole-name slugs serve as the word dictionary: the reading each
-    polyphonic character takes next to a neighbour in a known word is reused
-    for the same neighbour elsewhere.
-    """
+    """Romanize every area name of the tree, without its last character, by the words of the pronunciation dictionary."""
     t = Tables(spark, root)
-    names = ops.tree_nodes(t.area_tree).select("name").where(F.col("name").isNotNull()).distinct()
-    return ops.romanize_in_context(names, t.readings, t.slug_overrides)
+    names = ops.tree_nodes(t.area_tree).select("name").where(F.col("name").isNotNull())
+    return ops.romanize_by_words(names, t.readings, t.word_readings)
+
+
+ROMANIZE_NAMES_BY_DICTIONARY_SQL = f"""
+WITH RECURSIVE {_TREE_NODES},
+names AS (SELECT DISTINCT name, substring(name, 1, greatest(length(name) - 1, 0)) AS short FROM nodes WHERE name IS NOT NULL),
+r1 AS (SELECT char, min(reading) AS reading FROM readings WHERE rank = 1 GROUP BY char),
+words AS (
+  SELECT word, array_to_string(readings, '') AS reading FROM word_readings
+  WHERE length(word) > 1 AND len(readings) = length(word) AND list_count(readings) = len(readings)
+),
+starts AS (SELECT name, short, unnest(range(1, length(short) + 1)) AS i FROM names),
+parts AS (SELECT name, i, unnest(range(2, length(short) - i + 2)) AS n, short FROM starts),
+longest AS (
+  SELECT p.name, p.i, max(p.n) AS n, arg_max(w.reading, p.n) AS reading
+  FROM parts p JOIN words w ON w.word = substring(p.short, p.i, p.n) GROUP BY p.name, p.i
+),
+here AS (
+  SELECT s.name, s.i, coalesce(l.n, 1) AS n, coalesce(l.reading, r.reading, substring(s.short, s.i, 1)) AS piece
+  FROM starts s LEFT JOIN longest l ON l.name = s.name AND l.i = s.i LEFT JOIN r1 r ON r.char = substring(s.short, s.i, 1)
+),
+walk(name, short, i, slug) AS (
+  SELECT name, short, CAST(1 AS BIGINT), '' FROM names
+  UNION ALL
+  SELECT w.name, w.short, w.i + h.n, w.slug || h.piece FROM walk w JOIN here h ON h.name = w.name AND h.i = w.i
+)
+SELECT name, slug FROM walk WHERE i = length(short) + 1
+"""

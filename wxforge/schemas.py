@@ -113,6 +113,11 @@ SLUG_OVERRIDES = T.StructType([
     T.StructField("slug", T.StringType()),
 ])
 
+WORD_READINGS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("readings", T.ArrayType(T.StringType())),
+])
+
 CITY_LIST = T.StructType([
     T.StructField("location_id", T.StringType()),
     T.StructField("location_name_en", T.StringType()),

@@ -23,6 +23,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "area_tree": schemas.AREA_TREE,
     "readings": schemas.READINGS,
     "slug_overrides": schemas.SLUG_OVERRIDES,
+    "word_readings": schemas.WORD_READINGS,
     "city_list": schemas.CITY_LIST,
     "station_seeds": schemas.STATION_SEEDS,
     "rejected_stations": schemas.REJECTED_STATIONS,
