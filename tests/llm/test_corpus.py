@@ -60,6 +60,19 @@ def test_questions_with_other_values_are_found(spark):
     assert decontamination.contaminated_documents(documents.limit(0), questions.limit(0)).count() == 0
 
 
+def test_short_questions_and_names_at_sentence_starts_are_found(spark):
+    mean = "Find the mean of 12, 15, 18, 21, 24 and 30."
+    apples = "Anna has 12 apples. Bob gives her 7 more. How many apples does Anna have?"
+    rows = [(1, f"Exercise one. {mean} Then rest."), (2, "Now find the mean of 2, 5, 8, 1, 4 and 3."), (3, "Look: What is 12 times 15? I ask."),
+            (4, "what is 3 times 4"), (5, "Maria has 15 apples. Carl gives her 3 more. How many apples does Maria have?"),
+            (6, "Maria has 15 apples. Carl gives her 3 more. How many apples does Peter have?"), (7, "12 15 18 21 24 30 1 2 3 4 5 6 7 8 9"),
+            (8, "the capital of France"), (9, "Name the capital of France"), (10, apples.lower()), (11, "We add 7 8")]
+    questions = [(1, mean), (2, "What is 12 times 15?"), (3, apples), (4, "Name the capital of France."), (5, "Add 5 6")]
+    found = decontamination.contaminated_documents(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(questions, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.exact) for r in found.collect()) == [
+        (1, 1, True), (2, 1, False), (3, 2, True), (4, 2, False), (5, 3, False), (9, 4, True), (10, 3, True)]
+
+
 @pytest.mark.parametrize("text", [
     None, "", "a@b.c_d@e.f", "@a@b.cc@d.e.f x@y", "1.2.3.4.5 300.1.1.1 001.002.003.0255", "+49 (30) 123-4567 ++1 23 45678 90 (",
     "4111 1111 1111 1111@x.com 4111-1111-1111-1111", "é😀 a@b.co 😀 +1 555 123 4567."])

@@ -1,14 +1,17 @@
 """Benchmark questions leaked into documents, also with other numbers, names or units.
 
-Texts are reduced to templates: a number, a name within a sentence and a unit
-behind a number become typed placeholders; case and punctuation are dropped.
-Windows of template words are joined by hash.  Along one alignment of document
-and question, every replaced value must stand for one value of the question.
+Texts are reduced to templates: a number, a name and a unit behind a number become
+typed placeholders; case and punctuation are dropped.  As a capital at the start of a
+sentence may or may not begin a name, there is one template with these words and one
+with placeholders for them.  Windows of template words and of plain words are joined by
+hash.  Along one alignment of document and question, every replaced value must stand for
+one value of the question.
 
 Rows without text match nothing; rows without an id are reported with a null id.
-Repeated rows are reported once.  A question shorter than one window is never
-matched, as so few words recur by chance.  Windows made mostly of placeholders
-do not count.  Everything runs on built-in column functions.
+Repeated rows are reported once.  A question shorter than one window is a window of its
+own.  Windows made of placeholders say little: with other values, a question is found
+only by several of its own words; word for word, it is always found.
+Everything runs on built-in column functions.
 """
 
 from __future__ import annotations
@@ -19,50 +22,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxforge.llm.text import plain_text, plain_words, text_or_empty
+from wxforge.session import ensure_checkpoint_dir
 
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons oz lb lbs ml l liter liters litre litres "
          "second seconds minute minutes hour hours day days week weeks month months year years percent euro euros dollar dollars").split()
 
 NAME_PATTERN = r"\p{Lu}(?<=[\p{Ll},] \p{Lu})\p{Ll}+"
+CAPITALISED_PATTERN = r"\p{Lu}(?<![\p{L}\p{N}]\p{Lu})\p{Ll}+"
 NUMBER_PATTERN = rf"(?<![\p{{L}}\p{{N}}])[0-9]+(?=(?:{'|'.join(UNITS)})?(?: |$))"
 UNIT_PATTERN = rf"(?<=\x02 ?)(?:{'|'.join(UNITS)})(?= |$)"
 
 
-def _template(text: Column) -> Column:
-    plain = plain_text(F.regexp_replace(text, NAME_PATTERN, NAME))
+def _template(text: Column, names: str) -> Column:
+    plain = plain_text(F.regexp_replace(text, names, NAME))
     numbered = F.regexp_replace(F.regexp_replace(plain, NUMBER_PATTERN, NUMBER), UNIT_PATTERN, UNIT)
     return F.when(plain.rlike("[0-9]"), numbered).otherwise(plain)
 
 
-def _window_hashes(words: Column, width: int) -> Column:
-    """Hashes of all runs of ``width`` words; the one-element arrays keep inner arrays from being computed for each window."""
+def _window_hashes(words: Column, widths: list[int]) -> Column:
+    """For each width, the hashes of the runs that start at each word; at the end of the text they are shorter.
+
+    The one-element arrays keep inner arrays from being computed for each window.
+    """
     def windows(hashes: Column) -> Column:
-        following = lambda first, at: F.xxhash64(first, *[F.get(hashes, at + k) for k in range(1, width)])
-        return F.when(F.size(hashes) >= width, F.slice(F.transform(hashes, following), 1, F.size(hashes) - width + 1))
+        following = lambda width: lambda first, at: F.xxhash64(first, *[F.get(hashes, at + k) for k in range(1, width)])
+        return F.concat(*[F.transform(hashes, following(width)) for width in widths])
 
     return F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), windows)[0]
 
 
-def _templates(texts: DataFrame, *keys: Column) -> DataFrame:
-    """Template words, and the plain words wherever they differ."""
-    template, text = _template(F.col("text")), F.col("text")
-    return (texts.select(*keys, text_or_empty(text).alias("text"))
-            .select(*[k for k in texts.select(*keys).columns], F.xxhash64("text").alias("text_key"), "text", template.alias("template"))
-            .withColumn("plain", F.when(F.col("template").rlike("[\x01\x02\x03]"), plain_words(plain_text(text))))
-            .withColumn("words", plain_words(F.col("template"))).drop("text", "template"))
+def _word_forms(texts: DataFrame, key: str) -> DataFrame:
+    """The plain words of each text, and those of both templates; all three have the same length."""
+    text = F.col("text")
+    return (texts.select(key, text_or_empty(text).alias("text"))
+            .select(key, F.xxhash64("text").alias("text_key"), plain_words(plain_text(text)).alias("plain"),
+                    plain_words(_template(text, NAME_PATTERN)).alias("words"), plain_words(_template(text, CAPITALISED_PATTERN)).alias("masked")))
 
 
 def benchmark_windows(benchmark: DataFrame, width: int, min_literals: int) -> DataFrame:
-    """One row per window of each distinct question."""
-    questions = _templates(benchmark, F.col("item_id")).dropDuplicates(["item_id", "text_key"])
-    literals = F.size(F.filter("item_template", lambda w: ~w.rlike("^[\x01\x02\x03]+$")))
-    return (questions.select("item_id", F.col("text_key").alias("item_key"), "words", "plain",
-                             F.size("words").alias("n_words"), F.posexplode(_window_hashes(F.col("words"), width)))
-            .select("item_id", "item_key", F.col("col").alias("window"), F.col("pos").alias("item_at"),
-                    (F.col("n_words") - width + 1).alias("item_windows"), F.slice("words", F.col("pos") + 1, width).alias("item_template"),
-                    F.slice("plain", F.col("pos") + 1, width).alias("item_words"))
-            .where(literals >= min_literals).drop("item_template"))
+    """One row per different form of each window of each distinct question.
+
+    ``telling_windows`` counts the places whose template has at least two words of its own, and
+    ``needed_literals`` is how many different ones a match with other values must cover.
+    """
+    literals = lambda words: F.array_distinct(F.filter(words, lambda word: ~word.rlike("[\x01\x02\x03]")))
+    cut = lambda words: F.slice(words, F.col("item_at") + 1, F.col("width"))
+    questions = (_word_forms(benchmark, "item_id").dropDuplicates(["item_id", "text_key"]).where(F.size("plain") > 0)
+                 .withColumn("width", F.least(F.size("plain"), F.lit(width))).withColumn("item_windows", F.size("plain") - F.col("width") + 1))
+    places = questions.withColumn("item_at", F.explode(F.sequence(F.lit(0), F.col("item_windows") - 1)))
+    forms = (places.withColumn("item_words", cut(F.col("plain")))
+             .withColumn("form", F.explode(F.array_distinct(F.array("item_words", cut(F.col("words")), cut(F.col("masked"))))))
+             .withColumn("literals", literals(F.col("form"))).withColumn("same", F.col("form") == F.col("item_words"))
+             .where(F.col("same") | (F.size("literals") >= 2)))
+    hashes = F.transform("form", lambda word: F.xxhash64(word))
+    window = F.coalesce(*[F.when(F.col("width") == n, F.xxhash64(*[F.get(hashes, F.lit(k)) for k in range(n)])) for n in range(1, width + 1)])
+    telling = (forms.where(F.size("literals") >= 2).groupBy(F.col("item_id").alias("of"), F.col("text_key").alias("of_key"))
+               .agg(F.count_distinct("item_at").alias("telling_windows")))
+    own = F.greatest(F.lit(3), F.least(F.lit(min_literals), F.size(literals(F.col("masked")))))
+    return (forms.join(telling, F.col("item_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
+            .select("item_id", F.col("text_key").alias("item_key"), window.alias("window"), "item_at", "item_windows", "width", "item_words", "literals",
+                    F.coalesce("telling_windows", F.lit(0)).alias("telling_windows"), own.alias("needed_literals")))
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_literals: int = 5,
@@ -73,22 +93,30 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, width: in
     them, lie at one alignment.  ``text_key`` is the hash of the document's text.
     The question windows are broadcast in blocks of at most ``block_rows`` rows.
     """
-    questions = benchmark_windows(benchmark, width, min_literals)
+    ensure_checkpoint_dir(documents.sparkSession)
+    questions = benchmark_windows(benchmark, width, min_literals).checkpoint()
     blocks = max(1, -(-questions.count() // block_rows))
-    windows = (_templates(documents, F.col("doc_id"))
-               .select("doc_id", "text_key", "plain", _window_hashes(F.col("words"), width).alias("windows"))
-               .select("doc_id", "text_key", "plain", F.posexplode_outer("windows").alias("doc_at", "window")))
-    changed = F.filter(F.arrays_zip(F.col("item_words").alias("asked"), F.slice("plain", F.col("doc_at") + 1, width).alias("found")),
-                       lambda pair: pair.asked != pair.found)
+    widths = [width, *sorted(row.width for row in questions.select("width").distinct().collect() if row.width < width)]
+    forms = _word_forms(documents, "doc_id")
+    # Without placeholders the first template is the plain text.
+    unlike_plain = F.when(F.col("words") != F.col("plain"), _window_hashes(F.col("plain"), widths)).otherwise(F.array().cast("array<bigint>"))
+    windows = (forms.select("doc_id", "text_key", "plain", F.posexplode(F.concat(
+        _window_hashes(F.col("words"), widths), _window_hashes(F.col("masked"), widths), unlike_plain)).alias("pos", "window"))
+        .withColumn("doc_at", F.col("pos") % F.size("plain")))
+    changed = F.filter(F.arrays_zip(F.col("item_words").alias("asked"), F.slice("plain", F.col("doc_at") + 1, F.col("width")).alias("found")),
+                       lambda pair: ~pair.asked.eqNullSafe(pair.found))
     matches = reduce(DataFrame.unionByName, [
         windows.join(F.broadcast(questions.where(F.pmod("window", F.lit(blocks)) == block)), "window")
-        .select("doc_id", "text_key", "item_id", "item_key", "item_windows", "item_at",
-                (F.col("doc_at") - F.col("item_at")).alias("shift"), F.coalesce(changed, F.array()).alias("changed"))
+        .select("doc_id", "text_key", "item_id", "item_key", "item_windows", "telling_windows", "needed_literals", "item_at", "literals",
+                (F.col("doc_at") - F.col("item_at")).alias("shift"), changed.alias("changed"))
         for block in range(blocks)])
-    aligned = (matches.groupBy("doc_id", "text_key", "item_id", "item_key", "item_windows", "shift")
-               .agg(F.size(F.collect_set("item_at")).alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("changed"))).alias("changed")))
-    enough = F.col("n_windows") >= F.least(F.lit(min_windows), F.ceil(min_share * F.col("item_windows")))
+    aligned = (matches.groupBy("doc_id", "text_key", "item_id", "item_key", "item_windows", "telling_windows", "needed_literals", "shift")
+               .agg(F.size(F.collect_set("item_at")).alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("changed"))).alias("changed"),
+                    F.size(F.collect_set(F.when(F.size("changed") == 0, F.col("item_at")))).alias("same_windows"),
+                    F.size(F.array_distinct(F.flatten(F.collect_set("literals")))).alias("n_literals")))
+    enough = lambda found, of: found >= F.least(F.lit(min_windows), F.ceil(min_share * of))
     consistent = F.size("changed") == F.size(F.array_distinct("changed.asked"))
-    return (aligned.where(enough & consistent).groupBy("doc_id", "text_key", "item_id")
+    with_other_values = enough(F.col("n_windows"), F.col("telling_windows")) & (F.col("n_literals") >= F.col("needed_literals")) & consistent
+    return (aligned.where(enough(F.col("same_windows"), F.col("item_windows")) | with_other_values).groupBy("doc_id", "text_key", "item_id")
             .agg(F.max("n_windows").alias("n_windows"), F.max_by("item_windows", "n_windows").alias("item_windows"),
                  F.max(F.size("changed") == 0).alias("exact")))
