@@ -134,3 +134,16 @@ def test_licenses_and_pages(spark):
             "<footer>f</footer>")
     assert main_text.main_text(page) == "A & b\nOne two"
     assert main_text.main_text(None) == main_text.main_text("") == ""
+
+
+def test_articles_inside_flagged_elements_stay():
+    long = "A long sentence of the story that goes on for a while and says what happened on that day in the town. " * 2
+    body = f"<nav><a href=x>Home</a></nav><article><h1>Title</h1><p>{long}</p></article><footer>f</footer>"
+    want = f"Title\n{long.strip()}"
+    assert main_text.main_text(f"<html class='has-cookie-notice'><body>{body}</body></html>") == want
+    assert main_text.main_text(f"<div class='layout with-sidebar'>{body}</div>") == want
+    assert main_text.main_text(f"<div class='sidebar-layout'>{body}</div>") == want
+    assert main_text.main_text(f"<svg class='a/b' width='1'/><div class='ad'/>{body}<svg><text>no</text></svg>") == want
+    # Neighbours on both sides outweigh a class name; a lone advertisement stays out.
+    inner = f"<article><p>{long}</p><p class='share'>{long}</p><p>{long}</p><div class='ad'>{long}</div></article>"
+    assert main_text.main_text(inner) == "\n".join([long.strip()] * 3)

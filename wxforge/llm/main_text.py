@@ -4,7 +4,8 @@ A page is cut into blocks of text at block-level tags.  What surrounds a block (
 and class names), its length and its share of link text say how likely it is content:
 these are the capacities towards source and sink.  Edges between neighbouring blocks,
 stronger inside one parent, make similar places get the same label.  The minimum cut
-separates content from boilerplate.
+separates content from boilerplate.  Tags and class names are evidence, not a verdict:
+neighbours can outweigh them, and an article inside an element starts afresh.
 
 Null and empty pages have an empty text.  Unclosed tags end with their parent.
 Repeated rows get equal texts.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 # Elements whose inside is never read text.
 SILENT = "script|style|template|noscript|iframe|svg|title|textarea|select|button|object"
 MARKUP = re.compile(
-    rf"(?is)<!--.*?(?:-->|$)|<({SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*>.*?(?:</\1\s*>|$)|<[!?][^<>]*>"
+    rf"(?is)<!--.*?(?:-->|$)|<(?:{SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^<>\"'/]|/(?!>))*/>|<({SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*>.*?(?:</\1\s*>|$)|<[!?][^<>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>")
 BLOCK_TAGS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
                  "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -36,21 +37,38 @@ BOILERPLATE_NAMES = set(
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination "
     "popup promo promotion recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 CONTENT_NAMES = set("article content entry main post story".split())
+# A class such as has-sidebar or with-banner tells what stands inside the element, not what it is.
+HOLDS = re.compile(r"(?:has|have|with|without|no|hide|show)[-_]")
+# How much a place speaks for content: inside content, boilerplate, content-like elements of boilerplate, or none of them.
+CONTENT, BOILERPLATE, MIXED, UNKNOWN = 2.0, -3.0, -1.0, -0.5
 
 
 @dataclass
 class Block:
     text: str
     parent: int
-    boilerplate: bool
-    content: bool
+    place: float
     link_share: float
 
 
+def place_of(tag: str, attributes: str, around: float) -> float:
+    """How much an element speaks for content, given what the element around it says."""
+    given = [] if tag in ("html", "body") else [name for found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    names = {word for name in given if not HOLDS.match(name) for word in re.split(r"[^a-z]+", name)}
+    content, boilerplate = bool(names & CONTENT_NAMES), bool(names & BOILERPLATE_NAMES)
+    if tag in CONTENT_TAGS:
+        return CONTENT if not boilerplate else MIXED if content else BOILERPLATE
+    if boilerplate or tag in BOILERPLATE_TAGS and not (tag == "header" and around == CONTENT):
+        return BOILERPLATE
+    if content:
+        return MIXED if around in (BOILERPLATE, MIXED) else CONTENT
+    return around
+
+
 def page_blocks(html: str) -> list[Block]:
     """Non-empty blocks in page order."""
     blocks: list[Block] = []
-    open_tags = [("", 0, False, False)]
+    open_tags = [("", 0, UNKNOWN)]
     pieces: list[str] = []
     linked, in_link, number, at = 0, False, 0, 0
 
@@ -58,8 +76,8 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            _, parent, boilerplate, content = open_tags[-1]
-            blocks.append(Block(text, parent, boilerplate, content, min(1.0, linked / len(text))))
+            _, parent, place = open_tags[-1]
+            blocks.append(Block(text, parent, place, min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
@@ -82,17 +100,12 @@ def page_blocks(html: str) -> list[Block]:
                 depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
                 if depth:
                     del open_tags[depth:]
-            elif tag != "hr":
+            elif tag != "hr" and not match["rest"].endswith("/"):
                 if open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li":
                     open_tags.pop()
                 number += 1
-                _, _, boilerplate, content = open_tags[-1]
-                names = set() if tag == "body" else {n for found in NAMES.findall(match["rest"]) for n in re.split(r"[^a-z]+", "".join(found).lower())}
-                inner_header = tag == "header" and content
-                boilerplate |= (tag in BOILERPLATE_TAGS and not inner_header) or bool(names & BOILERPLATE_NAMES)
-                content |= tag in CONTENT_TAGS or bool(names & CONTENT_NAMES)
                 parent = open_tags[-1][1] if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else number
-                open_tags.append((tag, parent, boilerplate, content))
+                open_tags.append((tag, parent, place_of(tag, match["rest"], open_tags[-1][2])))
     add(html[at:])
     close_block()
     return blocks
@@ -100,10 +113,7 @@ def page_blocks(html: str) -> list[Block]:
 
 def capacities(block: Block) -> float:
     """How much more a block belongs to the content than to the boilerplate."""
-    if block.boilerplate:
-        return -8.0
-    own = min(len(block.text), 200) / 100 - 3 * block.link_share
-    return 8.0 + own if block.content else own - 0.5
+    return block.place + min(len(block.text), 200) / 100 - 3 * block.link_share
 
 
 def content_side(lean: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
