@@ -91,6 +91,19 @@ def test_personal_data_matches_plain_patterns(spark, text):
     assert [(s.kind, s.start, s.end) for s in spans] == want
 
 
+def test_names_beside_a_value_are_redacted_in_their_own_spelling(spark):
+    """The people and addresses are made up for the test."""
+    signed = "Anna O'Brien, Smith-Jones anna@example.com Acmeworks"
+    rows = [(10 + i, f"{_words(40, i)} {signed}") for i in range(5)]
+    once = _words(60, 99)
+    rows += [(100 + i, f"{once} {_words(1, i)} Peter Quill peter@example.com Starling") for i in range(20)]
+    found = privacy.personal_data(spark.createDataFrame(rows + ODD, DOCUMENTS))
+    texts = {r.doc_id: r.text for r in found.select("doc_id", privacy.without_spans(F.col("text"), F.col("spans")).alias("text")).collect()}
+    for i in range(5):
+        assert texts[10 + i] == f"{_words(40, i)} [term] [term], [term] [email] [term]"
+    assert texts[100].endswith("Peter Quill [email] Starling")
+
+
 def test_budgets_and_mix(spark):
     assert mixing.fit_budget([3, 3, 5, 8], 11) == [True, True, True, False]
     assert mixing.fit_budget([], 4) == [] and mixing.fit_budget([10], 4) == [False]

@@ -4,10 +4,10 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  A term near such a value can identify its owner even when the value is
 gone, so the corpus tells how much each term discloses: the share of all its
 occurrences that lie near one value.  Terms above a threshold, seen with the value
-in several different contexts, are removed or generalised like the value itself.
+in several documents, are removed or generalised like the value itself.
 
 Positions count code points from zero; ends are exclusive.  Null and empty texts
-hold nothing.  Repeated rows get equal results, and copies of one context count
+hold nothing.  Repeated rows get equal results, and near copies of one text count
 once.  Everything runs on built-in column functions.
 """
 
@@ -18,7 +18,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxforge.llm.text import plain_text, plain_words, text_or_empty
+from wxforge.llm.components import connected_components
+from wxforge.llm.text import SIGNS, plain_text, plain_words, text_or_empty
+from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir
 
 # A run of characters is entered only at its start, or where the last match ended:
@@ -31,6 +33,8 @@ KINDS = {
 }
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string>>"
 TERM = "term"
+ANY_SIGNS = "[" + "".join(f"\\{sign}" if sign.isascii() else sign for sign in SIGNS) + "]*+"
+BANDS, BAND_HASHES = 6, 3
 
 
 def _let(value: Column, use) -> Column:
@@ -93,36 +97,59 @@ def _word_matches(documents: DataFrame, terms: DataFrame, block_rows: int) -> Da
         words.join(F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)), "term") for block in range(blocks)])
 
 
+def _sketch(text: Column) -> Column:
+    """One hash per band of smallest shingle hashes: texts that share most of their three-word runs share one, others hardly ever."""
+    shingles = lambda words: F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+    smallest = lambda runs, seed: F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(seed))))
+    return _let(plain_words(plain_text(text)), lambda words: _let(shingles(words), lambda runs: F.array(*[
+        F.xxhash64(F.lit(band), *[smallest(runs, band * BAND_HASHES + k) for k in range(BAND_HASHES)]) for band in range(BANDS)])))
+
+
+def _near_copies(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of the texts with these hashes (text_key), all but one of each group of near copies."""
+    text = text_or_empty(F.col("text"))
+    links = (documents.select(F.xxhash64(text).alias("text_key"), text.alias("text")).join(broadcast_if_small(keys), "text_key", "left_semi")
+             .select(F.col("text_key").alias("node"), F.explode(_sketch(F.col("text"))).alias("other")).distinct())
+    groups = connected_components(links).join(keys, F.col("node") == F.col("text_key"))
+    return keys.join(groups.groupBy("component").agg(F.min("text_key").alias("text_key")), "text_key", "left_anti").checkpoint()
+
+
 def disclosing_terms(documents: DataFrame, min_share: float = 0.8, min_contexts: int = 3, words_around: int = 8,
                      block_rows: int = 1_000_000) -> DataFrame:
     """Terms (term, kind) of whose occurrences at least ``min_share`` lie within ``words_around`` words of one value.
 
-    A term must stand near the value in at least ``min_contexts`` different contexts, told
-    apart by the words next to the value, and no context may make up most of them: copies
-    of one text, even edited ones, prove nothing.
+    A term must stand near the value in at least ``min_contexts`` different texts.  Of
+    near copies of one text, only one counts: they prove nothing.
     The logarithm of the share against the value's own frequency is the information
     that the term gives about it, so a high share of a rare value is a high disclosure.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     reach = 12 * words_around
 
     def surroundings(text: Column, span: Column) -> Column:
         before = plain_words(plain_text(F.substring(text, F.greatest(span.start - reach, F.lit(0)) + 1, F.least(span.start, F.lit(reach)))))
         after = plain_words(plain_text(F.substring(text, span.end + 1, F.lit(reach))))
         near = F.concat(F.slice(F.reverse(before), 1, words_around), F.slice(after, 1, words_around))
-        return F.struct(F.xxhash64(span.kind, span.value).alias("value_key"), span.kind.alias("kind"), near.alias("near"),
-                        F.xxhash64(F.get(F.reverse(before), 0), F.get(after, 0)).alias("context"))
+        return F.struct(F.xxhash64(span.kind, span.value).alias("value_key"), span.kind.alias("kind"), span.start.alias("start"), near.alias("near"))
 
-    contexts = (documents.select(F.explode(_let(text_or_empty(F.col("text")), lambda text: F.transform(
-        value_spans(text), lambda span: surroundings(text, span)))).alias("context")).select("context.*"))
-    near = (contexts.select("value_key", "kind", "context", F.explode(F.array_distinct("near")).alias("term"))
+    text = text_or_empty(F.col("text"))
+    seen = (documents.select(F.xxhash64(text).alias("text_key"), F.explode(_let(text, lambda text: F.transform(
+        value_spans(text), lambda span: surroundings(text, span)))).alias("context")).select("text_key", "context.*").distinct().checkpoint())
+    shared = seen.groupBy("value_key").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= min_contexts)
+    seen = seen.join(shared, "value_key", "left_semi")
+    keys = seen.select("text_key").distinct().checkpoint()
+    copies = _near_copies(documents, keys)
+    near = (seen.join(copies, "text_key", "left_anti").select("value_key", "kind", "text_key", F.explode(F.array_distinct("near")).alias("term"))
             .where(F.col("term").rlike(r"^\p{L}{3,}$"))
-            .groupBy("value_key", "kind", "context", "term").count()
-            .groupBy("value_key", "kind", "term").agg(F.count("*").alias("contexts"), F.sum("count").alias("near"), F.max("count").alias("commonest"))
-            .where((F.col("contexts") >= min_contexts) & (2 * F.col("commonest") <= F.col("near")))
+            .groupBy("value_key", "kind", "term", "text_key").count()
+            .groupBy("value_key", "kind", "term").agg(F.count("*").alias("texts"), F.sum("count").alias("near"))
+            .where(F.col("texts") >= min_contexts)
             .groupBy("term").agg(F.max("near").alias("near"), F.max_by("kind", "near").alias("kind")).checkpoint())
     if near.isEmpty():
         return near.select("term", "kind")
-    occurrences = _word_matches(documents, near.select("term"), block_rows).groupBy("term").count()
+    occurrences = (_word_matches(documents, near.select("term"), block_rows).groupBy("doc_id", "text_key", "term").count()
+                   .groupBy("text_key", "term").agg(F.max("count").alias("count"))
+                   .join(copies, "text_key", "left_anti").groupBy("term").agg(F.sum("count").alias("count")))
     return near.join(occurrences, "term").where(F.col("near") >= min_share * F.col("count")).select("term", "kind").checkpoint()
 
 
@@ -133,8 +160,11 @@ def personal_data(documents: DataFrame, spans: str = "spans", block_rows: int =
     terms = disclosing_terms(documents, block_rows=block_rows, **disclosure)
     if terms.isEmpty():
         return documents.withColumn(spans, _let(text, value_spans))
+    # Terms are words without signs; in the text, signs may stand between their letters.  Longer terms go first.
+    spelling = lambda term: F.array_join(F.regexp_extract_all(term, F.lit("(?s)."), F.lit(0)), ANY_SIGNS)
     held = (_word_matches(documents, terms.select("term"), block_rows).groupBy("doc_id", "text_key")
-            .agg(F.array_join(F.collect_set("term"), "|").alias("terms")))
+            .agg(F.collect_set(F.struct((-F.length("term")).alias("order"), "term")).alias("terms"))
+            .withColumn("terms", F.array_join(F.transform(F.array_sort("terms"), lambda held: spelling(held.term)), "|")))
     keyed = documents.withColumn(spans, F.xxhash64("text"))
     joined = keyed.join(held, keyed["doc_id"].eqNullSafe(held["doc_id"]) & (keyed[spans] == held["text_key"]), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), held["terms"], F.lit(r")(?![\p{L}\p{N}])"))
