@@ -34,11 +34,12 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: in
 
     Sources are ordered by how soon they reach their cap.  One is capped if the words
     left by those before it would give it more than its cap; the others share the rest.
+    A source without words keeps its weight's place and has no row in the result.
     """
     everything = Window.partitionBy(F.lit(0))
     by_cap = everything.orderBy("reach", "source")
     cycle = F.array(*[F.lit(float(w)) for w in weights])
-    ranked = (sources.where("source_size > 0")
+    ranked = (sources
               .withColumn("rank", F.row_number().over(everything.orderBy(F.col("source").asc_nulls_last())) - 1)
               .withColumn("weight", F.get(cycle, F.col("rank") % len(weights)))
               .withColumn("cap", F.col("source_size") * float(max_repeats)).withColumn("reach", F.col("cap") / F.col("weight")))
@@ -48,7 +49,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: in
     shared = F.sum("source_size").over(everything) - F.sum(F.when(F.col("capped"), F.col("cap")).otherwise(0.0)).over(everything)
     sharing = F.sum(F.when(~F.col("capped"), F.col("weight")).otherwise(0.0)).over(everything)
     target = F.when(F.col("capped"), F.col("cap")).otherwise(shared * F.col("weight") / F.nullif(sharing, F.lit(0.0)))
-    return capped.select("source", "source_size", "n_buckets", F.least(target, "cap").alias("target"))
+    return capped.select("source", "source_size", "n_buckets", F.least(target, "cap").alias("target")).where("source_size > 0")
 
 
 def fit_budget(sizes: list[int], budget: float) -> list[bool]:
@@ -89,7 +90,7 @@ def mix_sources(documents: DataFrame, size: Column, order: Column, weights: tupl
     """
     ensure_checkpoint_dir(documents.sparkSession)
     sized = documents.select(F.col("source"), size.cast("long").alias("size"), order.alias("order"))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / BUCKET_ROWS).alias("n_buckets"))
+    sources = sized.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"), F.ceil(F.count("*") / BUCKET_ROWS).alias("n_buckets"))
     targets = source_targets(sources, weights, max_repeats).withColumnRenamed("source", "of").checkpoint()
     rest = F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size")
 
