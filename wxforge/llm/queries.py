@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.llm import compression, decontamination, licenses, main_text, mixing, ngram_model, privacy, quality_rules, repeats, simhash
+from wxforge.llm import (compression, decontamination, licenses, main_text, mixing, ngram_model, packing, privacy, quality_rules, repeats,
+                         simhash, vector_codes)
 from wxforge.llm.text import text_or_empty, word_count
+from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir
 
 
@@ -95,3 +100,25 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     scored = ngram_model.score_texts(documents.select("doc_id", "text", (~held_out).alias("learns")))
     return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pack_sequences(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens.
+
+    ``tokenizer_file`` defaults to the word-splitting vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    ids = packing.token_ids(spark, F.col("text"), tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = packing.token_pieces(documents, ids).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces)
+
+
+def encode_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A four-byte code for every embedding, with its error and the error of all embeddings of its label."""
+    vectors = vector_codes.whole_vectors(_table(spark, root, "embeddings"), F.col("embedding")).select("vec_id", "label", "vector")
+    coded, books = vector_codes.encode_vectors(vectors, "vec_id")
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    coded = coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")).checkpoint()
+    return (coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
