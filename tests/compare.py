@@ -9,7 +9,7 @@ import decimal
 import duckdb
 
 TABLES = ["area_tree", "readings", "slug_overrides", "city_list", "weather", "weather_hour",
-          "station_seeds", "station", "rejected_stations", "responses"]
+          "station_seeds", "station", "rejected_stations", "responses", "word_readings"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from wxforge.plans import areas, daily, hourly, stations
-from wxforge.sources.tables import Tables
+from wxforge.sources.tables import Tables, read_parquet
 
 NOW = dt.datetime(2024, 6, 15, 12, 0)
 
@@ -24,19 +24,19 @@ def test_replacing_tables_keeps_the_previous_version(spark, data_dir, scratch):
     t = Tables(spark, root)
     weather = copy_table(spark, root, "weather", scratch)
     previous = daily.run_compact_daily(spark, weather)
-    assert spark.read.parquet(weather).count() == t.weather.select("area_name", "wdate").distinct().count()
+    assert read_parquet(spark, weather).count() == t.weather.select("area_name", "wdate").distinct().count()
     assert spark.read.parquet(previous).count() == t.weather.count()
     daily.run_compact_daily(spark, weather)
-    assert spark.read.parquet(weather).count() == t.weather.select("area_name", "wdate").distinct().count()
+    assert read_parquet(spark, weather).count() == t.weather.select("area_name", "wdate").distinct().count()
 
     station = copy_table(spark, root, "station", scratch)
     stations.run_widen_station_adcodes(spark, station)
-    assert spark.read.parquet(station).where(F.char_length("adcode") == 6).count() == 0
-    assert spark.read.parquet(station).count() == t.station.count()
+    assert read_parquet(spark, station).where(F.char_length("adcode") == 6).count() == 0
+    assert read_parquet(spark, station).count() == t.station.count()
 
     hours = copy_table(spark, root, "weather_hour", scratch)
     hourly.run_fill_hourly_codes(spark, root, hours)
-    filled = spark.read.parquet(hours)
+    filled = read_parquet(spark, hours)
     assert filled.count() == t.weather_hour.count()
     assert filled.columns == t.weather_hour.columns
     missing_before = t.weather_hour.where(F.col("code").isNull() | (F.col("code") == "")).count()

@@ -51,6 +51,11 @@ def instant_to_local(ts: Column, tz: str = DEFAULT_TZ) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of a wall-clock hour.  ``date_trunc`` would read the time in the session's zone, where summer time skips hours."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def offset_time_to_local(s: Column) -> Column:
     """A minute-precision ISO time with an offset: the wall clock is kept, the offset dropped."""
     return F.left(s, F.lit(16)).try_cast("timestamp_ntz")

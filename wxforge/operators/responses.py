@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxforge import schemas
@@ -86,6 +86,18 @@ def dedupe_decoded(decoded: DataFrame, identity: list[str]) -> DataFrame:
     return decoded.dropDuplicates(identity)
 
 
+def order_among_ties(responses: DataFrame) -> DataFrame:
+    """(key, fetched_at, body_digest, tie) for different answers to one key fetched at the same time; ``tie`` counts up by body.
+
+    Only such answers are compared by their bodies; all others have no row here.
+    """
+    df = responses if "body_digest" in responses.columns else with_digest(responses)
+    same = ["key", "fetched_at"]
+    tied = df.groupBy(*same).agg(F.min("body_digest").alias("a"), F.max("body_digest").alias("b")).where("a <> b").select(*same)
+    bodies = df.join(tied, same, "left_semi").select(*same, "body_digest", "body").distinct()
+    return bodies.select(*same, "body_digest", F.row_number().over(Window.partitionBy(*same).orderBy("body")).alias("tie"))
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The most recently fetched row per key; ties go to the largest body digest.
 

@@ -135,10 +135,18 @@ def first_listing_per_day(decoded: DataFrame) -> DataFrame:
             .select("r.*"))
 
 
+def first_landed_days(pages_df: DataFrame, as_of) -> DataFrame:
+    """One row per area-day up to ``as_of`` that successful pages list, stored or not."""
+    return first_listing_per_day(pages.decode_daily_pages(pages_df).where(F.col("wdate") <= as_date(as_of)))
+
+
+def landed_days(t: Tables, as_of) -> DataFrame:
+    return first_landed_days(_daily_pages(t), as_of)
+
+
 def daily_rows_to_load(pages_df: DataFrame, weather: DataFrame, as_of) -> DataFrame:
     """Rows a daily load appends: decoded days up to ``as_of`` not yet stored for that exact name."""
-    decoded = pages.decode_daily_pages(pages_df).where(F.col("wdate") <= as_date(as_of))
-    picked = first_listing_per_day(decoded)
+    picked = first_landed_days(pages_df, as_of)
     stored = weather.select("area_name", "wdate").where(F.col("wdate") <= as_date(as_of))
     return picked.join(stored, ["area_name", "wdate"], "left_anti")
 
@@ -177,6 +185,15 @@ def load_report(pages_df: DataFrame, weather: DataFrame, inserted_rows: DataFram
                     "failed_pages"))
 
 
+def _append_daily(rows: DataFrame, stored: DataFrame, weather_path: str, quarantine_path: str, now: dt.datetime) -> None:
+    """Quarantine the daily rows that break a limit of the stored table and append the others with ids."""
+    ok, bad = split_violations(conform(rows, "weather", now))
+    sinks.quarantine(bad.select(F.lit("daily_row").alias("kind"), F.col("area_name").alias("key"),
+                                F.trunc("wdate", "MM").alias("month"), F.array_join("violations", "; ").alias("reason"),
+                                F.to_json(F.struct(*DAILY_COLUMNS)).alias("body")), quarantine_path, skip_stored=True)
+    sinks.append_rows(sinks.assign_ids(ok, stored).select(*schemas.WEATHER.fieldNames()), weather_path)
+
+
 def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str, quarantine_path: str,
                    as_of=AS_OF, now: dt.datetime | None = None, on_error: str = "quarantine") -> DataFrame:
     """Fill daily gaps: quarantine failed pages and rows that break a limit, append new area-days, return the load report.
@@ -191,14 +208,62 @@ def run_load_daily(spark: SparkSession, responses: DataFrame, weather_path: str,
     weather = read_parquet(spark, weather_path, schemas.WEATHER)
     # Both are written out before the append: recomputing them afterwards (for
     # example after losing an executor) would see the appended rows.
-    new_rows, bad = split_violations(conform(daily_rows_to_load(pages_df, weather, as_of), "weather", now).checkpoint(eager=True))
-    report = load_report(pages_df, weather, new_rows, as_of).checkpoint(eager=True)
+    rows = daily_rows_to_load(pages_df, weather, as_of).checkpoint(eager=True)
+    report = load_report(pages_df, weather, split_violations(conform(rows, "weather", now))[0], as_of).checkpoint(eager=True)
     sinks.quarantine(resp.failed_responses(pages_df), quarantine_path, skip_stored=True)
-    sinks.quarantine(bad.select(F.lit("daily_row").alias("kind"), F.col("area_name").alias("key"),
-                                F.trunc("wdate", "MM").alias("month"), F.array_join("violations", "; ").alias("reason"),
-                                F.to_json(F.struct(*DAILY_COLUMNS)).alias("body")), quarantine_path, skip_stored=True)
-    stamped = sinks.assign_ids(new_rows, weather)
-    sinks.append_rows(stamped.select(*schemas.WEATHER.fieldNames()), weather_path)
+    _append_daily(rows, weather, weather_path, quarantine_path, now)
+    return report
+
+
+def backfill_progress(t: Tables, finished: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """(report, new rows) of a full run over the listed areas that are not in ``finished``.
+
+    The report has one row per area: months with missing days, how many of them have a successful page, missing days
+    that any page of the area lists and those that none lists, and whether every planned month was fetched.
+    """
+    first, last = run_window("full", as_date(as_of))
+    areas = city_listing(t).select("area_name").distinct().join(finished, "area_name", "left_anti")
+    pages_df = _daily_pages(t)
+    gaps = calendar.missing_days(areas, t.weather, first, last, as_of)
+    landed = first_landed_days(pages_df, as_of).join(gaps, ["area_name", "wdate"], "left_semi")
+    fetched = (resp.classify_responses(pages_df).where(F.col("reason").isNull())
+               .select(F.col("key").alias("area_name"), "month", F.lit(True).alias("fetched")).distinct())
+    months = (gaps.join(landed.select("area_name", "wdate", F.lit(1).alias("found")), ["area_name", "wdate"], "left")
+              .groupBy("area_name", F.trunc("wdate", "MM").alias("month"))
+              .agg(F.count("*").alias("missing"), F.count("found").alias("inserted"))
+              .join(fetched, ["area_name", "month"], "left"))
+    counted = months.groupBy("area_name").agg(
+        F.count("*").cast("int").alias("n_planned"), F.count("fetched").cast("int").alias("n_fetched"),
+        F.sum("inserted").cast("int").alias("inserted"), F.sum(F.col("missing") - F.col("inserted")).cast("int").alias("still_missing"))
+    report = areas.join(counted, "area_name", "left").fillna(0).withColumn("finished", F.col("n_planned") == F.col("n_fetched"))
+    return report, landed
+
+
+FINISHED_AREAS = T.StructType([T.StructField("area_name", T.StringType())])
+
+
+def full_daily_backfill(spark: SparkSession, root: str, as_of=AS_OF, ledger: str | None = None) -> DataFrame:
+    """What a full run over the landed pages would load and finish, without writing anything."""
+    finished = read_parquet(spark, ledger, FINISHED_AREAS) if ledger else spark.createDataFrame([], FINISHED_AREAS)
+    return backfill_progress(Tables(spark, root), finished, as_of)[0]
+
+
+def run_full_daily_backfill(spark: SparkSession, responses: DataFrame, weather_path: str, quarantine_path: str, ledger: str,
+                            as_of=AS_OF, now: dt.datetime | None = None) -> DataFrame:
+    """The full run: plan all months since 2011, append the landed days, then record the finished areas.
+
+    Returns the report of ``backfill_progress``.  Areas in ``ledger`` are skipped.  Every step looks at what is
+    stored, and the ledger comes last, so a run stopped anywhere can be started again without losing or repeating a day.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, "")
+    t.responses, t.weather = responses, read_parquet(spark, weather_path, schemas.WEATHER)
+    report, landed = backfill_progress(t, read_parquet(spark, ledger, FINISHED_AREAS), as_of)
+    # Both are written out before the append, which they would otherwise see when computed again.
+    report, landed = report.checkpoint(), landed.checkpoint()
+    sinks.quarantine(resp.failed_responses(responses.where(F.col("kind") == "daily_page")), quarantine_path, skip_stored=True)
+    _append_daily(landed, t.weather, weather_path, quarantine_path, now or dt.datetime.now())
+    sinks.record_keys(report.where("finished"), ledger, "area_name")
     return report
 
 
@@ -454,3 +519,25 @@ diff AS (
 )
 SELECT * FROM diff WHERE len(changed_fields) > 0
 """
+
+FULL_DAILY_BACKFILL_SQL = f"""
+WITH {_DAILY_ITEMS.strip()},
+areas AS (SELECT DISTINCT area_name FROM ({_CITY_LINKS})),
+gaps AS (
+  SELECT area_name, CAST(d AS DATE) AS wdate FROM areas, range(DATE '2011-01-01', DATE '2024-06-16', INTERVAL 1 DAY) t(d)
+  WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.area_name = areas.area_name AND w.wdate = CAST(d AS DATE))
+),
+good AS (SELECT DISTINCT key AS area_name, month FROM listed l WHERE lst <> ''
+         AND NOT EXISTS (SELECT 1 FROM decoded_all b WHERE b.area_name = l.key AND b.month = l.month AND b.fetched_at = l.fetched_at
+                         AND b.digest = l.digest AND b.wdate IS NULL)),
+found AS (SELECT DISTINCT area_name, wdate FROM decoded),
+m AS (
+  SELECT g.area_name, date_trunc('month', g.wdate) AS month, count(*) AS missing, count(f.wdate) AS inserted
+  FROM gaps g LEFT JOIN found f ON f.area_name = g.area_name AND f.wdate = g.wdate GROUP BY ALL
+),
+r AS (SELECT m.*, good.month IS NOT NULL AS fetched FROM m LEFT JOIN good ON good.area_name = m.area_name AND good.month = m.month)
+SELECT a.area_name, CAST(count(r.month) AS INTEGER) AS n_planned, CAST(count(*) FILTER (WHERE r.fetched) AS INTEGER) AS n_fetched,
+       CAST(coalesce(sum(inserted), 0) AS INTEGER) AS inserted, CAST(coalesce(sum(missing - inserted), 0) AS INTEGER) AS still_missing,
+       count(r.month) = count(*) FILTER (WHERE r.fetched) AS finished
+FROM areas a LEFT JOIN r ON r.area_name = a.area_name GROUP BY a.area_name
+"""

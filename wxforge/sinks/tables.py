@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxforge import schemas
-from wxforge.sources.tables import path_exists, read_parquet, table_path
+from wxforge.sources.tables import current_version, path_exists, read_parquet, table_path, table_versions
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,36 +28,32 @@ def assign_ids(df: DataFrame, existing_ids: DataFrame, column: str = "id") -> Da
 
 
 def append_table(df: DataFrame, location: str, table: str) -> None:
-    """Append rows to ``<location>/<table>.parquet``, creating it if absent."""
-    df.write.mode("append").parquet(table_path(location, table))
+    """Append rows to the table ``<location>/<table>.parquet``, creating it if absent."""
+    append_rows(df, table_path(location, table))
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+    """Append rows to the current version of the table at ``path``."""
+    df.write.mode("append").parquet(current_version(df.sparkSession, path))
 
 
 def replace_table(df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` with ``df`` in one switch.
+    """Replace the table at ``path`` with ``df`` in one step, and return where the previous version stays.
 
-    The new content is written completely to a staging folder next to the
-    table first; only then is the old folder moved aside and the staging folder
-    renamed into place.  If that fails, the old folder is put back.  Between the two
-    renames ``read_parquet`` waits instead of taking the table for an empty one.  The previous version is kept at the returned path.
+    The new content is written completely to a folder of its own.  One rename then gives that folder the name of
+    the newest version, which ``read_parquet`` and the appends of this module go by.  A run that is stopped before
+    that leaves the table as it was, and readers see the old rows or the new ones, never none.  Earlier versions are
+    kept.  On object stores, where a rename is a copy, keep such tables in a format with atomic overwrite instead.
     """
     spark = df.sparkSession
-    stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S")
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, target = _fs(spark, path)
-    previous = f"{path.rstrip('/')}.previous-{stamp}-{uuid.uuid4().hex[:6]}"
-    jvm = spark.sparkContext._jvm
-    if fs.exists(target):
-        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous)):
-            raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(previous)):
-            fs.rename(jvm.org.apache.hadoop.fs.Path(previous), target)
-        raise RuntimeError(f"could not move {staging} to {path}")
+    path = path.rstrip("/")
+    previous = current_version(spark, path)
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    new = f"{path}.version-{len(table_versions(spark, path)) + 1:08d}-{uuid.uuid4().hex[:8]}" if path_exists(spark, previous) else path
+    fs, source = _fs(spark, staging)
+    if not fs.rename(source, _fs(spark, new)[1]):
+        raise RuntimeError(f"could not move {staging} to {new}")
     return previous
 
 

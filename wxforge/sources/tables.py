@@ -7,8 +7,6 @@ declared schema, so first runs need no special case.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -53,23 +51,23 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _exists_or_returns(spark: SparkSession, path: str, patience: float = 30.0) -> bool:
-    """False only for a table that was never written; one that is being replaced is waited for."""
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders that have replaced the table at ``path``, oldest first."""
     jvm = spark.sparkContext._jvm
-    older = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-*")
-    until = time.monotonic() + patience
-    while not path_exists(spark, path):
-        if not older.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(older):
-            return False
-        if time.monotonic() > until:
-            raise FileNotFoundError(f"{path} has earlier versions but no current one")
-        time.sleep(0.2)
-    return True
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.version-*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Where the rows of the table at ``path`` are now: its newest version, or ``path`` itself if it was never replaced."""
+    return (table_versions(spark, path) or [path])[-1]
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan Parquet at ``path``; empty with ``schema`` if nothing is there yet."""
-    if not _exists_or_returns(spark, path):
+    """Scan the current version of the table at ``path``; empty with ``schema`` if nothing is there yet."""
+    path = current_version(spark, path)
+    if not path_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
