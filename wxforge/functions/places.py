@@ -55,13 +55,12 @@ def is_railway_candidate(typecode: Column, match: str = "prefix") -> Column:
     raise ValueError(f"match must be 'prefix' or 'exact', not {match!r}")
 
 
-def text_or_empty(raw: Column) -> Column:
-    """A candidate field read as raw JSON text: JSON strings pass, anything else becomes ''.
+def text_or_empty(value: Column) -> Column:
+    """A JSON value as text if it is text, else ''.
 
-    The geocoder sends ``[]`` for an unknown address; that is not text, but ``[a] b`` is.
+    The geocoder sends ``[]`` for an unknown address; numbers and booleans are no text either.
     """
-    no_text = F.from_json(raw, "array<string>").isNotNull() & raw.startswith("[") | F.json_object_keys(raw).isNotNull()
-    return F.when(raw.isNull() | no_text, F.lit("")).otherwise(raw)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).otherwise(F.lit(""))
 
 
 def station_label(pname: Column, city: Column, adname: Column, station: Column, remark: Column) -> Column:

@@ -56,6 +56,13 @@ def hour_start(ts: Column) -> Column:
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds of a wall-clock time since 1970, for differences that the session's summer time must not change."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01")).cast("long")
+    seconds = (days * 24 + F.hour(ts)) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def offset_time_to_local(s: Column) -> Column:
     """A minute-precision ISO time with an offset: the wall clock is kept, the offset dropped."""
     return F.left(s, F.lit(16)).try_cast("timestamp_ntz")

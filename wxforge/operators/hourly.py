@@ -10,7 +10,7 @@ from wxforge.functions import (
     csv_text, epoch_to_local, fahrenheit_to_celsius, mph_to_kmh, offset_time_to_local, plain_double,
     quoted_text, wall_clock_text,
 )
-from wxforge.functions.weather import DEFAULT_TZ
+from wxforge.functions.weather import DEFAULT_TZ, wall_micros
 from wxforge.operators.responses import is_json_object, is_success_code
 
 HOURLY = schemas.HOURLY_COLUMNS
@@ -41,9 +41,9 @@ def decode_history(history: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         fahrenheit_to_celsius(o("temp")).alias("temperature"),
         fahrenheit_to_celsius(o("feels_like")).alias("feels_like"),
         fahrenheit_to_celsius(o("dewPt")).alias("dewpoint"),
-        o("rh").alias("humidity"),
+        o("rh").cast("int").alias("humidity"),
         o("wdir_cardinal").alias("wind"),
-        o("wdir").alias("wind_dir"),
+        o("wdir").cast("int").alias("wind_dir"),
         mph_to_kmh(o("wspd")).alias("wind_speed"),
         o("pressure").alias("pressure"),
         F.coalesce(o("precip_total"), F.lit(0.0)).alias("precip"),
@@ -138,7 +138,7 @@ def missing_hours(weather_hour: DataFrame) -> DataFrame:
 
 def late_rows(weather_hour: DataFrame, late_days: int = 30) -> DataFrame:
     """Per area and month of observation: rows, rows stored more than ``late_days`` late, largest delay."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("obs_time"), F.col("create_time"))
+    delay = wall_micros(F.col("create_time")) - wall_micros(F.col("obs_time"))
     day_us = 86_400 * 1_000_000
     return (weather_hour.select("area", F.trunc(F.to_date("obs_time"), "MM").alias("month"), delay.alias("d"))
             .groupBy("area", "month")

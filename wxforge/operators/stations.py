@@ -83,7 +83,7 @@ def station_row(picked_col: str = "picked") -> list:
         text_or_empty(p("cityname")).alias("city_name"),
         text_or_empty(p("adname")).alias("adname"),
         text_or_empty(p("address")).alias("address"),
-        F.when(text_or_empty(p("adcode")) == "", F.lit("")).otherwise(widen_adcode(p("adcode"))).alias("adcode"),
+        F.when(text_or_empty(p("adcode")) == "", F.lit("")).otherwise(widen_adcode(text_or_empty(p("adcode")))).alias("adcode"),
         lon.alias("longitude"),
         lat.alias("latitude"),
         F.coalesce(remark, F.lit("")).alias("remark"),

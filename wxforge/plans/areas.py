@@ -34,7 +34,7 @@ def run_load_areas(spark: SparkSession, root: str, location: str, quarantine_pat
     sinks.quarantine(bad.select(F.lit("area").alias("kind"), F.col("code").alias("key"), F.lit(None).cast("date").alias("month"),
                F.lit(None).cast("int").alias("status"), F.lit(None).cast("timestamp").alias("fetched_at"),
                F.array_join("violations", "; ").alias("reason"),
-               F.to_json(F.struct("code", "name", "level", "pcode", "ord")).alias("body")), quarantine_path)
+               F.to_json(F.struct("code", "name", "level", "pcode", "ord")).alias("body")), quarantine_path, skip_stored=True)
     return bad
 
 

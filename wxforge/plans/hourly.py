@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wxforge import schemas
 from wxforge.functions import archive_file_name, compact_date, epoch_to_local, instant_to_local
+from wxforge.functions.weather import hour_start, wall_micros
 from wxforge.operators import areas as area_ops, calendar, hourly, pages, responses as resp
 from wxforge.operators.conform import conform, split_violations
 from wxforge.operators.small_side import broadcast_if_small
@@ -143,9 +144,9 @@ def run_load_history(spark: SparkSession, root: str, weather_hour_path: str, qua
 
 
 def landed_history(history: DataFrame) -> DataFrame:
-    """Successful archive answers: status 200 with a non-null observations array (``[]`` included)."""
+    """Successful archive answers: status 200 and a JSON object with a non-null observations array (``[]`` included)."""
     obs = F.from_json("body", schemas.HISTORY_BODY)["observations"]
-    return history.where((F.col("status") == 200) & obs.isNotNull())
+    return history.where((F.col("status") == 200) & resp.is_json_object(F.col("body")) & obs.isNotNull())
 
 
 def land_history_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +168,7 @@ def partial_history_months(spark: SparkSession, root: str, min_coverage: float =
     """Landed archive months whose observations cover too few clock hours of the month."""
     landed = land_history_responses(spark, root)
     obs = F.from_json("body", schemas.HISTORY_BODY)["observations"]
-    hours = F.transform(obs, lambda o: F.date_trunc("HOUR", epoch_to_local(o["valid_time_gmt"], tz)))
+    hours = F.transform(obs, lambda o: hour_start(epoch_to_local(o["valid_time_gmt"], tz)))
     inside = F.filter(hours, lambda h: F.trunc(F.to_date(h), "MM") == F.col("month"))
     df = landed.select(
         "key", "month",
@@ -381,8 +382,7 @@ def realtime_poll_lag(spark: SparkSession, root: str, late_minutes: int = 60, tz
     """How late real-time observations were fetched, per area and month."""
     t = Tables(spark, root)
     rows = decoded_realtime(t)
-    lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("obs_time"), instant_to_local(F.col("fetched_at"), tz))
-                  / F.lit(60_000_000)).cast("long")
+    lag = F.floor((wall_micros(instant_to_local(F.col("fetched_at"), tz)) - wall_micros(F.col("obs_time"))) / 60_000_000).cast("long")
     return (rows.select("area", "obs_time", F.trunc(F.to_date("obs_time"), "MM").alias("month"), lag.alias("lag"))
             .groupBy("area", "month")
             .agg(F.count(F.lit(1)).alias("n_polls"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxforge.functions.weather import hour_start
+from wxforge.functions.weather import hour_start, wall_micros
 from wxforge.operators import calendar
 from wxforge.plans.common import AS_OF, as_date
 from wxforge.plans.daily import DAILY_COLUMNS, LOAD_DAILY_PAGES_SQL, landed_days
@@ -120,10 +120,9 @@ def suspect_hourly_temperatures(spark: SparkSession, root: str, jump: float = 8,
     rows = Tables(spark, root).weather_hour.where(F.col("temperature").isNotNull())
     readings = rows.groupBy("area", "obs_time").agg(
         F.min_by(F.struct("id", "source", "temperature"), F.struct("create_time", "id")).alias("r")).select("area", "obs_time", "r.*")
-    seconds = (F.datediff(F.to_date("obs_time"), F.lit("1970-01-01")).cast("long") * 86400 + F.hour("obs_time") * 3600
-               + F.minute("obs_time") * 60 + F.extract(F.lit("SECOND"), "obs_time"))
-    stretch, gap = 10 * max(24, max_gap_hours) * 3600, max_gap_hours * 3600
-    placed = readings.withColumn("at", seconds).withColumn("own", F.floor(F.col("at") / stretch))
+    hour = 3_600_000_000
+    stretch, gap = 10 * max(24, max_gap_hours) * hour, max_gap_hours * hour
+    placed = readings.withColumn("at", wall_micros(F.col("obs_time"))).withColumn("own", F.floor(F.col("at") / stretch))
     reach = F.array_distinct(F.array("own", F.floor((F.col("at") - gap) / stretch), F.floor((F.col("at") + gap) / stretch)))
     in_order = Window.partitionBy("area", "stretch").orderBy("at")
     near = lambda f: F.when(F.abs(f("at").over(in_order) - F.col("at")) <= gap, f("temperature").over(in_order))

@@ -72,15 +72,21 @@ def station_resolution_status(spark: SparkSession, root: str) -> DataFrame:
     return j.select("station_name", "query_name", status.alias("status"))
 
 
-def resolve_pending(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None) -> DataFrame:
-    """Pending seeds with their picked candidate (outcome per seed; seeds without an answer drop out)."""
-    answers = ops.pick_candidate(ops.place_answers(t.responses_of("places")), "prefix")
-    return _pending(t, station, rejected).join(answers.withColumnRenamed("key", "query_name"), "query_name")
+def resolve_pending(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None,
+                    answers: DataFrame | None = None) -> DataFrame:
+    """Pending seeds with their picked candidate (outcome per seed; seeds without an answer drop out).
+
+    ``answers`` (``key`` and ``pois``) replaces the landed geocoder answers.
+    """
+    answers = ops.place_answers(t.responses_of("places")) if answers is None else answers
+    picked = ops.pick_candidate(answers, "prefix")
+    return _pending(t, station, rejected).join(picked.withColumnRenamed("key", "query_name"), "query_name")
 
 
-def new_station_rows(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None) -> DataFrame:
+def new_station_rows(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None,
+                     answers: DataFrame | None = None) -> DataFrame:
     station = t.station if station is None else station
-    resolved = resolve_pending(t, station, rejected).where(F.col("outcome") == "picked")
+    resolved = resolve_pending(t, station, rejected, answers).where(F.col("outcome") == "picked")
     rows = resolved.select("line_no", *ops.station_row())
     rows = rows.join(station.select("station_name"), "station_name", "left_anti")
     best = rows.groupBy("station_name").agg(
@@ -93,9 +99,9 @@ def load_stations_incremental(spark: SparkSession, root: str) -> DataFrame:
     return new_station_rows(Tables(spark, root)).select(*STATION_COLUMNS)
 
 
-def rejected_query_names(t: Tables, station: DataFrame | None = None,
-                         rejected: DataFrame | None = None) -> DataFrame:
-    return resolve_pending(t, station, rejected).where(F.col("outcome").isin("no_result", "not_a_station")) \
+def rejected_query_names(t: Tables, station: DataFrame | None = None, rejected: DataFrame | None = None,
+                         answers: DataFrame | None = None) -> DataFrame:
+    return resolve_pending(t, station, rejected, answers).where(F.col("outcome").isin("no_result", "not_a_station")) \
         .select(F.col("query_name").alias("station_name"))
 
 
@@ -126,13 +132,13 @@ def run_load_stations(spark: SparkSession, root: str, station_path: str, rejecte
     ledger = read_parquet(spark, rejected_path, schemas.REJECTED_STATIONS)
     rows = new_station_rows(t, stored, ledger).checkpoint(eager=True)
     rejected = rejected_query_names(t, stored, ledger).checkpoint(eager=True)
-    appended = _append_stations(rows, stored, station_path, quarantine_path, now)
+    appended = append_resolved(rows, stored, station_path, quarantine_path, now)
     sinks.record_keys(rejected, rejected_path, "station_name")
     sinks.quarantine(resp.failed_responses(t.responses_of("places")), quarantine_path, skip_stored=True)
     return appended
 
 
-def _append_stations(rows: DataFrame, stored: DataFrame, station_path: str, quarantine_path: str, now: dt.datetime) -> DataFrame:
+def append_resolved(rows: DataFrame, stored: DataFrame, station_path: str, quarantine_path: str, now: dt.datetime) -> DataFrame:
     """Append the rows that fit the stored table and quarantine the others; returns what was appended."""
     ok, bad = split_violations(conform(rows, "station", now).checkpoint(eager=True))
     appended = sinks.assign_ids(ok, stored).checkpoint(eager=True)
@@ -165,7 +171,7 @@ def run_load_station_dump(places: DataFrame, station_path: str, quarantine_path:
     stored = read_parquet(spark, station_path, schemas.STATION)
     answers = ops.pick_candidate(places, "exact")
     rows = _dump_stations(answers).join(stored.select("station_name"), "station_name", "left_anti").checkpoint(eager=True)
-    appended = _append_stations(rows, stored, station_path, quarantine_path, now or dt.datetime.now())
+    appended = append_resolved(rows, stored, station_path, quarantine_path, now or dt.datetime.now())
     sinks.quarantine(answers.where(F.col("outcome") != "picked").select(
         F.lit("places").alias("kind"), "key", F.col("outcome").alias("reason"), F.to_json("pois").alias("body")),
         quarantine_path, skip_stored=True)

@@ -155,9 +155,9 @@ OBSERVATION = T.StructType([
     T.StructField("temp", T.DoubleType()),
     T.StructField("feels_like", T.DoubleType()),
     T.StructField("dewPt", T.DoubleType()),
-    T.StructField("rh", T.IntegerType()),
+    T.StructField("rh", T.DoubleType()),
     T.StructField("wdir_cardinal", T.StringType()),
-    T.StructField("wdir", T.IntegerType()),
+    T.StructField("wdir", T.DoubleType()),
     T.StructField("wspd", T.DoubleType()),
     T.StructField("pressure", T.DoubleType()),
     T.StructField("precip_total", T.DoubleType()),
@@ -178,12 +178,11 @@ REALTIME_BODY = T.StructType([
     T.StructField("now", REALTIME_NOW),
 ])
 
-# Geocoder candidates: fields that may hold a non-string (an address given as
-# ``[]``) are read as raw JSON strings and checked afterwards.
-PLACE = T.StructType([
-    T.StructField(name, T.StringType())
-    for name in ["name", "typecode", "location", "adcode", "pname", "cityname", "adname", "address"]
-])
+# Geocoder candidates.  Fields that may hold something else than text (an address given as ``[]``)
+# keep their JSON type and are checked afterwards.
+PLACE = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ["name", "typecode", "location"]]
+    + [T.StructField(name, T.VariantType()) for name in ["adcode", "pname", "cityname", "adname", "address"]])
 
 PLACES_BODY = T.StructType([T.StructField("pois", T.ArrayType(PLACE))])
 

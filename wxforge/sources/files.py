@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxforge import schemas
+from wxforge.operators.responses import is_json_object
 from wxforge.sources.tables import path_exists
 
 
@@ -32,13 +33,15 @@ def read_history_archive(spark: SparkSession, root: str) -> DataFrame:
 def read_archive_responses(spark: SparkSession, root: str) -> DataFrame:
     """The same archive files as rows of the ``responses`` table, ready for the archive load.
 
-    The file's modification time stands for the time it was fetched.
+    The file's modification time stands for the time it was fetched.  Characters that a folder name cannot
+    hold are read back from their percent-encoded form.
     """
+    folder = F.url_decode(F.replace(F.element_at("parts", -2), F.lit("+"), F.lit("%2B")))
     files = spark.read.text(f"{root.rstrip('/')}/*/*.json", wholetext=True).select(
         "value", F.split("_metadata.file_path", "/").alias("parts"), F.col("_metadata.file_modification_time").alias("fetched_at"))
     return files.select(
         F.lit("history").alias("kind"),
-        F.url_decode(F.replace(F.element_at("parts", -2), F.lit("+"), F.lit("%2B"))).alias("key"),
+        F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder).alias("key"),
         F.try_to_date(F.regexp_extract(F.element_at("parts", -1), r"^(\d{4}-\d{1,2})\.json$", 1), "yyyy-M").alias("month"),
         F.lit(200).alias("status"), "fetched_at", F.col("value").alias("body"))
 
@@ -54,12 +57,16 @@ def read_area_tree(spark: SparkSession, path: str) -> DataFrame:
 def read_place_dump(spark: SparkSession, path: str) -> DataFrame:
     """One JSON object mapping a station query name to its ranked candidate list.
 
-    One row per station: ``key`` and ``pois``; the whole-text file cannot be
-    split, so the exploded rows are repartitioned.
+    One row per station: ``key`` and ``pois``.  A dump with one entry on each line is read in parallel; in any
+    other layout the whole file is one value, which one task parses.
     """
-    raw = spark.read.text(path, wholetext=True)
-    parsed = raw.select(F.from_json("value", T.MapType(T.StringType(), T.ArrayType(schemas.PLACE))).alias("m"))
-    return parsed.select(F.explode("m").alias("key", "pois")).repartition("key")
+    entries = T.MapType(T.StringType(), T.ArrayType(schemas.PLACE))
+    parsed = spark.read.text(path).select(F.regexp_replace("value", r",?\s*$", "").alias("line")).where(~F.col("line").isin("{", "}", ""))
+    alone = parsed.select(F.when(is_json_object(F.concat(F.lit("{"), "line", F.lit("}"))),
+                                 F.from_json(F.concat(F.lit("{"), "line", F.lit("}")), entries)).alias("m"))
+    if not alone.where(F.col("m").isNull()).isEmpty():
+        alone = spark.read.text(path, wholetext=True).select(F.from_json("value", entries).alias("m"))
+    return alone.select(F.explode("m").alias("key", "pois")).repartition("key")
 
 
 # The legacy hourly CSV header, with its misspelled temperature column.
@@ -108,9 +115,10 @@ def read_seed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
     ``input_order`` sorts rows in file order (file path, split offset, row within
     the split), which is what "the first line wins" needs; it is an ordering key,
-    not a dense line number, so no global sort is required.
+    not a dense line number, so no global sort is required.  Quoted fields may hold commas, quotes and line
+    breaks, so a file is read by one task.  An empty field is null, a quoted empty one is ''.
     """
-    df = spark.read.option("header", True).csv(path)
+    df = spark.read.option("header", True).option("nullValue", "\0").option("multiLine", True).option("escape", '"').csv(path)
     return df.select(
         *columns,
         F.struct(F.col("_metadata.file_path").alias("file"),
