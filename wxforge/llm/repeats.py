@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from wxforge.llm.text import text_or_empty
 from wxforge.operators.small_side import broadcast_if_small
-from wxforge.session import ensure_checkpoint_dir
+from wxforge.session import ensure_checkpoint_dir, new_scratch_dir
 
 GRAM, REACH, KEY = 8, 32, 64
-TRIGGERS_PER_PHRASE = 4
+TRIGGERS_PER_PHRASE = 8
 BITS = 1 << 27
 PAGE = 4096
 SLICE = 500
@@ -189,8 +189,11 @@ def repeated_runs(documents: DataFrame, length: int = 200) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text")
     bitmap = documents.sparkSession.sparkContext.broadcast(repeated_bitmap(trigger_keys(texts)))
-    dictionary = (phrase_entries(texts, bitmap, length, with_bytes=True).groupBy("entry")
-                  .agg(F.count("*").alias("copies"), F.first("bytes").alias("bytes")).checkpoint())
+    # Neighbouring entries share most of their bytes, which a compressed table stores once.
+    stored = f"{new_scratch_dir(documents.sparkSession, 'repeats')}/dictionary"
+    (phrase_entries(texts, bitmap, length, with_bytes=True).groupBy("entry").agg(F.count("*").alias("copies"), F.first("bytes").alias("bytes"))
+     .write.option("compression", "zstd").parquet(stored))
+    dictionary = documents.sparkSession.read.parquet(stored)
     shared = documents.sparkSession.sparkContext.broadcast(repeated_bitmap(entry_windows(dictionary, length)))
     windows = entry_windows(dictionary, length, shared)
     repeated = windows.groupBy("hash").agg(F.sum("copies").alias("copies")).where("copies > 1").select("hash")
