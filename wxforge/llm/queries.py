@@ -24,7 +24,9 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     forest = quality_rules.fit_forest(documents, _table(spark, root, "labels"))
     verdict = quality_rules.quality_verdict(documents.text, forest)
-    return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judged = documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
