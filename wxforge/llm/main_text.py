@@ -22,11 +22,13 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Elements whose inside is never read text.
+# Elements whose inside is never read text.  Only foreign elements such as svg may close themselves.
 SILENT = "script|style|template|noscript|iframe|svg|title|textarea|select|button|object"
+# Quotes count only behind an equals sign; a stray one is part of a name, and a tag without end takes the rest.
+ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+(?:>|$)"
 MARKUP = re.compile(
-    rf"(?is)<!--.*?(?:-->|$)|<(?:{SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^<>\"'/]|/(?!>))*/>|<({SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*>.*?(?:</\1\s*>|$)|<[!?][^<>]*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>")
+    rf"(?is)<!--.*?(?:-->|$)|<svg\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|/(?!>)|[^>/])*+/>|<({SILENT})(?=[\s/>]){ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*>|$)"
+    rf"|<[!?][^<>]*>|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{ATTRIBUTES})")
 BLOCK_TAGS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
                  "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "header", "menu", "dialog", "fieldset"}
@@ -39,6 +41,8 @@ BOILERPLATE_NAMES = set(
 CONTENT_NAMES = set("article content entry main post story".split())
 # A class such as has-sidebar or with-banner tells what stands inside the element, not what it is.
 HOLDS = re.compile(r"(?:has|have|with|without|no|hide|show)[-_]")
+# A name with such a word was made from a heading, and tells the topic of a part of the text.
+TOPIC = re.compile(r"[-_](?:a|about|and|at|by|for|from|in|of|on|or|the|to|with)[-_]")
 # How much a place speaks for content: inside content, boilerplate, content-like elements of boilerplate, or none of them.
 CONTENT, BOILERPLATE, MIXED, UNKNOWN = 2.0, -3.0, -1.0, -0.5
 
@@ -54,7 +58,7 @@ class Block:
 def place_of(tag: str, attributes: str, around: float) -> float:
     """How much an element speaks for content, given what the element around it says."""
     given = [] if tag in ("html", "body") else [name for found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
-    names = {word for name in given if not HOLDS.match(name) for word in re.split(r"[^a-z]+", name)}
+    names = {word for name in given if not HOLDS.match(name) and not TOPIC.search(name) for word in re.split(r"[^a-z]+", name)}
     content, boilerplate = bool(names & CONTENT_NAMES), bool(names & BOILERPLATE_NAMES)
     if tag in CONTENT_TAGS:
         return CONTENT if not boilerplate else MIXED if content else BOILERPLATE
@@ -100,7 +104,7 @@ def page_blocks(html: str) -> list[Block]:
                 depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
                 if depth:
                     del open_tags[depth:]
-            elif tag != "hr" and not match["rest"].endswith("/"):
+            elif tag != "hr" and not match["rest"].endswith("/>"):
                 if open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li":
                     open_tags.pop()
                 number += 1
@@ -113,7 +117,8 @@ def page_blocks(html: str) -> list[Block]:
 
 def capacities(block: Block) -> float:
     """How much more a block belongs to the content than to the boilerplate."""
-    return block.place + min(len(block.text), 200) / 100 - 3 * block.link_share
+    links = 1 if block.place == CONTENT else 3
+    return block.place + min(len(block.text), 200) / 100 - links * block.link_share
 
 
 def content_side(lean: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -158,6 +163,10 @@ def content_side(lean: list[float], edges: list[tuple[int, int, float]]) -> list
 def main_text(html: str | None) -> str:
     """The content blocks, one per line."""
     blocks = page_blocks(html or "")
+    if all(block.place != CONTENT for block in blocks):
+        # Nothing is marked as content: what nothing speaks against may be it, however short.
+        for block in blocks:
+            block.place = -UNKNOWN if block.place == UNKNOWN else block.place
     edges, last_of = [], {}
     for at, block in enumerate(blocks):
         if at:
