@@ -32,9 +32,11 @@ KINDS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string>>"
+CONTEXT_TYPE = "array<struct<value_key:bigint,kind:string,number:int,near:array<string>,valid:boolean>>"
 TERM = "term"
 ANY_SIGNS = "[" + "".join(f"\\{sign}" if sign.isascii() else sign for sign in SIGNS) + "]*+"
 BANDS, BAND_HASHES = 6, 3
+BLOCK, PAGE = 256, 1024
 
 
 def _let(value: Column, use) -> Column:
@@ -65,30 +67,76 @@ VALID = {
 }
 
 
+def _before_each(values: Column, merge) -> Column:
+    """For each of the integers, those before it merged, from zero.
+
+    ``values`` is read once for each of its elements, so it should be bound by ``_let``.
+    Built in blocks, as an array grows by being copied.
+    """
+    def grow(block: Column, first: Column) -> Column:
+        step = lambda done, value: F.struct(merge(done.all, value).alias("all"), F.concat(done.each, F.array(done.all)).alias("each"))
+        return F.aggregate(block, F.struct(first.alias("all"), F.array().cast("array<int>").alias("each")), step, lambda done: done.each)
+
+    blocks = F.transform(F.sequence(F.lit(0), F.size(values) - 1, F.lit(BLOCK)), lambda start: F.transform(
+        F.sequence(start, F.least(start + BLOCK, F.size(values)) - 1), lambda at: F.get(values, at)))
+    firsts = lambda blocks: grow(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), merge)), F.lit(0))
+    return F.when(F.size(values) > 0, _let(blocks, lambda blocks: F.flatten(F.zip_with(blocks, firsts(blocks), grow)))).otherwise(
+        F.array().cast("array<int>"))
+
+
+def _sums_before(values: Column) -> Column:
+    return _before_each(values, lambda a, b: a + b)
+
+
 def pattern_spans(text: Column, kind: str, pattern: Column) -> Column:
     """All leftmost non-overlapping matches, located by the lengths of the text between them."""
+    def located(parts: Column) -> Column:
+        def span(part: Column, before: Column) -> Column:
+            start = before + part.gap
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(part.value)).alias("end"), part.value.alias("value"))
+
+        return _let(F.transform(parts, lambda part: part.gap + F.length(part.value)), lambda lengths: F.zip_with(parts, _sums_before(lengths), span))
+
     parts = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"),
                          F.transform(F.split(text, pattern, -1), F.length).alias("gap"))
+    return _let(F.filter(parts, lambda part: part.value.isNotNull()), located).cast(SPAN_TYPE)
 
-    def append(found: Column, part: Column) -> Column:
-        start, end = found.end + part.gap, found.end + part.gap + F.length(part.value)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part.value.alias("value"))
-        return F.struct(end.alias("end"), F.concat(found.spans, F.array(span)).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast(SPAN_TYPE).alias("spans"))
-    return F.aggregate(F.filter(parts, lambda part: part.value.isNotNull()), nothing, append, lambda found: found.spans)
+def _may_hold(text: Column, kind: str) -> Column:
+    return F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9]")
 
 
 def value_spans(text: Column) -> Column:
     """Valid values of every kind, by kind as listed in KINDS, then by start."""
     def spans(kind: str) -> Column:
-        gate = F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9]")
         found = F.filter(pattern_spans(text, kind, F.lit(KINDS[kind])), lambda span: VALID[kind](span.value))
-        return F.when(gate, found).otherwise(F.array().cast(SPAN_TYPE))
+        return F.when(_may_hold(text, kind), found).otherwise(F.array().cast(SPAN_TYPE))
 
     return F.concat(*[spans(kind) for kind in KINDS])
 
 
+def value_contexts(text: Column, words_around: int) -> Column:
+    """For each valid value its key, kind, number among the matches of its kind, and the nearest words on either side.
+
+    Matches of the same kind are no words; however long words are, they are whole.
+    """
+    def contexts(kind: str) -> Column:
+        def context(words: Column, counts: Column, value: Column, at: Column) -> Column:
+            near = F.transform(F.sequence(F.lit(-words_around), F.lit(words_around - 1)), lambda step: F.get(words, F.get(counts, at + 1) + step))
+            return F.struct(F.xxhash64(F.lit(kind), value).alias("value_key"), F.lit(kind).alias("kind"), at.alias("number"),
+                            F.filter(near, lambda word: word.isNotNull()).alias("near"), VALID[kind](value).alias("valid"))
+
+        pattern = F.lit(KINDS[kind])
+        within = lambda values, gaps: _let(F.flatten(gaps), lambda words: _let(F.transform(gaps, F.size), lambda sizes: _let(
+            _sums_before(sizes), lambda counts: F.transform(values, lambda value, at: context(words, counts, value, at)))))
+        found = _let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda values: F.when(
+            F.exists(values, VALID[kind]), _let(F.transform(F.split(text, pattern, -1), lambda gap: plain_words(plain_text(gap))),
+                                                lambda gaps: within(values, gaps))))
+        return F.coalesce(F.when(_may_hold(text, kind), F.filter(found, lambda c: c.valid)), F.array().cast(CONTEXT_TYPE))
+
+    return F.concat(*[contexts(kind) for kind in KINDS])
+
+
 def _word_matches(documents: DataFrame, terms: DataFrame, block_rows: int) -> DataFrame:
     """(doc_id, text_key, term) for each occurrence of a term; the terms are broadcast in blocks of at most ``block_rows``."""
     blocks = max(1, -(-terms.count() // block_rows))
@@ -124,23 +172,15 @@ def disclosing_terms(documents: DataFrame, min_share: float = 0.8, min_contexts:
     that the term gives about it, so a high share of a rare value is a high disclosure.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    reach = 12 * words_around
-
-    def surroundings(text: Column, span: Column) -> Column:
-        before = plain_words(plain_text(F.substring(text, F.greatest(span.start - reach, F.lit(0)) + 1, F.least(span.start, F.lit(reach)))))
-        after = plain_words(plain_text(F.substring(text, span.end + 1, F.lit(reach))))
-        near = F.concat(F.slice(F.reverse(before), 1, words_around), F.slice(after, 1, words_around))
-        return F.struct(F.xxhash64(span.kind, span.value).alias("value_key"), span.kind.alias("kind"), span.start.alias("start"), near.alias("near"))
-
     text = text_or_empty(F.col("text"))
-    seen = (documents.select(F.xxhash64(text).alias("text_key"), F.explode(_let(text, lambda text: F.transform(
-        value_spans(text), lambda span: surroundings(text, span)))).alias("context")).select("text_key", "context.*").distinct().checkpoint())
+    seen = (documents.select(F.xxhash64(text).alias("text_key"), F.explode(_let(text, lambda text: value_contexts(text, words_around))).alias("context"))
+            .select("text_key", "context.*").distinct().checkpoint())
     shared = seen.groupBy("value_key").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= min_contexts)
     seen = seen.join(shared, "value_key", "left_semi")
     keys = seen.select("text_key").distinct().checkpoint()
     copies = _near_copies(documents, keys)
     near = (seen.join(copies, "text_key", "left_anti").select("value_key", "kind", "text_key", F.explode(F.array_distinct("near")).alias("term"))
-            .where(F.col("term").rlike(r"^\p{L}{3,}$"))
+            .where(F.col("term").rlike(r"^(?=.*\p{L})[\p{L}\p{N}]{2,}$"))
             .groupBy("value_key", "kind", "term", "text_key").count()
             .groupBy("value_key", "kind", "term").agg(F.count("*").alias("texts"), F.sum("count").alias("near"))
             .where(F.col("texts") >= min_contexts)
@@ -175,12 +215,19 @@ def personal_data(documents: DataFrame, spans: str = "spans", block_rows: int =
 
 def without_spans(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced by its kind in square brackets."""
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done.end + 1, span.start - done.end)
-        new = F.concat(done.pieces, F.array(gap, F.concat(F.lit("["), span.kind, F.lit("]"))))
-        return F.struct(F.greatest(done.end, span.end).alias("end"), F.when(span.start >= done.end, new).otherwise(done.pieces).alias("pieces"))
-
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), (-s.end).alias("longest"), s.end.alias("end"), s.kind.alias("kind"))))
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("pieces"))
-    rest = lambda done: F.concat(F.array_join(done.pieces, ""), F.substring(text, done.end + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, nothing, replace, rest)).otherwise(text)
+    def redact(pages: Column, ordered: Column, done: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            """The characters from start to end, found by their page instead of from the start of the text."""
+            of_page = lambda page: F.substring(F.get(pages, page), F.greatest(start - page * PAGE, F.lit(0)) + 1,
+                                               F.least(end - page * PAGE, F.lit(PAGE)) - F.greatest(start - page * PAGE, F.lit(0)))
+            page_of = lambda at: F.floor(at / PAGE).cast("int")
+            return F.when(start < end, F.array_join(F.transform(F.sequence(page_of(start), page_of(end - 1)), of_page), "")).otherwise("")
+
+        piece = lambda span, at: F.when(span.start >= F.get(done, at), F.concat(between(F.get(done, at), span.start), F.lit("["), span.kind, F.lit("]"))).otherwise("")
+        return F.concat(F.array_join(F.transform(ordered, piece), ""), between(F.array_max(ordered.end), F.length(text)))
+
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s.start.alias("start"), (-s.end).alias("longest"), s.end.alias("end"), s.kind.alias("kind"))))
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    latest_end = lambda ends: _before_each(ends, lambda a, b: F.greatest(a, b))
+    redacted = _let(pages, lambda pages: _let(ordered, lambda ordered: _let(_let(ordered.end, latest_end), lambda done: redact(pages, ordered, done))))
+    return F.when(F.size(spans) > 0, redacted).otherwise(text)
