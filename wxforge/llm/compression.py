@@ -17,9 +17,11 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxforge.session import ensure_checkpoint_dir
+
 LEVEL, CHUNK = 3, 4096
 
 
@@ -27,9 +29,14 @@ def _chunks(raw: bytes, size: int = CHUNK) -> list[bytes]:
     return [raw[i:i + size] for i in range(0, len(raw), size)]
 
 
-def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or the texts themselves if they are too few to train on."""
-    samples = [chunk for text in texts for chunk in _chunks(text, 1024)]
+def spread_samples(text: str | None, count: int, size: int = 1024) -> list[bytes]:
+    """Up to ``count`` chunks of a text at even distances, from its first to its last."""
+    chunks = _chunks((text or "").encode("utf-8"), size)
+    return [chunks[at] for at in np.unique(np.linspace(0, len(chunks) - 1, min(count, len(chunks))).round().astype(int))]
+
+
+def _dictionary(samples: list[bytes], size: int) -> bytes:
+    """A trained dictionary, or the samples themselves if they are too few to train on."""
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
@@ -75,30 +82,38 @@ def _logistic(points: np.ndarray, good: np.ndarray, penalty: float = 1e-2) -> np
     return weights
 
 
-def fit_classifier(documents: DataFrame, labels: DataFrame, max_per_class: int = 2000, max_bytes: int = 20_000,
+def fit_classifier(documents: DataFrame, labels: DataFrame, max_per_class: int = 2000, samples_per_text: int = 20,
                    dictionary_bytes: int = 65_536, seed: int = 17) -> CompressionClassifier:
     """Fit on at most ``max_per_class`` labelled rows of either class, chosen by a seeded hash of their id.
 
-    Rows of even hash build the dictionaries, the others calibrate the score.  Of a
-    sampled text at most ``max_bytes`` are used here; scoring always reads whole texts.
+    Rows of even hash build the dictionaries, from ``samples_per_text`` chunks all over
+    each text.  The others calibrate the score by the features of their whole texts.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     order = F.xxhash64("doc_id", F.lit(seed))
     chosen = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = []
-    for quality in (0, 1):
-        ids = chosen.where(F.col("quality") == quality).orderBy(order, "doc_id").limit(max_per_class)
-        rows += (documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, max_bytes).alias("text"))
-                 .join(F.broadcast(ids), "doc_id").select("quality", order.alias("order"), "text")
-                 .orderBy("order", "text").limit(max_per_class).collect())
-    good = np.array([row.quality == 1 for row in rows], dtype=float)
-    if not 0 < good.sum() < len(good):
-        share = np.clip(good.mean() if len(good) else 0.5, 0.01, 0.99)
+    ids = [chosen.where(F.col("quality") == quality).orderBy(order, "doc_id").limit(max_per_class) for quality in (0, 1)]
+    ranked = Window.partitionBy("quality").orderBy("order", "text_key")
+    keyed = documents.select("doc_id", "text").join(F.broadcast(ids[0].unionByName(ids[1])), "doc_id").select(
+        "quality", order.alias("order"), F.xxhash64("text").alias("text_key"), "text")
+    rows = keyed.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= max_per_class).drop("place").checkpoint()
+    counts = {row.quality: row["count"] for row in rows.groupBy("quality").count().collect()}
+    if len(counts) < 2:
+        share = np.clip(next(iter(counts), 0.5), 0.01, 0.99)
         return CompressionClassifier(weights=np.array([0, 0, 0, np.log(share / (1 - share))]))
-    builds = np.array([row.order % 2 == 0 for row in rows])
-    texts = lambda which: [rows[i].text.encode("utf-8") for i in np.flatnonzero(which)]
-    model = CompressionClassifier(*(_dictionary(texts(builds & (good == q)) or texts(good == q), dictionary_bytes) for q in (1, 0)))
-    held = ~builds if 0 < good[~builds].sum() < (~builds).sum() else np.full(len(rows), True)
-    model.weights = _logistic(model.features([rows[i].text for i in np.flatnonzero(held)]), good[held])
+    sample = F.pandas_udf(lambda texts: pd.Series([spread_samples(text, samples_per_text) for text in texts]), "array<binary>")
+    sampled = rows.select("quality", "order", (F.col("order") % 2 == 0).alias("builds"), "text_key", sample("text").alias("samples"))
+    drawn = sampled.orderBy("order", "text_key").collect()
+
+    def samples(quality: int) -> list[bytes]:
+        of_class = [row for row in drawn if row.quality == quality]
+        return [bytes(chunk) for row in [row for row in of_class if row.builds] or of_class for chunk in row.samples]
+
+    model = CompressionClassifier(*(_dictionary(samples(quality), dictionary_bytes) for quality in (1, 0)))
+    features = F.pandas_udf(lambda texts: pd.Series(list(model.features(texts.tolist()))), "array<double>")
+    held = rows if len({row.quality for row in drawn if not row.builds}) < 2 else rows.where(F.col("order") % 2 != 0)
+    points = held.select("quality", features("text").alias("features")).collect()
+    model.weights = _logistic(np.array([row.features for row in points]), np.array([row.quality == 1 for row in points], dtype=float))
     return model
 
 
