@@ -26,7 +26,7 @@ from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir
 
 BUCKET_ROWS, COARSE = 256, 4096
-MAX_BUDGET = 1 << 20
+EXACT = 1 << 21
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
@@ -53,10 +53,36 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: in
 
 
 def fit_budget(sizes: list[int], budget: float) -> list[bool]:
-    """Which documents to take, first ones first among equally long ones, so that their sizes sum up nearest to the budget."""
-    unit = max(1, int(budget) // MAX_BUDGET)
-    goal = round(budget / unit)
-    counts = Counter(size // unit for size in sizes if 0 < size // unit <= 2 * goal)
+    """Which documents to take, so that their sizes sum up nearest to the budget.
+
+    Above ``EXACT`` words, documents are first taken in their order until the rest of the
+    budget is small enough for the knapsack; beyond half of all words, those to leave out
+    are fitted instead, so that enough documents remain to choose from.
+    """
+    if budget <= EXACT:
+        return _knapsack(sizes, budget)
+    leave_out = budget > sum(sizes) / 2
+    left = sum(sizes) - budget if leave_out else budget
+    chosen = [False] * len(sizes)
+    for at, size in enumerate(sizes):
+        if left > EXACT and 0 < size <= left - EXACT / 2:
+            chosen[at] = True
+            left -= size
+    rest = [at for at, done in enumerate(chosen) if not done]
+    if left <= EXACT:
+        for at, take in zip(rest, _knapsack([sizes[at] for at in rest], left)):
+            chosen[at] = take
+    elif rest:
+        # Only texts about as long as the whole rest remain: at most one of them fits.
+        nearest = min(rest, key=lambda at: abs(sizes[at] - left))
+        chosen[nearest] = abs(sizes[nearest] - left) < left
+    return [size > 0 and take != leave_out for size, take in zip(sizes, chosen)]
+
+
+def _knapsack(sizes: list[int], budget: float) -> list[bool]:
+    """The nearest sum of all, by the counts of equally long documents, of which the first ones are taken."""
+    goal = round(budget)
+    counts = Counter(size for size in sizes if 0 < size <= 2 * goal)
     steps, reachable = [], [1]
     for length, count in sorted(counts.items()):
         share = 1
@@ -76,8 +102,8 @@ def fit_budget(sizes: list[int], budget: float) -> list[bool]:
             total -= length * share
     taken = []
     for size in sizes:
-        taken.append(wanted[size // unit] > 0)
-        wanted[size // unit] -= taken[-1]
+        taken.append(wanted[size] > 0)
+        wanted[size] -= taken[-1]
     return taken
 
 
