@@ -1,20 +1,18 @@
 """Removal of long byte strings that occur more than once in a corpus, by prefix-free parsing.
 
 Rolling-hash triggers cut every text into phrases, at the same places wherever the
-same bytes stand.  A phrase together with the bytes that its windows reach into is one
-entry of the dictionary, however often the parse repeats it.  Windows (the suffixes cut
-to the wanted length) are compared once per entry, and the parse carries what was
-found back to every occurrence.
-
-Texts have many triggers but few phrases: only some triggers, chosen by their own
-hash, start one.  A first pass keeps unique text out of the dictionary: short keys
-behind the triggers are counted, and those seen twice are marked in a bitmap of fixed
-size.  The windows of the dictionary are thinned in the same way before they are
-compared.  Marks that collide only add work; they never change the result.  Strings are
-compared by 64-bit hashes.
-
-Null and empty texts have no bytes.  Matches never cross texts.  Repeated rows match
-each other.
+same bytes stand.  A phrase is a run of neighbouring windows (suffixes cut to the wanted
+length) whose first trigger of their own is the same.  All windows of a phrase share a
+core of bytes around that trigger, and equal windows have equal cores.  So phrases whose
+core stands nowhere else drop out first, without a row for each of their windows.
+
+The other phrases form the dictionary, one entry for each distinct phrase.  Entries that
+occur twice repeat as a whole.  Only where different entries share a core, at the ends
+of repeated passages, are single windows compared.
+
+Windows are compared by two 64-bit hashes, of core and window.  No structure has a fixed
+size.  Null and empty texts have no bytes.  Matches never cross texts.  Repeated rows
+match each other.
 """
 
 from __future__ import annotations
@@ -24,18 +22,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxforge.llm.text import text_or_empty
 from wxforge.operators.small_side import broadcast_if_small
 from wxforge.session import ensure_checkpoint_dir, new_scratch_dir
 
-GRAM, REACH, KEY = 8, 32, 64
-TRIGGERS_PER_PHRASE = 8
-BITS = 1 << 27
-PAGE = 4096
+GRAM = 8
+BLOCK = 1 << 20
 SLICE = 500
+MAX_BROADCAST_NUMBERS = 8_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -62,110 +59,81 @@ class Rolling:
         value *= _BASE
         return value ^ value >> np.uint64(29)
 
-    def triggers(self) -> np.ndarray:
-        """Positions whose gram hashes lowest within some ``REACH`` neighbours; no two are further apart than that."""
-        count = self.size - GRAM + 1
-        if count < REACH:
-            return np.zeros(0, dtype=np.int64)
-        at = np.arange(count)
+    def triggers(self, reach: int) -> np.ndarray:
+        """Positions whose gram hashes lowest within some ``reach`` neighbours, a power of two; no two are further apart than that."""
+        at = np.arange(self.size - GRAM + 1)
         lowest = self.hashes(at, at + GRAM) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
         width = 1
-        while width < REACH:
+        while width < reach:
             lowest = np.minimum(lowest[:-width], lowest[width:])
             width *= 2
         return np.unique((lowest & np.uint64(0xFFFFFFFF)).astype(np.int64))
 
 
-def _key_hashes(rolling: Rolling) -> tuple[np.ndarray, np.ndarray]:
-    triggers = rolling.triggers()
-    keyed = triggers[triggers + KEY <= rolling.size]
-    return triggers, rolling.hashes(keyed, keyed + KEY)
+def phrases(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows, core hash and hash of every phrase of a text of at least ``length`` bytes.
 
-
-def repeated_bitmap(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of ``BITS`` bits that marks each value of the column ``hash`` that occurs twice or more."""
-    place = F.col("place") + 1
-    pages = (hashes.select(F.pmod("hash", F.lit(BITS)).cast("int").alias("place")).groupBy("place").count().where("count > 1")
-             .groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    bitmap = np.zeros(BITS // 8, dtype=np.uint8)
-    for row in pages.toLocalIterator():
-        bitmap[(row.page - 1) * PAGE:row.page * PAGE] = np.frombuffer(row.bits, dtype=np.uint8)
-    return bitmap
-
-
-def _is_marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    place = (hashes.view(np.int64) % BITS).astype(np.int64)
-    return marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
-
-
-def trigger_keys(texts: DataFrame) -> DataFrame:
-    """(hash) of the bytes behind every trigger."""
-    def keys(batch: pd.Series) -> pd.Series:
-        return pd.Series([_key_hashes(Rolling((text or "").encode("utf-8")))[1].view(np.int64) for text in batch])
-
-    return texts.select(F.explode(F.pandas_udf(keys, "array<long>")("text")).alias("hash"))
-
-
-def _maybe_repeated(rolling: Rolling, triggers: np.ndarray, keys: np.ndarray, marks: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``length`` bytes whether it can occur elsewhere: all its keys are marked.
-
-    Only triggers count that the window's own bytes determine, as the others may be missing elsewhere.
+    A window belongs to its first trigger that its own bytes determine: one with
+    ``reach`` neighbours on either side within the window.
     """
-    seen = _is_marked(keys, marks)
-    positions = np.zeros((2, rolling.size + 2), dtype=np.int32)
-    positions[0, triggers[:len(keys)][seen] + 1] = 1
-    positions[1, triggers[:len(keys)][~seen] + 1] = 1
-    before = np.cumsum(positions, axis=1)
-    starts = np.arange(rolling.size - length + 1)
-    marked, unmarked = before[:, starts + length - KEY + 1] - before[:, starts + REACH]
-    return (marked > 0) & (unmarked == 0)
+    reach = 1 << ((length - GRAM + 3) // 3).bit_length() - 1
+    rolling = Rolling(raw)
+    triggers = rolling.triggers(reach)
+    last = np.clip(triggers - reach + 1, -1, len(raw) - length)
+    first = np.concatenate([[0], last[:-1] + 1])
+    some = last >= first
+    first, last, core = first[some], last[some], triggers[some] - reach + 1
+    return first, last - first + 1, rolling.hashes(core, core + length - reach + 1).view(np.int64), rolling.hashes(first, last + length).view(np.int64)
+
+
+def _blocks(text: str | None, length: int) -> Iterator[tuple[int, bytes]]:
+    """Stretches of a text, with their places, that hold each window once."""
+    raw = (text or "").encode("utf-8")
+    for start in range(0, len(raw) - length + 1, BLOCK):
+        yield start, raw[start:start + BLOCK + length - 1]
+
+
+def text_cores(texts: DataFrame, length: int) -> DataFrame:
+    """(core) of every phrase."""
+    def cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (batch[i:i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
+            found = [phrases(raw, length)[2] for text in part.text for _, raw in _blocks(text, length)]
+            if found:
+                yield pd.DataFrame({"core": np.concatenate(found)})
 
+    return texts.select("text").mapInPandas(cores, "core long")
 
-def phrase_entries(texts: DataFrame, bitmap, length: int, with_bytes: bool) -> DataFrame:
-    """Each phrase with windows that may repeat: (text_key, start, n_windows, entry) and the bytes its windows reach."""
-    columns = ["text_key", "start", "n_windows", "entry"] + ["bytes"] * with_bytes
 
+def text_phrases(texts: DataFrame, length: int) -> DataFrame:
+    """(text_key, start, n_windows, core, phrase) of every phrase."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks = bitmap.value
         for part in (batch[i:i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
-            rows = []
-            for text_key, text in zip(part.text_key, part.text):
-                raw = (text or "").encode("utf-8")
-                count = len(raw) - length + 1
-                if count < 1:
-                    continue
-                rolling = Rolling(raw)
-                triggers, keys = _key_hashes(rolling)
-                maybe = _maybe_repeated(rolling, triggers, keys, marks, length)
-                if not maybe.any():
-                    continue
-                starters = triggers[rolling.hashes(triggers, triggers + GRAM) % np.uint64(TRIGGERS_PER_PHRASE) == 0]
-                edges = np.zeros(count + 1, dtype=bool)
-                edges[starters[starters < count]] = True
-                edges[1:-1] |= maybe[1:] != maybe[:-1]
-                edges[[0, count]] = True
-                cuts = np.flatnonzero(edges)
-                first, last = cuts[:-1][maybe[cuts[:-1]]], cuts[1:][maybe[cuts[:-1]]]
-                entries = rolling.hashes(first, last + length - 1).view(np.int64)
-                rows += [(text_key, a, b - a, entry) + ((raw[a:b + length - 1],) if with_bytes else ())
-                         for a, b, entry in zip(first, last, entries)]
-            yield pd.DataFrame(rows, columns=columns)
-
-    return texts.mapInPandas(parse, "text_key long, start int, n_windows int, entry long" + ", bytes binary" * with_bytes)
-
-
-def entry_windows(dictionary: DataFrame, length: int, bitmap=None) -> DataFrame:
-    """(entry, copies, at, hash) of every window of every dictionary entry, or only of those that ``bitmap`` marks."""
+            found = [(key, at, *phrases(raw, length)) for key, text in zip(part.text_key, part.text) for at, raw in _blocks(text, length)]
+            if found:
+                keys, places, first, count, core, phrase = zip(*found)
+                sizes = [len(f) for f in first]
+                yield pd.DataFrame({"text_key": np.repeat(keys, sizes), "start": np.concatenate(first) + np.repeat(places, sizes),
+                                    "n_windows": np.concatenate(count), "core": np.concatenate(core), "phrase": np.concatenate(phrase)})
+
+    return texts.mapInPandas(parse, "text_key long, start int, n_windows int, core long, phrase long")
+
+
+def entry_windows(entries: DataFrame, length: int) -> DataFrame:
+    """(core, window, text_key, start, copies) of every window of the entries (list of start, n_windows, core, copies) of each text."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (batch[i:i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
-            at = [np.arange(len(raw) - length + 1) for raw in part.bytes]
-            repeats = [len(a) for a in at]
-            rows = pd.DataFrame({"entry": np.repeat(part.entry.to_numpy(), repeats), "copies": np.repeat(part.copies.to_numpy(), repeats),
-                                 "at": np.concatenate(at), "hash": np.concatenate(
-                                     [Rolling(raw).hashes(a, a + length).view(np.int64) for raw, a in zip(part.bytes, at)])})
-            yield rows if bitmap is None else rows[_is_marked(rows.hash.to_numpy(), bitmap.value)]
+            for key, text, listed in zip(part.text_key, part.text, part.entries):
+                raw = text.encode("utf-8")
+                start, count, core, copies = (np.array([entry[name] for entry in listed]) for name in ("start", "n_windows", "core", "copies"))
+                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                window = np.empty(len(at), dtype=np.int64)
+                for block in np.unique(at // BLOCK):
+                    here, offset = at // BLOCK == block, block * BLOCK
+                    places = at[here] - offset
+                    window[here] = Rolling(raw[offset:offset + BLOCK + length - 1]).hashes(places, places + length).view(np.int64)
+                yield pd.DataFrame({"core": np.repeat(core, count), "window": window, "text_key": key, "start": at, "copies": np.repeat(copies, count)})
 
-    return dictionary.mapInPandas(cut, "entry long, copies long, at int, hash long")
+    return entries.mapInPandas(cut, "core long, window long, text_key long, start int, copies long")
 
 
 def _merged(spans: list) -> list[int]:
@@ -180,31 +148,36 @@ def _merged(spans: list) -> list[int]:
 
 
 def repeated_runs(documents: DataFrame, length: int = 200) -> DataFrame:
-    """(text_key, runs) for every distinct text with bytes covered by a repeated string of ``length`` bytes.
-
-    A window has to hold a whole key behind a trigger that its own bytes determine, so ``length`` has a lower limit.
-    """
-    if length < 2 * REACH + KEY:
-        raise ValueError(f"length must be at least {2 * REACH + KEY}")
+    """(text_key, runs) for every distinct text with bytes covered by a repeated string of ``length`` bytes, at least 16."""
+    if length < 2 * GRAM:
+        raise ValueError(f"length must be at least {2 * GRAM}")
     ensure_checkpoint_dir(documents.sparkSession)
+    folder = new_scratch_dir(documents.sparkSession, "repeats")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        """Cuts lineage like a checkpoint, but compressed."""
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return documents.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
+
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text")
-    bitmap = documents.sparkSession.sparkContext.broadcast(repeated_bitmap(trigger_keys(texts)))
-    # Neighbouring entries share most of their bytes, which a compressed table stores once.
-    stored = f"{new_scratch_dir(documents.sparkSession, 'repeats')}/dictionary"
-    (phrase_entries(texts, bitmap, length, with_bytes=True).groupBy("entry").agg(F.count("*").alias("copies"), F.first("bytes").alias("bytes"))
-     .write.option("compression", "zstd").parquet(stored))
-    dictionary = documents.sparkSession.read.parquet(stored)
-    shared = documents.sparkSession.sparkContext.broadcast(repeated_bitmap(entry_windows(dictionary, length)))
-    windows = entry_windows(dictionary, length, shared)
-    repeated = windows.groupBy("hash").agg(F.sum("copies").alias("copies")).where("copies > 1").select("hash")
-    partly = (windows.where("copies = 1").join(repeated, "hash", "left_semi").groupBy("entry").agg(F.collect_list("at").alias("hits")))
-    found = dictionary.where("copies > 1").select("entry", F.lit(None).cast("array<int>").alias("hits")).unionByName(partly)
-    places = phrase_entries(texts, bitmap, length, with_bytes=False).distinct().join(found, "entry")
-    whole = F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("n_windows") + length - 1).alias("end")))
-    single = F.transform("hits", lambda at: F.struct((F.col("start") + at).alias("start"), (F.col("start") + at + length).alias("end")))
+    shared = text_cores(texts, length).groupBy("core").count().where("count > 1").select("core")
+    parse = stored(text_phrases(texts, length).join(shared, "core", "left_semi"), "parse")
+    dictionary = stored(parse.groupBy("core", "phrase").agg(
+        F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "n_windows")).alias("place")), "dictionary")
+    whole = parse.join(dictionary.where("copies > 1").select("core", "phrase"), ["core", "phrase"], "left_semi")
+
+    varied = dictionary.groupBy("core").count().where("count > 1").select("core")
+    entries = (dictionary.join(varied, "core", "left_semi").groupBy("place.text_key")
+               .agg(F.collect_list(F.struct("place.start", "place.n_windows", "core", "copies")).alias("entries")).checkpoint())
+    once = texts.join(broadcast_if_small(entries.select("text_key")), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    windows = stored(entry_windows(once.join(entries, "text_key"), length), "windows")
+    repeated = windows.groupBy("core", "window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("core", "window")
+    single = windows.where("copies = 1").join(repeated, ["core", "window"], "left_semi").withColumn("n_windows", F.lit(1))
+
+    spans = whole.select("text_key", "start", "n_windows").unionByName(single.select("text_key", "start", "n_windows"))
+    span = F.struct("start", (F.col("start") + F.col("n_windows") + length - 1).alias("end"))
     merge = F.pandas_udf(lambda column: pd.Series([_merged([(s["start"], s["end"]) for s in spans]) for spans in column]), "array<int>")
-    return (places.select("text_key", F.when(F.col("hits").isNull(), whole).otherwise(single).alias("spans"))
-            .groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans")).select("text_key", merge("spans").alias("runs")))
+    return spans.groupBy("text_key").agg(F.collect_set(span).alias("spans")).select("text_key", merge("spans").alias("runs"))
 
 
 def without_runs(raw: bytes, runs) -> bytes:
@@ -225,5 +198,7 @@ def removal_digest(documents: DataFrame, runs: DataFrame) -> DataFrame:
 
     cut = F.pandas_udf(digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    joined = keyed.join(broadcast_if_small(runs.checkpoint()), "text_key", "left")
+    runs = runs.checkpoint()
+    numbers = runs.agg(F.sum(F.size("runs") + 8)).first()[0] or 0
+    joined = keyed.join(F.broadcast(runs) if numbers <= MAX_BROADCAST_NUMBERS else runs, "text_key", "left")
     return joined.select("doc_id", cut(text_or_empty(F.col("text")), F.col("runs")).alias("cut")).select("doc_id", "cut.*")
