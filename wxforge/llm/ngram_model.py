@@ -7,9 +7,10 @@ lookup probes the levels until one is missing.
 
 Texts are tokenised in chunks of bounded size, each with its own small vocabulary, so
 that only distinct words travel.  The filter consists of parts, one for each slice of
-the pair hashes; more text makes more parts, not larger ones.  Each chunk sends its
-distinct pairs to their parts once and gets one byte back for each, so the work grows
-in proportion to the text.
+the hashes; more text makes more parts, not larger ones.  Each chunk sends its distinct
+words and pairs to their parts once and gets a count back for each word and one byte for
+each pair.  A task holds one chunk or one part at a time, and stored files hold few
+chunks, so its memory does not grow with the text.
 
 A text's tokens are its words, with only A-Z lower-cased, and one end.  Null and empty
 texts have just the end.  Repeated rows get equal scores, and rows without an id keep
@@ -31,7 +32,7 @@ from wxforge.llm.text import folded_words
 from wxforge.session import new_scratch_dir
 
 END = b"\n"
-CHUNK_TOKENS, PART_TOKENS = 1_500_000, 2_000_000
+CHUNK_TOKENS, PART_TOKENS, CHUNKS_PER_FILE = 750_000, 2_000_000, 8
 BITS_PER_ENTRY, PROBES = 12, 4
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -107,51 +108,47 @@ def probe_part(part: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return found
 
 
-def _parts_of(distinct: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The parts that sorted pairs fall into, and where each but the first starts; parts are ranges of hashes."""
-    part = ((distinct >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
-    starts = np.flatnonzero(np.diff(part)) + 1
-    return part[np.append(0, starts)] if len(part) else part, starts
+def _pieces(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The bytes of the pieces that begin at zero and at each of ``starts``."""
+    return [piece.tobytes() for piece in np.split(values, starts)]
 
 
-def pair_filter(chunks: DataFrame, n_parts: int) -> DataFrame:
-    """(part, bits): the filter over all pairs of the learning texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                _, pairs = _pairs(row.words, row.tokens, row.lengths)
-                distinct, counts = np.unique(pairs[np.repeat(row.learns.astype(bool), row.lengths)], return_counts=True)
-                numbers, starts = _parts_of(distinct, n_parts)
-                if len(numbers):
-                    yield pd.DataFrame({"part": numbers, "pairs": np.split(distinct.view(np.int64), starts),
-                                        "counts": np.split(counts, starts)})
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        pairs, place = np.unique(np.concatenate(group.pairs.tolist()), return_inverse=True)
-        counts = np.bincount(place, weights=np.concatenate(group.counts.tolist()))
-        return pd.DataFrame({"part": [group.part.iloc[0]], "bits": [build_part(pairs.view(np.uint64), counts)]})
-
-    return (chunks.select("learns", "lengths", "tokens", "words").mapInPandas(count, "part int, pairs array<long>, counts array<int>")
-            .groupBy("part").applyInPandas(build, "part int, bits binary"))
+def count_by_part(chunks: DataFrame, n_parts: int) -> DataFrame:
+    """(chunk, part, totals, levels, learned, distinct): what each part knows of each chunk's words and pairs.
 
+    ``totals`` holds the count of each of the chunk's words in the part, ``levels`` the level of each of its pairs,
+    both by hash.  ``learned`` and ``distinct`` add up to all learned tokens and all different ones.
+    """
+    edges = np.array([part * 2**64 // n_parts for part in range(1, n_parts)], dtype=np.uint64)
 
-def pair_levels(chunks: DataFrame, parts: DataFrame, n_parts: int) -> DataFrame:
-    """(chunk, levels): for every part in order, the level of each of the chunk's distinct pairs, one byte each."""
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                distinct = np.unique(_pairs(row.words, row.tokens, row.lengths)[1])
-                numbers, starts = _parts_of(distinct, n_parts)
-                yield pd.DataFrame({"chunk": row.chunk, "part": numbers, "pairs": np.split(distinct.view(np.int64), starts)})
-
-    def answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        part = np.frombuffer(stored.bits.iloc[0] if len(stored) else bytes(8), dtype=np.uint8)
-        return pd.DataFrame({"chunk": asked.chunk, "part": asked.part,
-                             "levels": [probe_part(part, pairs.view(np.uint64)).tobytes() for pairs in asked.pairs]})
-
-    asked = chunks.select("chunk", "lengths", "tokens", "words").mapInPandas(ask, "chunk long, part int, pairs array<long>")
-    answers = asked.groupBy("part").cogroup(parts.groupBy("part")).applyInPandas(answer, "chunk long, part int, levels binary")
-    return answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "levels"))).getField("levels").alias("levels"))
+                pairs, place = np.unique(_pairs(row.words, row.tokens, row.lengths)[1], return_inverse=True)
+                seen = np.bincount(place[np.repeat(row.learns.astype(bool), row.lengths)], minlength=len(pairs)).astype(np.int32)
+                order = np.argsort(row.words.view(np.uint64))
+                words, counts = row.words.view(np.uint64)[order], row.counts[order]
+                of_pairs, of_words = np.searchsorted(pairs, edges), np.searchsorted(words, edges)
+                yield pd.DataFrame({"chunk": row.chunk, "part": np.arange(n_parts), "words": _pieces(words, of_words),
+                                    "counts": _pieces(counts, of_words), "pairs": _pieces(pairs, of_pairs), "seen": _pieces(seen, of_pairs)})
+
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        def summed(keys: str, counts: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            starts = np.cumsum([len(piece) // 8 for piece in asked[keys]])[:-1]
+            distinct, place = np.unique(np.frombuffer(b"".join(asked[keys]), dtype=np.uint64), return_inverse=True)
+            total = np.bincount(place, weights=np.frombuffer(b"".join(asked[counts]), dtype=np.int32), minlength=len(distinct))
+            return distinct, total.astype(np.int64), place, starts
+
+        pairs, seen, place, starts = summed("pairs", "seen")
+        part = np.frombuffer(build_part(pairs[seen > 0], seen[seen > 0]), dtype=np.uint8)
+        levels = _pieces(probe_part(part, pairs)[place], starts)
+        _, total, place, starts = summed("words", "counts")
+        first = np.arange(len(asked)) == 0
+        return pd.DataFrame({"chunk": asked.chunk, "part": asked.part, "totals": _pieces(total[place], starts), "levels": levels,
+                             "learned": first * total.sum(), "distinct": first * np.count_nonzero(total)})
+
+    asked = chunks.mapInPandas(ask, "chunk long, part int, words binary, counts binary, pairs binary, seen binary")
+    return asked.groupBy("part").applyInPandas(answer, "chunk long, part int, totals binary, levels binary, learned long, distinct long")
 
 
 def score_texts(documents: DataFrame, pair_weight: float = 0.2) -> DataFrame:
@@ -162,43 +159,38 @@ def score_texts(documents: DataFrame, pair_weight: float = 0.2) -> DataFrame:
     """
     spark, folder = documents.sparkSession, new_scratch_dir(documents.sparkSession, "ngrams")
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+    def stored(table: DataFrame, name: str, **options: int) -> DataFrame:
+        table.write.options(compression="zstd", **options).parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    chunks = stored(documents.select(F.col("doc_id").cast("string").alias("doc_id"), "learns", "text").mapInPandas(tokenise, CHUNK_TYPE), "chunks")
-    words = (chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "entry"))
-             .select("chunk", "at", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count")))
-    totals = stored(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("total")), "words")
-    learned, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    known = stored(words.select("chunk", "at", "word").join(totals, "word").groupBy("chunk")
-                   .agg(F.collect_list("at").alias("known_at"), F.collect_list("total").alias("known")), "known")
-    n_parts = max(1, -(-chunks.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0] // PART_TOKENS))
-    levels = stored(pair_levels(chunks, stored(pair_filter(chunks, n_parts), "parts"), n_parts), "levels")
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "learns", "text")
+    chunks = stored(texts.mapInPandas(tokenise, CHUNK_TYPE), "chunks", maxRecordsPerFile=CHUNKS_PER_FILE)
+    n_tokens = chunks.agg(F.coalesce(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
+    known = stored(count_by_part(chunks.drop("doc_ids"), max(1, -(-n_tokens // PART_TOKENS))), "known")
+    learned, distinct = known.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     unseen_total = learned + 0.5 * (distinct + 1)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                total = np.zeros(len(row.words))
-                if row.known_at is not None:
-                    total[row.known_at] = row.known
-                before, pairs = _pairs(row.words, row.tokens, row.lengths)
-                count, context = total[row.tokens], total[before]
-                single = (count + 0.5) / unseen_total
-                _, place = np.unique(pairs, return_inverse=True)
-                level = np.frombuffer(b"".join(row.levels), dtype=np.uint8).astype(float)
-                middle = np.where(level > 0, 1.5 * 2 ** (level - 1) - 0.5, 0)
-                seen = np.minimum(middle[place], np.minimum(count, context))
-                mixed = pair_weight * seen / np.maximum(context, 1) + (1 - pair_weight) * single
-                starts = np.cumsum(row.lengths) - row.lengths
-                yield pd.DataFrame({
-                    "doc_id": row.doc_ids, "learns": row.learns.astype(bool), "n_tokens": row.lengths.astype(np.int64),
-                    "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
-                    "base_score": np.add.reduceat(np.log10(single), starts),
-                    "score": np.add.reduceat(np.log10(np.where(context > 0, mixed, single)), starts)})
+    def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row, answers = next(chunk.itertuples()), answers.sort_values("part")
+        total = np.zeros(len(row.words))
+        total[np.argsort(row.words.view(np.uint64))] = np.frombuffer(b"".join(answers.totals), dtype=np.int64)
+        before, pairs = _pairs(row.words, row.tokens, row.lengths)
+        count, context = total[row.tokens], total[before]
+        single = (count + 0.5) / unseen_total
+        _, place = np.unique(pairs, return_inverse=True)
+        level = np.frombuffer(b"".join(answers.levels), dtype=np.uint8).astype(float)
+        middle = np.where(level > 0, 1.5 * 2 ** (level - 1) - 0.5, 0)
+        seen = np.minimum(middle[place], np.minimum(count, context))
+        mixed = pair_weight * seen / np.maximum(context, 1) + (1 - pair_weight) * single
+        starts = np.cumsum(row.lengths) - row.lengths
+        return pd.DataFrame({
+            "doc_id": row.doc_ids, "learns": row.learns.astype(bool), "n_tokens": row.lengths.astype(np.int64),
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(np.log10(single), starts),
+            "score": np.add.reduceat(np.log10(np.where(context > 0, mixed, single)), starts)})
 
     schema = "doc_id string, learns boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = chunks.drop("counts").join(known, "chunk", "left").join(levels, "chunk").mapInPandas(score, schema)
+    answers = known.select("chunk", "part", "totals", "levels")
+    scored = chunks.drop("counts").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, schema)
     return scored.select(F.col("doc_id").cast("long").alias("doc_id"), "learns", "n_tokens", "n_known",
                          F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
