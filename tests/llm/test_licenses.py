@@ -18,3 +18,13 @@ def test_own_wording_and_wrapped_notices(spark):
     got = {r.doc_id: set(r.labels) for r in table.select("doc_id", licenses.detections(F.coalesce("text", F.lit("")))["label"].alias("labels")).collect()}
     assert {doc_id: want - got[doc_id] for doc_id, _, want in rows if want - got[doc_id]} == {}
     assert got[1] == {"mit"} and got[2] == {"bsd"} and got[5] == got[6] == set()
+
+
+def test_every_name_is_found_without_other_words(spark):
+    names = {"MPL-2.0": "mpl", "EPL-2.0": "epl", "BSL-1.0": "boost", "BSD-3-Clause": "bsd", "AGPL-3.0": "agpl", "CDDL-1.0": "cddl", "Expat License": "mit",
+             "Common Development and Distribution License": "cddl", "European Union Public Licence": "eupl", "CC BY 4.0": "cc-by",
+             "Creative Commons Attribution": "cc-by", "Creative Commons\nAttribution-ShareAlike": "cc-by-sa", "Mozilla - Public - License": "mpl",
+             "Lesser General Public License": "lgpl", "wtfpl": "wtfpl", "CC0": "cc0", "ISC - licence": "isc", "a simple example": None}
+    table = spark.createDataFrame([(name, f"x\n{name}") for name in names], "name string, text string")
+    got = {r.name: set(r.labels) for r in table.select("name", licenses.detections(F.col("text"))["label"].alias("labels")).collect()}
+    assert {name: got[name] for name, label in names.items() if (label not in got[name] if label else got[name])} == {}
