@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -73,6 +74,26 @@ def test_short_questions_and_names_at_sentence_starts_are_found(spark):
         (1, 1, True), (2, 1, False), (3, 2, True), (4, 2, False), (5, 3, False), (9, 4, True), (10, 3, True)]
 
 
+def test_search_time_grows_with_the_words_of_a_text_not_their_square(spark):
+    words = _words(100_000, 5).split()
+    asked = " ".join(words[-30:])
+    questions = spark.createDataFrame([(1, asked)], "item_id long, text string")
+
+    def search(texts):
+        leaks = decontamination.contaminated_documents(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS).coalesce(1), questions)
+        start = time.monotonic()
+        found = [(r.doc_id, r.n_windows, r.exact) for r in leaks.collect()]
+        return found, time.monotonic() - start
+
+    short = [" ".join(words[at:at + 100]) for at in range(0, len(words), 100)]
+    search(short)
+    found, seconds = search(short)
+    assert found == [(999, 23, True)]
+    found, seconds_in_one = search([" ".join(words)])
+    assert found == [(0, 23, True)]
+    assert seconds_in_one < 5 * seconds + 2
+
+
 @pytest.mark.parametrize("text", [
     None, "", "a@b.c_d@e.f", "@a@b.cc@d.e.f x@y", "1.2.3.4.5 300.1.1.1 001.002.003.0255", "+49 (30) 123-4567 ++1 23 45678 90 (",
     "4111 1111 1111 1111@x.com 4111-1111-1111-1111", "é😀 a@b.co 😀 +1 555 123 4567."])

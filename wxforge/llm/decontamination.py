@@ -30,28 +30,16 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton ton
 
 NAME_PATTERN = r"\p{Lu}(?<=[\p{Ll},] \p{Lu})\p{Ll}+"
 CAPITALISED_PATTERN = r"\p{Lu}(?<![\p{L}\p{N}]\p{Lu})\p{Ll}+"
-NUMBER_PATTERN = rf"(?<![\p{{L}}\p{{N}}])[0-9]+(?=(?:{'|'.join(UNITS)})?(?: |$))"
-UNIT_PATTERN = rf"(?<=\x02 ?)(?:{'|'.join(UNITS)})(?= |$)"
+NUMBER_PATTERN = rf"[0-9](?<![\p{{L}}\p{{N}}][0-9])[0-9]*(?=(?:{'|'.join(UNITS)})?(?: |$))"
+UNIT_PATTERN = rf"\x02( ?)(?:{'|'.join(UNITS)})(?= |$)"
 
 
 def _template(text: Column, names: str) -> Column:
     plain = plain_text(F.regexp_replace(text, names, NAME))
-    numbered = F.regexp_replace(F.regexp_replace(plain, NUMBER_PATTERN, NUMBER), UNIT_PATTERN, UNIT)
+    numbered = F.regexp_replace(F.regexp_replace(plain, NUMBER_PATTERN, NUMBER), UNIT_PATTERN, f"{NUMBER}$1{UNIT}")
     return F.when(plain.rlike("[0-9]"), numbered).otherwise(plain)
 
 
-def _window_hashes(words: Column, widths: list[int]) -> Column:
-    """For each width, the hashes of the runs that start at each word; at the end of the text they are shorter.
-
-    The one-element arrays keep inner arrays from being computed for each window.
-    """
-    def windows(hashes: Column) -> Column:
-        following = lambda width: lambda first, at: F.xxhash64(first, *[F.get(hashes, at + k) for k in range(1, width)])
-        return F.concat(*[F.transform(hashes, following(width)) for width in widths])
-
-    return F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), windows)[0]
-
-
 def _word_forms(texts: DataFrame, key: str) -> DataFrame:
     """The plain words of each text, and those of both templates; all three have the same length."""
     text = F.col("text")
@@ -75,14 +63,12 @@ def benchmark_windows(benchmark: DataFrame, width: int, min_literals: int) -> Da
              .withColumn("form", F.explode(F.array_distinct(F.array("item_words", cut(F.col("words")), cut(F.col("masked"))))))
              .withColumn("literals", literals(F.col("form"))).withColumn("same", F.col("form") == F.col("item_words"))
              .where(F.col("same") | (F.size("literals") >= 2)))
-    hashes = F.transform("form", lambda word: F.xxhash64(word))
-    window = F.coalesce(*[F.when(F.col("width") == n, F.xxhash64(*[F.get(hashes, F.lit(k)) for k in range(n)])) for n in range(1, width + 1)])
     telling = (forms.where(F.size("literals") >= 2).groupBy(F.col("item_id").alias("of"), F.col("text_key").alias("of_key"))
                .agg(F.count_distinct("item_at").alias("telling_windows")))
     own = F.greatest(F.lit(3), F.least(F.lit(min_literals), F.size(literals(F.col("masked")))))
     return (forms.join(telling, F.col("item_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
-            .select("item_id", F.col("text_key").alias("item_key"), window.alias("window"), "item_at", "item_windows", "width", "item_words", "literals",
-                    F.coalesce("telling_windows", F.lit(0)).alias("telling_windows"), own.alias("needed_literals")))
+            .select("item_id", F.col("text_key").alias("item_key"), F.xxhash64("form").alias("window"), "item_at", "item_windows", "width",
+                    "item_words", "literals", F.coalesce("telling_windows", F.lit(0)).alias("telling_windows"), own.alias("needed_literals")))
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_literals: int = 5,
@@ -97,16 +83,16 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, width: in
     questions = benchmark_windows(benchmark, width, min_literals).checkpoint()
     blocks = max(1, -(-questions.count() // block_rows))
     widths = [width, *sorted(row.width for row in questions.select("width").distinct().collect() if row.width < width)]
-    forms = _word_forms(documents, "doc_id")
-    # Without placeholders the first template is the plain text.
-    unlike_plain = F.when(F.col("words") != F.col("plain"), _window_hashes(F.col("plain"), widths)).otherwise(F.array().cast("array<bigint>"))
-    windows = (forms.select("doc_id", "text_key", "plain", F.posexplode(F.concat(
-        _window_hashes(F.col("words"), widths), _window_hashes(F.col("masked"), widths), unlike_plain)).alias("pos", "window"))
-        .withColumn("doc_at", F.col("pos") % F.size("plain")))
-    changed = F.filter(F.arrays_zip(F.col("item_words").alias("asked"), F.slice("plain", F.col("doc_at") + 1, F.col("width")).alias("found")),
+    forms = F.array_distinct(F.array("plain", "words", "masked"))
+    # No higher-order function may stand before the join: Spark would then copy the whole text for each of its windows.
+    cut = lambda words: F.slice(words, F.col("doc_at") + 1, F.col("found_width"))
+    windows = (_word_forms(documents, "doc_id").withColumn("form", F.explode(forms)).withColumn("found_width", F.explode(F.array(*map(F.lit, widths))))
+               .select("doc_id", "text_key", "plain", "found_width", "form", F.posexplode("form").alias("doc_at", "word"))
+               .select("doc_id", "text_key", "doc_at", cut("plain").alias("found_words"), F.xxhash64(cut("form")).alias("window")))
+    changed = F.filter(F.arrays_zip(F.col("item_words").alias("asked"), F.col("found_words").alias("found")),
                        lambda pair: ~pair.asked.eqNullSafe(pair.found))
     matches = reduce(DataFrame.unionByName, [
-        windows.join(F.broadcast(questions.where(F.pmod("window", F.lit(blocks)) == block)), "window")
+        windows.join(F.broadcast(questions.where(F.pmod(F.xxhash64("item_key", "item_at"), F.lit(blocks)) == block)), "window")
         .select("doc_id", "text_key", "item_id", "item_key", "item_windows", "telling_windows", "needed_literals", "item_at", "literals",
                 (F.col("doc_at") - F.col("item_at")).alias("shift"), changed.alias("changed"))
         for block in range(blocks)])
